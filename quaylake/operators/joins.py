@@ -41,3 +41,11 @@ def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str],
                                             F.lit(FALLBACK_SALTS)))
     small_s = small.withColumn(salt_col, F.explode(F.sequence(F.lit(0), F.lit(FALLBACK_SALTS - 1))))
     return big_s.join(small_s, keys + [salt_col], how).drop(salt_col)
+
+
+def stored_small(df: DataFrame) -> tuple[DataFrame, int]:
+    """Write a table expected to be small as a checkpoint in the shared folder
+    and count it, so its size is known before it is used in `lookup_join`
+    and it is computed only once."""
+    df = df.checkpoint(eager=True)
+    return df, df.count()

@@ -31,18 +31,24 @@ def _idx(name: str) -> str:
 
 
 def file_headers(lines: DataFrame, ds: Dataset, check: bool = True) -> DataFrame:
-    """One row per landed file: file_path, header_no, names (header fields),
-    missing (required raw headers absent, in required order) and one
+    """One row per landed file: file_path, batch_year, header_no, n_data (its
+    non-empty lines after the header), names (header fields), missing
+    (required raw headers absent, in required order) and one
     `__idx_<column>` per spec column, the 1-based field position (0 if absent).
 
     With `check`, a file lacking a required header fails the job with a
     message naming the file and the header."""
+    text = strip_cr(F.col("line"))
     first = (lines.groupBy("file_path")
-             .agg(F.min_by("line", "line_no").alias("header_line"),
-                  F.min("line_no").alias("header_no")))
+             .agg(F.max("batch_year").alias("batch_year"),
+                  F.min_by("line", "line_no").alias("header_line"),
+                  F.min("line_no").alias("header_no"),
+                  F.count(F.when(text != "", 1)).alias("__nonempty")))
+    n_data = F.col("__nonempty") - F.when(strip_cr(F.col("header_line")) != "", 1).otherwise(0)
     names = header_names(F.col("header_line"))
     required = F.array(*[F.lit(c.raw) for c in ds.columns])
-    out = (first.select("file_path", "header_no", names.alias("names"))
+    out = (first.select("file_path", "batch_year", "header_no", n_data.alias("n_data"),
+                        names.alias("names"))
            .withColumn("missing", F.filter(required, lambda r: ~F.array_contains(F.col("names"), r))))
     if check:
         out = out.withColumn(
@@ -52,7 +58,7 @@ def file_headers(lines: DataFrame, ds: Dataset, check: bool = True) -> DataFrame
                                           F.lit(" lacks required header "),
                                           F.array_join("missing", ", "))))
             .otherwise(F.col("missing")).cast("array<string>"))
-    return out.select("file_path", "header_no", "names", "missing",
+    return out.select("file_path", "batch_year", "header_no", "n_data", "names", "missing",
                       *[F.array_position("names", c.raw).cast("int").alias(_idx(c.name))
                         for c in ds.columns])
 
@@ -64,18 +70,20 @@ def stored_headers(lines: DataFrame, ds: Dataset) -> tuple[DataFrame, int]:
     return headers, headers.count()
 
 
-def bind_fields(lines: DataFrame, ds: Dataset) -> DataFrame:
+def bind_fields(lines: DataFrame, ds: Dataset, headers: tuple[DataFrame, int] | None = None) -> DataFrame:
     """Data lines with their raw field values bound by header name.
 
     Output: file_path, batch_year, line_no and one string column per spec
     column (NULL for an empty field, `""` or a missing trailing field). The
-    header and empty lines are left out; repeated lines stay repeated."""
-    headers, n_files = stored_headers(lines, ds)
+    header and empty lines are left out; repeated lines stay repeated.
+    `headers` is the result of `stored_headers` when already computed."""
+    headers, n_files = headers if headers is not None else stored_headers(lines, ds)
     body = (lines.select("file_path", "batch_year", "line_no",
                          strip_cr(F.col("line")).alias("__text"))
             .where(F.col("__text") != ""))
-    joined = lookup_join(body, headers.drop("names", "missing"), "file_path",
-                         small_rows=n_files, salt_source="line_no")
+    joined = lookup_join(body, headers.select("file_path", "header_no",
+                                              *[_idx(c.name) for c in ds.columns]),
+                         "file_path", small_rows=n_files, salt_source="line_no")
     data = (joined.where(F.col("line_no") > F.col("header_no"))
             .select("file_path", "batch_year", "line_no",
                     split_fields(F.col("__text")).alias("__fields"),
@@ -88,6 +96,13 @@ def bind_fields(lines: DataFrame, ds: Dataset) -> DataFrame:
     return data.select("file_path", "batch_year", "line_no", *[field(c) for c in ds.columns])
 
 
+def year_sizes(headers: DataFrame) -> dict[int, int]:
+    """Data lines per batch year, from the header table (one row per file, so
+    the result has one entry per landed year)."""
+    rows = headers.groupBy("batch_year").agg(F.sum("n_data").alias("n")).collect()
+    return {r["batch_year"]: int(r["n"]) for r in rows}
+
+
 def typed(bound: DataFrame, ds: Dataset, decimal_mark: str = ".",
           keep: tuple[str, ...] = ("batch_year",)) -> DataFrame:
     """Typed spec columns from bound raw fields, after the columns in `keep`."""
@@ -118,3 +133,70 @@ def cargo_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Every cargo data line of the landed text as 11 typed columns plus its
     batch_year; gross weight uses '.' as the decimal mark."""
     return cargo_rows(spark, folder)
+
+
+# ------------------------------------------------------------------ DuckDB SQL
+# The same text rules stated in DuckDB SQL, used to cross-check the Spark
+# jobs: fields split on ';' outside quotes, quotes removed, doubled quotes
+# undone, empty and "" as NULL, bound to columns through each file's header.
+
+_FIELD_RE = r'(?:^|;)("(?:[^"]|"")*"|[^;]*)'
+_UNQUOTE = (r"""nullif(CASE WHEN regexp_matches(f, '^"[\s\S]*"$') """
+            r"""THEN replace(regexp_extract(f, '^"([\s\S]*)"$', 1), '""', '"') ELSE f END, '')""")
+
+
+def bound_fields_sql(ds: Dataset, lines_table: str) -> str:
+    """DuckDB query: file_path, batch_year, line_no and the raw text of every
+    spec column (NULL when empty) for each data line of `lines_table`."""
+    cols = ",\n       ".join(
+        f"CASE WHEN list_position(names, '{c.raw}') > 0 "
+        f"THEN fields[list_position(names, '{c.raw}')] END AS {c.name}"
+        for c in ds.columns)
+    return f"""
+WITH l AS (
+  SELECT file_path, batch_year, line_no,
+         CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END AS text
+  FROM {lines_table}),
+h AS (
+  SELECT file_path, min(line_no) AS hno, arg_min(text, line_no) AS htext FROM l GROUP BY file_path),
+hn AS (
+  SELECT file_path, hno,
+         list_transform(regexp_extract_all(
+             CASE WHEN starts_with(htext, chr(65279)) THEN htext[2:] ELSE htext END,
+             '{_FIELD_RE}', 1), lambda f: coalesce({_UNQUOTE}, '')) AS names
+  FROM h),
+d AS (
+  SELECT l.file_path, l.batch_year, l.line_no, hn.names,
+         list_transform(regexp_extract_all(l.text, '{_FIELD_RE}', 1), lambda f: {_UNQUOTE}) AS fields
+  FROM l JOIN hn ON l.file_path = hn.file_path
+  WHERE l.line_no > hn.hno AND l.text <> '')
+SELECT file_path, batch_year, line_no,
+       {cols}
+FROM d"""
+
+
+INT_SQL = (r"CASE WHEN regexp_matches(trim({x}, ' '), '^[+-]?\d+(\.\d*)?$') "
+           r"THEN TRY_CAST(regexp_extract(trim({x}, ' '), '^([+-]?\d+)', 1) AS INTEGER) END")
+DOUBLE_SQL = (r"CASE WHEN regexp_matches(trim({x}, ' '), '^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$') "
+              r"THEN TRY_CAST(trim({x}, ' ') AS DOUBLE) END")
+TIMESTAMP_SQL = (r"CASE WHEN regexp_matches({x}, '^\d{{2}}/\d{{2}}/\d{{4}} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$') "
+                 r"THEN try_strptime({x}, '%d/%m/%Y %H:%M:%S') END")
+
+
+def convert_sql(kind: str, x: str) -> str:
+    if kind == "int":
+        return INT_SQL.format(x=x)
+    if kind == "double":
+        return DOUBLE_SQL.format(x=x)
+    if kind == "timestamp":
+        return TIMESTAMP_SQL.format(x=x)
+    return x
+
+
+def typed_sql(ds: Dataset, lines_table: str, keep: str = "batch_year") -> str:
+    cols = ", ".join(f"{convert_sql(c.kind, c.name)} AS {c.name}" for c in ds.columns)
+    return f"SELECT {keep}, {cols} FROM ({bound_fields_sql(ds, lines_table)})"
+
+
+BERTHING_NORMALIZE_SQL = typed_sql(BERTHING, "berthing_lines")
+CARGO_NORMALIZE_SQL = typed_sql(CARGO, "cargo_lines")
