@@ -54,25 +54,29 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def create_fact_table(spark: SparkSession, ds: Dataset, location: str) -> None:
-    """CREATE TABLE IF NOT EXISTS for the fact of `ds`, stored as Parquet at
-    `location`; an existing table and its rows are left untouched."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {ds.fact_table} ({fact_ddl(ds)}) "
+def create_fact_table(spark: SparkSession, ds: Dataset, location: str, db: str) -> bool:
+    """CREATE TABLE IF NOT EXISTS for the fact of `ds` in database `db`,
+    stored as Parquet at `location`; an existing table and its rows are left
+    untouched. Returns True when the table was created by this call."""
+    existed = spark.catalog.tableExists(f"{db}.{ds.fact_table}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{ds.fact_table} ({fact_ddl(ds)}) "
               f"USING parquet LOCATION '{location}'")
+    return not existed
 
 
-def fact_location(spark: SparkSession, ds: Dataset) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {ds.fact_table}").collect()
-    for r in rows:
-        if r["col_name"] == "Location":
-            return r["data_type"]
-    raise RuntimeError(f"no location for {ds.fact_table}")
+def create_database(spark: SparkSession, db: str, location: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
 
 
-def publish_fact(spark: SparkSession, ds: Dataset, rows: DataFrame, location: str) -> None:
+def fact_table(spark: SparkSession, ds: Dataset, db: str) -> DataFrame:
+    return spark.table(f"{db}.{ds.fact_table}")
+
+
+def publish_fact(spark: SparkSession, ds: Dataset, rows: DataFrame, location: str, db: str) -> None:
     """Write a complete new version of the fact to a new folder, then repoint
     the catalog table at it in one metadata statement. Readers see the old
-    version until the new one is complete."""
+    version until the new one is complete; a stop during the write leaves an
+    unreferenced folder and the old version in place."""
     rows.select(*ds.names).write.mode("errorifexists").parquet(location)
-    spark.sql(f"ALTER TABLE {ds.fact_table} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(ds.fact_table)
+    spark.sql(f"ALTER TABLE {db}.{ds.fact_table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(f"{db}.{ds.fact_table}")
