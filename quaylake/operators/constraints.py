@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import run_dir, stored
+from ..sources.lake import write_silver
 from ..sources import tables
 from ..specs import BERTHING, CARGO, Dataset
 from .joins import lookup_join, stored_small
-from .normalize import bind_fields, bound_fields_sql, convert_sql, typed, typed_sql
+from .normalize import bind_fields, stored_headers, typed, typed_sql, year_sizes
 
 
 def landed_rows(lines: DataFrame, ds: Dataset) -> DataFrame:
@@ -85,7 +87,8 @@ def orphan_rows(cargo_rows: DataFrame, parents: DataFrame, salt_source: str = "i
 def check_foreign_key_df(cargo_lines: DataFrame, berthing_lines: DataFrame,
                          berthing_fact: DataFrame) -> DataFrame:
     parents = known_berthings(berthing_fact, landed_rows(berthing_lines, BERTHING))
-    cargo = landed_rows(cargo_lines, CARGO)
+    # Parsed once: read for the distinct berthing ids and again for the rows.
+    cargo = stored(landed_rows(cargo_lines, CARGO), "cargo-rows")
     return orphan_rows(cargo, parents, salt_source="line_no").select("batch_year", "id_carga", "id_atracacao")
 
 
@@ -221,12 +224,11 @@ def validate_and_store(lines: DataFrame, ds: Dataset, lake_root: str,
     """Judge landed rows within their batch year, write the valid rows to
     silver by batch year and the quarantined rows, with their reasons, to
     `{lake_root}/quarantine/{dataset}`; return the quarantine table."""
-    from ..sources.lake import write_silver
-    from .normalize import stored_headers, year_sizes
 
     headers = stored_headers(lines, ds)
-    rows = typed(bind_fields(lines, ds, headers), ds, keep=("batch_year", "file_path", "line_no"))
-    judged = quarantine_reasons(rows, ds, parents).checkpoint(eager=True)
+    rows = stored(typed(bind_fields(lines, ds, headers), ds, keep=("batch_year", "file_path", "line_no")),
+                  f"{ds.name}-rows")
+    judged = stored(quarantine_reasons(rows, ds, parents), f"{ds.name}-judged")
     valid = judged.where(F.size("reasons") == 0)
     sizes = {y: 0 for y in year_sizes(headers[0])}
     for r in valid.groupBy("batch_year").count().collect():
@@ -241,7 +243,6 @@ def validate_and_store(lines: DataFrame, ds: Dataset, lake_root: str,
 def berthing_batch_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine landed berthing rows with a NULL or repeated key or a too
     long value; valid rows go to silver."""
-    from ..session import run_dir
     q = validate_and_store(tables.berthing_lines(spark, folder), BERTHING, run_dir(spark, "validate"))
     return q.select("batch_year", "id_atracacao", "reasons")
 
@@ -249,7 +250,6 @@ def berthing_batch_validate(spark: SparkSession, folder: str) -> DataFrame:
 def cargo_batch_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine landed cargo rows with a NULL or repeated key, a too long
     value or a berthing id known nowhere; valid rows go to silver."""
-    from ..session import run_dir
     parents = known_berthings(tables.berthing_fact(spark, folder),
                               landed_rows(tables.berthing_lines(spark, folder), BERTHING))
     q = validate_and_store(tables.cargo_lines(spark, folder), CARGO, run_dir(spark, "validate"), parents)

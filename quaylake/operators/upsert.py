@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import stored
 from ..sources import tables
 from ..specs import BERTHING, CARGO, Dataset, fact_type
 from .normalize import normalize, typed_sql
@@ -27,12 +28,11 @@ def as_fact(rows: DataFrame, ds: Dataset) -> DataFrame:
     return rows.select(*[F.col(c.name).cast(fact_type(ds, c)).alias(c.name) for c in ds.columns])
 
 
-def batch_key_problems(source: DataFrame, key: str) -> tuple[int, int]:
-    """(rows with a NULL key, keys occurring more than once) in the batch."""
-    n_null = source.where(F.col(key).isNull()).count()
-    n_repeated = (source.where(F.col(key).isNotNull()).groupBy(key).count()
-                  .where(F.col("count") > 1).limit(1).count())
-    return n_null, n_repeated
+def batch_has_bad_keys(source: DataFrame, key: str) -> bool:
+    """True when the batch has a NULL key or a key on two or more rows: one
+    partial aggregate over the keys, stopped at the first offending group."""
+    return bool(source.groupBy(key).count()
+                .where(F.col(key).isNull() | (F.col("count") > 1)).limit(1).count())
 
 
 def matched_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
@@ -48,9 +48,11 @@ def unmatched_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 def upsert(target: DataFrame, source: DataFrame, ds: Dataset) -> DataFrame:
     """The target after upserting `source` on the key of `ds`; the unchanged
     target when the source has a NULL or repeated key."""
-    target, source = as_fact(target, ds), as_fact(source, ds)
-    n_null, n_repeated = batch_key_problems(source, ds.key)
-    if n_null or n_repeated:
+    target = as_fact(target, ds)
+    # The batch is read by the key check and by both branches of the union:
+    # it is computed once and kept as a table.
+    source = stored(as_fact(source, ds), "batch")
+    if batch_has_bad_keys(source, ds.key):
         return target
     return upsert_checked(target, source, ds)
 
@@ -91,7 +93,7 @@ def cargo_upsert(spark: SparkSession, folder: str, year: int = 2023) -> DataFram
     return upsert(tables.cargo_fact(spark, folder), source, CARGO)
 
 
-def _fact_cols_sql(ds: Dataset, alias: str = "") -> str:
+def fact_cols_sql(ds: Dataset, alias: str = "") -> str:
     p = f"{alias}." if alias else ""
     return ", ".join(f"CAST({p}{c.name} AS {'BIGINT' if fact_type(ds, c) == 'bigint' else _duck_type(c.kind)}) AS {c.name}"
                      for c in ds.columns)
@@ -102,7 +104,7 @@ def _duck_type(kind: str) -> str:
 
 
 def _source_sql(ds: Dataset, lines_table: str, year: int) -> str:
-    return f"SELECT {_fact_cols_sql(ds)} FROM ({typed_sql(ds, lines_table)}) WHERE batch_year = {year}"
+    return f"SELECT {fact_cols_sql(ds)} FROM ({typed_sql(ds, lines_table)}) WHERE batch_year = {year}"
 
 
 def upsert_sql(ds: Dataset, fact: str, lines_table: str, year: int = 2023) -> str:
@@ -112,9 +114,9 @@ WITH s AS ({_source_sql(ds, lines_table, year)}),
 bad AS (SELECT (SELECT count(*) FROM s WHERE {k} IS NULL)
              + (SELECT count(*) FROM (SELECT {k} FROM s WHERE {k} IS NOT NULL
                                       GROUP BY {k} HAVING count(*) > 1)) AS n)
-SELECT {_fact_cols_sql(ds)} FROM {fact} WHERE (SELECT n FROM bad) > 0
+SELECT {fact_cols_sql(ds)} FROM {fact} WHERE (SELECT n FROM bad) > 0
 UNION ALL SELECT * FROM s WHERE (SELECT n FROM bad) = 0
-UNION ALL SELECT {_fact_cols_sql(ds, 't')} FROM {fact} t
+UNION ALL SELECT {fact_cols_sql(ds, 't')} FROM {fact} t
   WHERE (SELECT n FROM bad) = 0 AND t.{k} NOT IN (SELECT {k} FROM s)
 """
 
@@ -138,11 +140,10 @@ def change_log(target: DataFrame, source: DataFrame, ds: Dataset) -> DataFrame:
     """One row per non-NULL key of target or source: change ('inserted',
     'updated', 'unchanged' or 'kept') and the changed columns in table
     order. A failing batch leaves every target key 'kept'."""
-    target, source = as_fact(target, ds), as_fact(source, ds)
+    target, source = as_fact(target, ds), stored(as_fact(source, ds), "batch")
     k = ds.key
     others = [c.name for c in ds.columns if c.name != k]
-    n_null, n_repeated = batch_key_problems(source, k)
-    if n_null or n_repeated:
+    if batch_has_bad_keys(source, k):
         return target.select(k, F.lit("kept").alias("change"),
                              F.array().cast("array<string>").alias("changed_columns"))
     t = target.select(k, F.struct(*others).alias("t"))
@@ -174,7 +175,7 @@ bad AS (SELECT (SELECT count(*) FROM s WHERE {k} IS NULL)
                                       GROUP BY {k} HAVING count(*) > 1)) AS n),
 j AS (SELECT coalesce(t.{k}, s.{k}) AS {k}, t.{k} AS tk, s.{k} AS sk,
              list_filter([{diffs}], lambda x: x IS NOT NULL) AS d
-      FROM (SELECT {_fact_cols_sql(ds)} FROM {fact}) t FULL OUTER JOIN s ON t.{k} = s.{k})
+      FROM (SELECT {fact_cols_sql(ds)} FROM {fact}) t FULL OUTER JOIN s ON t.{k} = s.{k})
 SELECT {k}, 'kept' AS change, []::VARCHAR[] AS changed_columns FROM {fact} WHERE (SELECT n FROM bad) > 0
 UNION ALL
 SELECT {k},

@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.constraints import known_berthings, quarantine_reasons
-from ..operators.normalize import bind_fields, stored_headers, typed, year_sizes
-from ..operators.upsert import as_fact
-from ..sources import lake
-from ..specs import BERTHING, CARGO, Dataset
+from ..operators.normalize import bind_fields, stored_headers, typed, typed_sql, year_sizes
+from ..operators.upsert import as_fact, fact_cols_sql
+from ..session import run_dir, stored
+from ..sources import lake, tables
+from ..specs import BERTHING, CARGO, Dataset, fact_type
 
 
 # ------------------------------------------------------------------- silver
@@ -43,7 +44,6 @@ def years_to_silver(lines: DataFrame, ds: Dataset, lake_root: str) -> dict[int,
 
 
 def silver_table(spark: SparkSession, folder: str, lines: DataFrame, ds: Dataset, label: str) -> DataFrame:
-    from ..session import run_dir
     root = run_dir(spark, label)
     years_to_silver(lines, ds, root)
     return lake.read_silver(spark, root, ds)
@@ -51,20 +51,16 @@ def silver_table(spark: SparkSession, folder: str, lines: DataFrame, ds: Dataset
 
 def berthing_year_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed berthing year converted to typed silver; the whole silver table."""
-    from ..sources import tables
     return silver_table(spark, folder, tables.berthing_lines(spark, folder), BERTHING, "silver")
 
 
 def cargo_year_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed cargo year converted to typed silver; the whole silver table."""
-    from ..sources import tables
     return silver_table(spark, folder, tables.cargo_lines(spark, folder), CARGO, "silver")
 
 
 def silver_scan(spark: SparkSession, folder: str, year: int = 2023) -> DataFrame:
     """Cargo silver of all years written, then one year read back (partition-pruned)."""
-    from ..session import run_dir
-    from ..sources import tables
     root = run_dir(spark, "silver")
     years_to_silver(tables.cargo_lines(spark, folder), CARGO, root)
     return lake.read_silver(spark, root, CARGO, year)
@@ -73,8 +69,6 @@ def silver_scan(spark: SparkSession, folder: str, year: int = 2023) -> DataFrame
 def staging_view(spark: SparkSession, folder: str, name: str = "carga_staging") -> DataFrame:
     """Cargo silver of 2022 and then of 2023 registered under one view name;
     the rows the name holds afterwards."""
-    from ..session import run_dir
-    from ..sources import tables
     root = run_dir(spark, "silver")
     years_to_silver(tables.cargo_lines(spark, folder), CARGO, root)
     for year in (2022, 2023):
@@ -108,7 +102,8 @@ class YearOutcome:
 def judge_years(rows: DataFrame, ds: Dataset, parents: DataFrame | None) -> tuple[DataFrame, list[YearOutcome]]:
     """Judge every batch year; returns the rows of the years that pass and
     the outcome per year (rows and rejected rows)."""
-    judged = quarantine_reasons(rows, ds, parents, salt_source="__row").checkpoint(eager=True)
+    judged = stored(quarantine_reasons(stored(rows, f"{ds.name}-batch"), ds, parents, salt_source="__row"),
+                    f"{ds.name}-judged")
     counts = (judged.groupBy("batch_year")
               .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.size("reasons") > 0, 1)).alias("bad"))
               .collect())
@@ -179,12 +174,10 @@ class FactStore:
 
 
 def as_fact_types(ds: Dataset) -> list[str]:
-    from ..specs import fact_type
     return [fact_type(ds, c) for c in ds.columns]
 
 
 def new_store(spark: SparkSession, label: str) -> FactStore:
-    from ..session import run_dir
     root = run_dir(spark, label)
     return FactStore(spark, root, "quaylake_" + root.rsplit("-", 1)[-1])
 
@@ -192,7 +185,6 @@ def new_store(spark: SparkSession, label: str) -> FactStore:
 def fact_create(spark: SparkSession, folder: str) -> DataFrame:
     """Create the fact tables twice over a lake that already holds the facts
     as loaded so far; the berthing fact table's rows afterwards."""
-    from ..sources import tables
     store = new_store(spark, "facts")
     seed = {BERTHING.name: tables.berthing_fact(spark, folder), CARGO.name: tables.cargo_fact(spark, folder)}
     store.create(seed)
@@ -202,7 +194,6 @@ def fact_create(spark: SparkSession, folder: str) -> DataFrame:
 
 def berthing_year_load(spark: SparkSession, folder: str) -> DataFrame:
     """The berthing fact after loading every landed year in ascending order."""
-    from ..sources import tables
     store = new_store(spark, "load")
     store.create({BERTHING.name: tables.berthing_fact(spark, folder)})
     root = store.root
@@ -215,7 +206,6 @@ def berthing_year_load(spark: SparkSession, folder: str) -> DataFrame:
 def cargo_year_load(spark: SparkSession, folder: str) -> DataFrame:
     """The cargo fact after loading every landed year in ascending order,
     after the berthings, with the loaded berthing fact as parent."""
-    from ..sources import tables
     store = new_store(spark, "load")
     store.create({BERTHING.name: tables.berthing_fact(spark, folder),
                   CARGO.name: tables.cargo_fact(spark, folder)})
@@ -232,8 +222,6 @@ def cargo_year_load(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ DuckDB SQL
 
 def _year_load_sql(ds: Dataset, fact: str, lines_table: str, parent_sql: str | None) -> str:
-    from ..operators.normalize import typed_sql
-    from ..operators.upsert import _fact_cols_sql
     k = ds.key
     too_long = " OR ".join(f"length(rtrim({c.name}, ' ')) > {c.max_length}" for c in ds.text_columns)
     orphan = (f" OR (id_atracacao IS NOT NULL AND id_atracacao NOT IN (SELECT id_atracacao FROM parent))"
@@ -250,9 +238,9 @@ bad AS (SELECT DISTINCT batch_year FROM t WHERE {k} IS NULL OR {too_long}{orphan
         UNION SELECT batch_year FROM rep),
 ok AS (SELECT batch_year, {cut} FROM t WHERE batch_year NOT IN (SELECT batch_year FROM bad)),
 w AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY {k} ORDER BY batch_year DESC) = 1)
-SELECT {_fact_cols_sql(ds)} FROM w
+SELECT {fact_cols_sql(ds)} FROM w
 UNION ALL
-SELECT {_fact_cols_sql(ds)} FROM {fact} WHERE {k} NOT IN (SELECT {k} FROM w)
+SELECT {fact_cols_sql(ds)} FROM {fact} WHERE {k} NOT IN (SELECT {k} FROM w)
 """
 
 

@@ -25,3 +25,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/quaylake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df, label: str):
+    """Write `df` once as Parquet to a fresh folder under the shared folder and
+    return the table read back: later uses read columnar files (with column
+    pruning) instead of recomputing, and the data survives a lost executor."""
+    spark = df.sparkSession
+    path = run_dir(spark, f"stage-{label}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

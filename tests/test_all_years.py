@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from quaylake.plans import all_years, loads
-from quaylake.sources import archives
+
 
 from .compare import assert_same, duck
 
