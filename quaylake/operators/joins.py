@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 # Rows of a lookup table that may be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 200_000
 # Salt values per key for the shuffle fallback.
@@ -47,5 +49,5 @@ def stored_small(df: DataFrame) -> tuple[DataFrame, int]:
     """Write a table expected to be small as a checkpoint in the shared folder
     and count it, so its size is known before it is used in `lookup_join`
     and it is computed only once."""
-    df = df.checkpoint(eager=True)
+    df = df.transform(checkpointed)
     return df, df.count()

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from ..sources import tables
 
 
@@ -34,16 +35,16 @@ def components(node_df: DataFrame, edges: DataFrame, max_rounds: int = 100) -> D
     Min-label propagation with pointer jumping: every round a node takes the
     smallest label among itself and its neighbours, then the label of that
     label. Stops when no label changes."""
-    labels = node_df.select("code", F.col("code").alias("label")).checkpoint(eager=True)
+    labels = node_df.select("code", F.col("code").alias("label")).transform(checkpointed)
     for _ in range(max_rounds):
         offered = (edges.join(labels.withColumnRenamed("code", "src"), "src")
                    .select(F.col("dst").alias("code"), "label"))
         best = (labels.unionByName(offered).groupBy("code").agg(F.min("label").alias("label")))
-        best = best.checkpoint(eager=True)
+        best = best.transform(checkpointed)
         of_label = best.select(F.col("code").alias("label"), F.col("label").alias("label_of_label"))
         jumped = (best.join(of_label, "label", "left")
                   .select("code", F.least(F.col("label"), F.coalesce("label_of_label", "label")).alias("label")))
-        new = jumped.checkpoint(eager=True)
+        new = jumped.transform(checkpointed)
         changed = (new.join(labels.withColumnRenamed("label", "old"), "code")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new
@@ -74,18 +75,18 @@ def weighted_edges(cargo: DataFrame) -> DataFrame:
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 200) -> DataFrame:
     """code, rank: the stationary weighted random walk with teleport
     (1 - damping) / N and dangling nodes spreading their rank evenly."""
-    edges = edges.checkpoint(eager=True)
+    edges = edges.transform(checkpointed)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_total"))
     share = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_total")).alias("p"))
-             .checkpoint(eager=True))
+             .transform(checkpointed))
     node_df = (edges.select(F.col("src").alias("code")).unionByName(edges.select(F.col("dst").alias("code")))
                .distinct())
     node_df = node_df.join(out_w.select(F.col("src").alias("code"), F.lit(True).alias("has_out")), "code", "left") \
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     n = node_df.count()
     if n == 0:
         return node_df.select("code", F.lit(0.0).alias("rank"))
-    ranks = node_df.select("code", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    ranks = node_df.select("code", "has_out", F.lit(1.0 / n).alias("rank")).transform(checkpointed)
     for _ in range(max_rounds):
         dangling = ranks.where(F.col("has_out").isNull()).agg(F.sum("rank")).first()[0] or 0.0
         inflow = (share.join(ranks.select(F.col("code").alias("src"), "rank"), "src")
@@ -94,7 +95,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
                .select("code", "has_out", "old",
                        (F.lit((1 - damping) / n) + F.lit(damping)
                         * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"))
-               .checkpoint(eager=True))
+               .transform(checkpointed))
         delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new.drop("old")
         if delta < tol:

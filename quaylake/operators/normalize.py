@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.convert import convert
 from ..functions.text import header_names, split_fields, strip_cr
+from ..session import checkpointed
 from ..sources import tables
 from ..specs import BERTHING, CARGO, Dataset
 from .joins import lookup_join
@@ -66,7 +67,7 @@ def file_headers(lines: DataFrame, ds: Dataset, check: bool = True) -> DataFrame
 def stored_headers(lines: DataFrame, ds: Dataset) -> tuple[DataFrame, int]:
     """The checked header table, written as a checkpoint so that it is
     computed once, and its row count (the number of landed files)."""
-    headers = file_headers(lines, ds).checkpoint(eager=True)
+    headers = file_headers(lines, ds).transform(checkpointed)
     return headers, headers.count()
 
 

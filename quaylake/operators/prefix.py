@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from .joins import lookup_join, stored_small
 
 
@@ -25,7 +26,7 @@ def running_total(df: DataFrame, group: str, order: str, value: str, out: str,
         n_slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sliced = (df.repartitionByRange(n_slices, group, order)
               .withColumn("__slice", F.spark_partition_id())
-              .checkpoint(eager=True))
+              .transform(checkpointed))
     local_w = (Window.partitionBy(group, "__slice").orderBy(order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = sliced.withColumn("__local", F.sum(value).over(local_w))

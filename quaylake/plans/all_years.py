@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from ..sources import archives, lake, tables
 from ..specs import BERTHING, CARGO, Dataset
 from .loads import FactStore, YearOutcome, load_berthing_years, load_cargo_years, new_store, years_to_silver
@@ -53,7 +54,7 @@ def year_text(landed_lines: DataFrame, bronze: DataFrame, ds: Dataset) -> DataFr
 
 def land_archives(inputs: RunInputs, lake_root: str) -> DataFrame:
     """Fetch and land the requested archives; the landing report, stored."""
-    return archives.landing(inputs.manifest, inputs.store, lake_root).checkpoint(eager=True)
+    return archives.landing(inputs.manifest, inputs.store, lake_root).transform(checkpointed)
 
 
 def load_all_years(spark: SparkSession, inputs: RunInputs, fact_store: FactStore) -> dict:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -12,16 +13,27 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that must write intermediate tables (silver, bronze, checkpoints of
     streams) write under it, so that every executor sees the same files and
-    a lost executor does not lose them."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    a lost executor does not lose them. Only a local-mode session without
+    the setting (one machine, so any local folder is shared) gets a fresh
+    temporary folder; on a cluster the setting is required."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; it names the shared "
-                           "folder that jobs write intermediate tables to")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; it names the shared "
+                               "folder that jobs write intermediate tables to")
+        root = tempfile.mkdtemp(prefix="quaylake-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` computed once and stored as a checkpoint in the shared folder
+    (cuts the lineage; survives the loss of an executor)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/quaylake/{label}-{uuid.uuid4().hex[:12]}"
