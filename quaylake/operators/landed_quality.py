@@ -129,3 +129,25 @@ FROM n)"""
 
 
 HEADER_CHECK_SQL = f"{_header_sql(BERTHING, 'berthing_lines')} UNION ALL {_header_sql(CARGO, 'cargo_lines')}"
+
+
+def cargo_without_berthing_df(cargo_lines: DataFrame) -> DataFrame:
+    """Per batch year of landed cargo: rows, rows with no berthing id (NULL or
+    not a number) and their gross weight. Such rows pass the reference check
+    but belong to no berthing in any analysis."""
+    rows = normalize(cargo_lines, CARGO)
+    missing = F.col("id_atracacao").isNull()
+    return (rows.groupBy("batch_year")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.when(missing, 1)).alias("n_without_berthing"),
+                 F.sum(F.when(missing, F.col("vl_peso_carga_bruta"))).alias("weight_without_berthing")))
+
+
+def cargo_without_berthing(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed cargo rows that name no berthing, per batch year."""
+    return cargo_without_berthing_df(tables.cargo_lines(spark, folder))
+
+
+CARGO_WITHOUT_BERTHING_SQL = (f"SELECT batch_year, count(*) AS n_rows, "
+                              f"count(*) FILTER (WHERE id_atracacao IS NULL) AS n_without_berthing, "
+                              f"sum(vl_peso_carga_bruta) FILTER (WHERE id_atracacao IS NULL) AS weight_without_berthing "
+                              f"FROM ({typed_sql(CARGO, 'cargo_lines')}) GROUP BY batch_year")

@@ -72,7 +72,7 @@ def weighted_edges(cargo: DataFrame) -> DataFrame:
             .agg(F.sum("vl_peso_carga_bruta").alias("w")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 200) -> DataFrame:
     """code, rank: the stationary weighted random walk with teleport
     (1 - damping) / N and dangling nodes spreading their rank evenly."""
     edges = edges.transform(checkpointed)
@@ -87,8 +87,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
     if n == 0:
         return node_df.select("code", F.lit(0.0).alias("rank"))
     ranks = node_df.select("code", "has_out", F.lit(1.0 / n).alias("rank")).transform(checkpointed)
+    dangling = ranks.where(F.col("has_out").isNull()).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
-        dangling = ranks.where(F.col("has_out").isNull()).agg(F.sum("rank")).first()[0] or 0.0
         inflow = (share.join(ranks.select(F.col("code").alias("src"), "rank"), "src")
                   .groupBy(F.col("dst").alias("code")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         new = (ranks.select("code", "has_out", F.col("rank").alias("old")).join(inflow, "code", "left")
@@ -96,9 +96,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
                        (F.lit((1 - damping) / n) + F.lit(damping)
                         * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"))
                .transform(checkpointed))
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new.drop("old")
-        if delta < tol:
+        # One job gives both the change of this round and the next round's
+        # rank mass on nodes without outgoing edges.
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                        F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))).alias("dangling")).first()
+        ranks, dangling = new.drop("old"), stats["dangling"] or 0.0
+        if stats["delta"] < tol:
             break
     return ranks.select("code", "rank")
 

@@ -578,3 +578,83 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM r)
 def approx_top_commodities(spark: SparkSession, folder: str) -> DataFrame:
     """Commodities in at least one percent of cargo rows, with their counts."""
     return approx_top_commodities_df(tables.cargo_fact(spark, folder))
+
+
+# ------------------------------------------------------------ further views
+
+def port_call_turnaround_df(berthing: DataFrame) -> DataFrame:
+    """Per port and month of arrival: calls with arrival, berthing and
+    unberthing times in order, mean waiting, berthed and total hours, and the
+    share of calls that waited more than a day."""
+    ok = (berthing.where(F.col("data_chegada").isNotNull() & F.col("data_atracacao").isNotNull()
+                         & F.col("data_desatracacao").isNotNull()
+                         & (F.col("data_chegada") <= F.col("data_atracacao"))
+                         & (F.col("data_atracacao") <= F.col("data_desatracacao"))))
+    wait = hours_between(F.col("data_chegada"), F.col("data_atracacao"))
+    berthed = hours_between(F.col("data_atracacao"), F.col("data_desatracacao"))
+    return (ok.select(PORT, F.year("data_chegada").alias("year"), F.month("data_chegada").alias("month"),
+                      wait.alias("wait"), berthed.alias("berthed"))
+            .groupBy(PORT, "year", "month")
+            .agg(F.count(F.lit(1)).alias("n_calls"), F.avg("wait").alias("avg_wait_hours"),
+                 F.avg("berthed").alias("avg_berthed_hours"),
+                 F.avg(F.col("wait") + F.col("berthed")).alias("avg_turnaround_hours"),
+                 F.avg(F.when(F.col("wait") > 24, 1.0).otherwise(0.0)).alias("share_wait_over_24h")))
+
+
+def port_call_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    """Waiting, berthed and total hours of port calls per port and month of arrival."""
+    return port_call_turnaround_df(tables.berthing_fact(spark, folder))
+
+
+PORT_CALL_TURNAROUND_SQL = """
+WITH c AS (
+  SELECT porto_atracacao, CAST(year(data_chegada) AS INTEGER) AS year,
+         CAST(month(data_chegada) AS INTEGER) AS month,
+         (epoch(data_atracacao) - epoch(data_chegada)) / 3600.0 AS wait,
+         (epoch(data_desatracacao) - epoch(data_atracacao)) / 3600.0 AS berthed
+  FROM berthing_fact
+  WHERE data_chegada IS NOT NULL AND data_atracacao IS NOT NULL AND data_desatracacao IS NOT NULL
+    AND data_chegada <= data_atracacao AND data_atracacao <= data_desatracacao)
+SELECT porto_atracacao, year, month, count(*) AS n_calls, avg(wait) AS avg_wait_hours,
+       avg(berthed) AS avg_berthed_hours, avg(wait + berthed) AS avg_turnaround_hours,
+       avg(CASE WHEN wait > 24 THEN 1.0 ELSE 0.0 END) AS share_wait_over_24h
+FROM c GROUP BY ALL
+"""
+
+
+def commodity_mix_shift_df(cargo: DataFrame, berthing: DataFrame) -> DataFrame:
+    """Per port, year and commodity: its share of the port's cargo weight in
+    the year, the share in the previous calendar year (NULL when the port
+    moved none of it then) and the change in share points."""
+    per = cargo_per_berthing_totals(cargo.where(F.col("cd_mercadoria").isNotNull()), "cd_mercadoria")
+    joined = per.join(_berthing_times(berthing, PORT), "id_atracacao")
+    totals = (joined.groupBy(PORT, "year", "cd_mercadoria").agg(F.sum("weight").alias("weight"))
+              .where(F.col("weight").isNotNull()))
+    port_year = Window.partitionBy(PORT, "year")
+    shares = totals.withColumn("share", F.when(F.sum("weight").over(port_year) != 0,
+                                               F.col("weight") / F.sum("weight").over(port_year)))
+    # After aggregation a (port, commodity) pair has one row per year.
+    w = Window.partitionBy(PORT, "cd_mercadoria").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("share").over(w))
+    return (shares.withColumn("prev_share", prev)
+            .select(PORT, "year", "cd_mercadoria", "weight", "share", "prev_share",
+                    (F.col("share") - F.col("prev_share")).alias("share_change")))
+
+
+def commodity_mix_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-over-year change of each commodity's share in each port's cargo weight."""
+    return commodity_mix_shift_df(tables.cargo_fact(spark, folder), tables.berthing_fact(spark, folder))
+
+
+COMMODITY_MIX_SHIFT_SQL = f"""
+WITH cb AS ({_CARGO_AT_BERTHING}),
+t AS (SELECT porto_atracacao, year, cd_mercadoria, sum(vl_peso_carga_bruta) AS weight
+      FROM cb WHERE data_atracacao IS NOT NULL AND cd_mercadoria IS NOT NULL
+      GROUP BY ALL HAVING sum(vl_peso_carga_bruta) IS NOT NULL),
+s AS (SELECT *, CASE WHEN sum(weight) OVER (PARTITION BY porto_atracacao, year) <> 0
+                     THEN weight / sum(weight) OVER (PARTITION BY porto_atracacao, year) END AS share FROM t)
+SELECT s.porto_atracacao, s.year, s.cd_mercadoria, s.weight, s.share, p.share AS prev_share,
+       s.share - p.share AS share_change
+FROM s LEFT JOIN s p ON s.porto_atracacao IS NOT DISTINCT FROM p.porto_atracacao
+                     AND s.cd_mercadoria = p.cd_mercadoria AND p.year = s.year - 1
+"""

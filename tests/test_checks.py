@@ -15,6 +15,7 @@ CASES = [
     (lq.duplicate_lines, lq.DUPLICATE_LINES_SQL),
     (lq.cross_year_keys, lq.CROSS_YEAR_KEYS_SQL),
     (lq.header_check, lq.HEADER_CHECK_SQL),
+    (lq.cargo_without_berthing, lq.CARGO_WITHOUT_BERTHING_SQL),
 ]
 
 

@@ -25,6 +25,8 @@ CASES = [
     (ps.cargo_weight_outliers, ps.CARGO_WEIGHT_OUTLIERS_SQL),
     (ps.approx_distinct_commodities, ps.APPROX_DISTINCT_COMMODITIES_SQL),
     (ps.approx_top_commodities, ps.APPROX_TOP_COMMODITIES_SQL),
+    (ps.port_call_turnaround, ps.PORT_CALL_TURNAROUND_SQL),
+    (ps.commodity_mix_shift, ps.COMMODITY_MIX_SHIFT_SQL),
 ]
 
 
