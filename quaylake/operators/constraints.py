@@ -19,7 +19,7 @@ from ..sources.lake import write_silver
 from ..sources import tables
 from ..specs import BERTHING, CARGO, Dataset
 from .joins import lookup_join, stored_small
-from .normalize import bind_fields, stored_headers, typed, typed_sql, year_sizes
+from .normalize import bind_fields, landed_years, stored_headers, typed, typed_sql
 
 
 def landed_rows(lines: DataFrame, ds: Dataset) -> DataFrame:
@@ -230,10 +230,7 @@ def validate_and_store(lines: DataFrame, ds: Dataset, lake_root: str,
                   f"{ds.name}-rows")
     judged = stored(quarantine_reasons(rows, ds, parents), f"{ds.name}-judged")
     valid = judged.where(F.size("reasons") == 0)
-    sizes = {y: 0 for y in year_sizes(headers[0])}
-    for r in valid.groupBy("batch_year").count().collect():
-        sizes[r["batch_year"]] = r["count"]
-    write_silver(valid, lake_root, ds, sizes)
+    write_silver(valid, lake_root, ds, landed_years(headers[0]))
     q_path = f"{lake_root.rstrip('/')}/quarantine/{ds.name}"
     (judged.where(F.size("reasons") > 0)
      .write.mode("overwrite").partitionBy("batch_year").parquet(q_path))

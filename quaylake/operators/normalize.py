@@ -24,7 +24,7 @@ from ..functions.text import header_names, split_fields, strip_cr
 from ..session import checkpointed
 from ..sources import tables
 from ..specs import BERTHING, CARGO, Dataset
-from .joins import lookup_join
+from .joins import lookup_join, stored_small
 
 
 def _idx(name: str) -> str:
@@ -32,24 +32,32 @@ def _idx(name: str) -> str:
 
 
 def file_headers(lines: DataFrame, ds: Dataset, check: bool = True) -> DataFrame:
-    """One row per landed file: file_path, batch_year, header_no, n_data (its
-    non-empty lines after the header), names (header fields), missing
-    (required raw headers absent, in required order) and one
-    `__idx_<column>` per spec column, the 1-based field position (0 if absent).
+    """One row per landed file: file_path, batch_year, header_no, names
+    (header fields), missing (required raw headers absent, in required
+    order) and one `__idx_<column>` per spec column, the 1-based field
+    position (0 if absent).
+
+    The file table is a partial aggregate over (file_path, batch_year,
+    line_no) only, so it never reads the line text. The header lines are then
+    read with the filter `line_no <= highest header line_no`, which Parquet
+    row-group statistics turn into skipped row groups, and matched to their
+    files through `lookup_join`.
 
     With `check`, a file lacking a required header fails the job with a
     message naming the file and the header."""
-    text = strip_cr(F.col("line"))
-    first = (lines.groupBy("file_path")
-             .agg(F.max("batch_year").alias("batch_year"),
-                  F.min_by("line", "line_no").alias("header_line"),
-                  F.min("line_no").alias("header_no"),
-                  F.count(F.when(text != "", 1)).alias("__nonempty")))
-    n_data = F.col("__nonempty") - F.when(strip_cr(F.col("header_line")) != "", 1).otherwise(0)
+    first, n_files = stored_small(lines.groupBy("file_path")
+                                  .agg(F.max("batch_year").alias("batch_year"),
+                                       F.min("line_no").alias("header_no")))
+    last_header = first.agg(F.max("header_no")).first()[0]
+    candidates = lines.where(F.col("line_no") <= F.lit(last_header if last_header is not None else 0))
+    header_rows = lookup_join(candidates.select("file_path", "line_no", F.col("line").alias("header_line")),
+                              first.withColumnRenamed("header_no", "line_no"), ["file_path", "line_no"],
+                              small_rows=n_files, salt_source="line_no")
+    # Copies of a header line (same file and line_no) count once.
+    header_rows = header_rows.dropDuplicates(["file_path"])
     names = header_names(F.col("header_line"))
     required = F.array(*[F.lit(c.raw) for c in ds.columns])
-    out = (first.select("file_path", "batch_year", "header_no", n_data.alias("n_data"),
-                        names.alias("names"))
+    out = (header_rows.select("file_path", "batch_year", F.col("line_no").alias("header_no"), names.alias("names"))
            .withColumn("missing", F.filter(required, lambda r: ~F.array_contains(F.col("names"), r))))
     if check:
         out = out.withColumn(
@@ -59,7 +67,7 @@ def file_headers(lines: DataFrame, ds: Dataset, check: bool = True) -> DataFrame
                                           F.lit(" lacks required header "),
                                           F.array_join("missing", ", "))))
             .otherwise(F.col("missing")).cast("array<string>"))
-    return out.select("file_path", "batch_year", "header_no", "n_data", "names", "missing",
+    return out.select("file_path", "batch_year", "header_no", "names", "missing",
                       *[F.array_position("names", c.raw).cast("int").alias(_idx(c.name))
                         for c in ds.columns])
 
@@ -97,11 +105,9 @@ def bind_fields(lines: DataFrame, ds: Dataset, headers: tuple[DataFrame, int] |
     return data.select("file_path", "batch_year", "line_no", *[field(c) for c in ds.columns])
 
 
-def year_sizes(headers: DataFrame) -> dict[int, int]:
-    """Data lines per batch year, from the header table (one row per file, so
-    the result has one entry per landed year)."""
-    rows = headers.groupBy("batch_year").agg(F.sum("n_data").alias("n")).collect()
-    return {r["batch_year"]: int(r["n"]) for r in rows}
+def landed_years(headers: DataFrame) -> list[int]:
+    """Batch years of the landed files, from the header table (one row per file)."""
+    return sorted(r["batch_year"] for r in headers.select("batch_year").distinct().collect())
 
 
 def typed(bound: DataFrame, ds: Dataset, decimal_mark: str = ".",

@@ -19,24 +19,28 @@ def silver_path(lake_root: str, ds: Dataset) -> str:
     return f"{lake_root.rstrip('/')}/silver/{ds.name}"
 
 
-def write_silver(rows: DataFrame, lake_root: str, ds: Dataset, sizes: dict[int, int]) -> None:
-    """Replace the batch years listed in `sizes` (data rows per year) and leave
-    every other year alone.
-
-    Years with rows are replaced in one job with dynamic partition overwrite.
-    A year with no rows is replaced by an empty Parquet file in its own
-    folder, so an empty delivery clears the year instead of leaving the old
-    rows in place."""
+def write_silver(rows: DataFrame, lake_root: str, ds: Dataset, years: list[int]) -> set[int]:
+    """Replace the batch years `years` of silver with `rows` and leave every
+    other year alone; returns the years that received rows.
+
+    Years with rows are replaced in one job with dynamic partition overwrite;
+    the job also observes which years it wrote. A listed year that received
+    no rows is then replaced by an empty Parquet file in its own folder, so an
+    empty delivery clears the year instead of leaving the old rows."""
+    from pyspark.sql import Observation
+
     root = silver_path(lake_root, ds)
     spark = rows.sparkSession
-    ordered = rows.select("batch_year", *ds.names)
-    for year in sorted(y for y, n in sizes.items() if n == 0):
+    seen = Observation("silver_years")
+    ordered = (rows.select("batch_year", *ds.names).where(F.col("batch_year").isin(list(years)))
+               .observe(seen, F.collect_set("batch_year").alias("years")))
+    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_year").parquet(root))
+    written = set(seen.get.get("years") or [])
+    for year in sorted(set(years) - written):
         (spark.createDataFrame([], silver_ddl(ds, with_batch_year=False))
          .write.mode("overwrite").parquet(f"{root}/batch_year={year}"))
-    if any(n > 0 for n in sizes.values()):
-        (ordered.where(F.col("batch_year").isin([y for y, n in sizes.items() if n > 0]))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_year").parquet(root))
+    return written
 
 
 def read_silver(spark: SparkSession, lake_root: str, ds: Dataset, year: int | None = None) -> DataFrame:
