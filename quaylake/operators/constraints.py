@@ -19,7 +19,7 @@ from ..sources.lake import write_silver
 from ..sources import tables
 from ..specs import BERTHING, CARGO, Dataset
 from .joins import lookup_join, stored_small
-from .normalize import bind_fields, landed_years, stored_headers, typed, typed_sql
+from .normalize import bind_fields, stored_headers, typed, typed_sql
 
 
 def landed_rows(lines: DataFrame, ds: Dataset) -> DataFrame:
@@ -225,12 +225,12 @@ def validate_and_store(lines: DataFrame, ds: Dataset, lake_root: str,
     silver by batch year and the quarantined rows, with their reasons, to
     `{lake_root}/quarantine/{dataset}`; return the quarantine table."""
 
-    headers = stored_headers(lines, ds)
-    rows = stored(typed(bind_fields(lines, ds, headers), ds, keep=("batch_year", "file_path", "line_no")),
+    files = stored_headers(lines, ds)
+    rows = stored(typed(bind_fields(lines, ds, files), ds, keep=("batch_year", "file_path", "line_no")),
                   f"{ds.name}-rows")
     judged = stored(quarantine_reasons(rows, ds, parents), f"{ds.name}-judged")
     valid = judged.where(F.size("reasons") == 0)
-    write_silver(valid, lake_root, ds, landed_years(headers[0]))
+    write_silver(valid, lake_root, ds, list(files.years))
     q_path = f"{lake_root.rstrip('/')}/quarantine/{ds.name}"
     (judged.where(F.size("reasons") > 0)
      .write.mode("overwrite").partitionBy("batch_year").parquet(q_path))

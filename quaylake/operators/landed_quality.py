@@ -30,7 +30,8 @@ LATE_BERTHINGS_SQL = (f"SELECT batch_year, id_atracacao, ano, data_atracacao "
 
 
 def _duplicates(lines: DataFrame, ds: Dataset) -> DataFrame:
-    headers, n_files = stored_headers(lines, ds)
+    files = stored_headers(lines, ds)
+    headers, n_files = files.headers, files.n_files
     body = (lines.select("file_path", "line_no", strip_cr(F.col("line")).alias("text"))
             .where(F.col("text") != ""))
     data = (lookup_join(body, headers.select("file_path", "header_no"), "file_path",

@@ -16,6 +16,8 @@ else is one projection of built-in expressions.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,32 +26,50 @@ from ..functions.text import header_names, split_fields, strip_cr
 from ..session import checkpointed
 from ..sources import tables
 from ..specs import BERTHING, CARGO, Dataset
-from .joins import lookup_join, stored_small
+from .joins import lookup_join
 
 
 def _idx(name: str) -> str:
     return f"__idx_{name}"
 
 
-def file_headers(lines: DataFrame, ds: Dataset, check: bool = True) -> DataFrame:
+@dataclass(frozen=True)
+class LandedFiles:
+    """The header table of a set of landed files (one row per file), its row
+    count and the batch years the files belong to."""
+    headers: DataFrame
+    n_files: int
+    years: tuple[int, ...]
+
+
+def _file_table(lines: DataFrame) -> tuple[DataFrame, int, int, tuple[int, ...]]:
+    """One row per file (file_path, batch_year, header_no) from a partial
+    aggregate that reads only file_path, batch_year and line_no, stored once;
+    with one more job over that small table: the number of files, the highest
+    header line_no and the batch years."""
+    first = checkpointed(lines.groupBy("file_path")
+                         .agg(F.max("batch_year").alias("batch_year"), F.min("line_no").alias("header_no")))
+    stats = first.agg(F.count(F.lit(1)).alias("n"), F.max("header_no").alias("last"),
+                      F.array_sort(F.collect_set("batch_year")).alias("years")).first()
+    return first, stats["n"], stats["last"] if stats["last"] is not None else 0, tuple(stats["years"])
+
+
+def file_headers(lines: DataFrame, ds: Dataset, check: bool = True,
+                 files: tuple[DataFrame, int, int, tuple[int, ...]] | None = None) -> DataFrame:
     """One row per landed file: file_path, batch_year, header_no, names
     (header fields), missing (required raw headers absent, in required
     order) and one `__idx_<column>` per spec column, the 1-based field
     position (0 if absent).
 
-    The file table is a partial aggregate over (file_path, batch_year,
-    line_no) only, so it never reads the line text. The header lines are then
-    read with the filter `line_no <= highest header line_no`, which Parquet
+    The file table never reads the line text. The header lines are then read
+    with the filter `line_no <= highest header line_no`, which Parquet
     row-group statistics turn into skipped row groups, and matched to their
     files through `lookup_join`.
 
     With `check`, a file lacking a required header fails the job with a
     message naming the file and the header."""
-    first, n_files = stored_small(lines.groupBy("file_path")
-                                  .agg(F.max("batch_year").alias("batch_year"),
-                                       F.min("line_no").alias("header_no")))
-    last_header = first.agg(F.max("header_no")).first()[0]
-    candidates = lines.where(F.col("line_no") <= F.lit(last_header if last_header is not None else 0))
+    first, n_files, last_header, _ = files if files is not None else _file_table(lines)
+    candidates = lines.where(F.col("line_no") <= F.lit(last_header))
     header_rows = lookup_join(candidates.select("file_path", "line_no", F.col("line").alias("header_line")),
                               first.withColumnRenamed("header_no", "line_no"), ["file_path", "line_no"],
                               small_rows=n_files, salt_source="line_no")
@@ -72,21 +92,23 @@ def file_headers(lines: DataFrame, ds: Dataset, check: bool = True) -> DataFrame
                         for c in ds.columns])
 
 
-def stored_headers(lines: DataFrame, ds: Dataset) -> tuple[DataFrame, int]:
-    """The checked header table, written as a checkpoint so that it is
-    computed once, and its row count (the number of landed files)."""
-    headers = file_headers(lines, ds).transform(checkpointed)
-    return headers, headers.count()
+def stored_headers(lines: DataFrame, ds: Dataset) -> LandedFiles:
+    """The checked header table, stored as a checkpoint so that it is
+    computed once, with the number of files and their batch years."""
+    files = _file_table(lines)
+    headers = file_headers(lines, ds, files=files).transform(checkpointed)
+    return LandedFiles(headers, files[1], files[3])
 
 
-def bind_fields(lines: DataFrame, ds: Dataset, headers: tuple[DataFrame, int] | None = None) -> DataFrame:
+def bind_fields(lines: DataFrame, ds: Dataset, files: LandedFiles | None = None) -> DataFrame:
     """Data lines with their raw field values bound by header name.
 
     Output: file_path, batch_year, line_no and one string column per spec
     column (NULL for an empty field, `""` or a missing trailing field). The
     header and empty lines are left out; repeated lines stay repeated.
-    `headers` is the result of `stored_headers` when already computed."""
-    headers, n_files = headers if headers is not None else stored_headers(lines, ds)
+    `files` is the result of `stored_headers` when already computed."""
+    files = files if files is not None else stored_headers(lines, ds)
+    headers, n_files = files.headers, files.n_files
     body = (lines.select("file_path", "batch_year", "line_no",
                          strip_cr(F.col("line")).alias("__text"))
             .where(F.col("__text") != ""))
@@ -105,11 +127,6 @@ def bind_fields(lines: DataFrame, ds: Dataset, headers: tuple[DataFrame, int] |
     return data.select("file_path", "batch_year", "line_no", *[field(c) for c in ds.columns])
 
 
-def landed_years(headers: DataFrame) -> list[int]:
-    """Batch years of the landed files, from the header table (one row per file)."""
-    return sorted(r["batch_year"] for r in headers.select("batch_year").distinct().collect())
-
-
 def typed(bound: DataFrame, ds: Dataset, decimal_mark: str = ".",
           keep: tuple[str, ...] = ("batch_year",)) -> DataFrame:
     """Typed spec columns from bound raw fields, after the columns in `keep`."""

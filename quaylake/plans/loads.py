@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.constraints import known_berthings, quarantine_reasons
-from ..operators.normalize import bind_fields, landed_years, stored_headers, typed, typed_sql
+from ..operators.normalize import bind_fields, stored_headers, typed, typed_sql
 from ..operators.upsert import as_fact, fact_cols_sql
 from ..session import run_dir, stored
 from ..sources import lake, tables
@@ -36,10 +36,9 @@ def years_to_silver(lines: DataFrame, ds: Dataset, lake_root: str) -> list[int]:
     """Convert the landed years present in `lines` to silver, replacing only
     those years (a year whose files hold only headers becomes empty).
     Returns the converted years."""
-    headers = stored_headers(lines, ds)
-    years = landed_years(headers[0])
-    lake.write_silver(typed(bind_fields(lines, ds, headers), ds), lake_root, ds, years)
-    return years
+    files = stored_headers(lines, ds)
+    lake.write_silver(typed(bind_fields(lines, ds, files), ds), lake_root, ds, list(files.years))
+    return list(files.years)
 
 
 def silver_table(spark: SparkSession, folder: str, lines: DataFrame, ds: Dataset, label: str) -> DataFrame:
