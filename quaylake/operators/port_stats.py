@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timeparts import hours_between
 from ..sources import tables
+from .joins import lookup_join, stored_small
 
 PORT = "porto_atracacao"
 
@@ -501,8 +502,10 @@ def cargo_weight_outliers_df(cargo: DataFrame, min_rows: int = 30, z_limit: floa
                   F.stddev_pop("vl_peso_carga_bruta").alias("sd"))
              .where((F.col("k") >= min_rows) & (F.col("sd") > 0)))
     z = (F.col("vl_peso_carga_bruta") - F.col("mu")) / F.col("sd")
-    # One stats row per commodity: a small table, joined on its unique key.
-    return (rows.join(stats, "cd_mercadoria")
+    # One stats row per commodity, joined back with a size-checked broadcast
+    # (salted beyond the limit), so a commodity on many rows stays spread out.
+    stats, n = stored_small(stats)
+    return (lookup_join(rows, stats, "cd_mercadoria", small_rows=n, salt_source="id_carga")
             .select("id_carga", "cd_mercadoria", "vl_peso_carga_bruta", z.alias("z"))
             .where(F.abs("z") > z_limit))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..session import stored
 from ..sources import tables
 from ..specs import BERTHING, CARGO, Dataset, fact_type
+from .joins import lookup_join, stored_small
 from .normalize import normalize, typed_sql
 
 
@@ -35,14 +36,24 @@ def batch_has_bad_keys(source: DataFrame, key: str) -> bool:
                 .where(F.col(key).isNull() | (F.col("count") > 1)).limit(1).count())
 
 
+def _matched_keys(target: DataFrame, source: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """Distinct source keys present in the target, stored, with their count.
+    Working on distinct keys keeps a key repeated many times in a bad batch
+    from landing in one task."""
+    keys = source.select(key).where(F.col(key).isNotNull()).distinct().join(target.select(key), key, "left_semi")
+    return stored_small(keys)
+
+
 def matched_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Source rows whose key exists in the target (the update branch)."""
-    return source.join(target.select(key), key, "left_semi")
+    keys, n = _matched_keys(target, source, key)
+    return lookup_join(source, keys, key, how="left_semi", small_rows=n)
 
 
 def unmatched_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Source rows whose key is NULL or absent from the target (the insert branch)."""
-    return source.join(target.select(key), key, "left_anti")
+    keys, n = _matched_keys(target, source, key)
+    return lookup_join(source, keys, key, how="left_anti", small_rows=n)
 
 
 def upsert(target: DataFrame, source: DataFrame, ds: Dataset) -> DataFrame:
@@ -70,13 +81,13 @@ def batch_of_year(lines: DataFrame, ds: Dataset, year: int) -> DataFrame:
 
 def merge_matched(spark: SparkSession, folder: str, year: int = 2023) -> DataFrame:
     """Rows of the year's berthing batch whose key already is in the berthing fact."""
-    source = as_fact(batch_of_year(tables.berthing_lines(spark, folder), BERTHING, year), BERTHING)
+    source = stored(as_fact(batch_of_year(tables.berthing_lines(spark, folder), BERTHING, year), BERTHING), "batch")
     return matched_rows(tables.berthing_fact(spark, folder), source, BERTHING.key)
 
 
 def merge_unmatched(spark: SparkSession, folder: str, year: int = 2023) -> DataFrame:
     """Rows of the year's berthing batch whose key is NULL or not in the berthing fact."""
-    source = as_fact(batch_of_year(tables.berthing_lines(spark, folder), BERTHING, year), BERTHING)
+    source = stored(as_fact(batch_of_year(tables.berthing_lines(spark, folder), BERTHING, year), BERTHING), "batch")
     return unmatched_rows(tables.berthing_fact(spark, folder), source, BERTHING.key)
 
 
