@@ -51,12 +51,22 @@ def parse_timestamp(raw: Column) -> Column:
                                                part(4), part(5), part(6)))
 
 
-def convert(raw: Column, kind: str, decimal_mark: str = ".") -> Column:
-    """Typed value of a delivered field for a spec kind."""
+def convert(raw: Column, kind: str, decimal_mark: str = ".", on_error: str = "null") -> Column:
+    """Typed value of a delivered field for a spec kind.
+
+    on_error='null' (the default) turns text that does not convert into
+    NULL; on_error='fail' stops the job instead, naming the text."""
     if kind == "int":
-        return cast_int(raw)
-    if kind == "double":
-        return cast_double(raw, decimal_mark)
-    if kind == "timestamp":
-        return parse_timestamp(raw)
-    return raw
+        value = cast_int(raw)
+    elif kind == "double":
+        value = cast_double(raw, decimal_mark)
+    elif kind == "timestamp":
+        value = parse_timestamp(raw)
+    else:
+        return raw
+    if on_error == "null":
+        return value
+    if on_error != "fail":
+        raise ValueError(f"on_error must be 'null' or 'fail', not {on_error!r}")
+    bad = raw.isNotNull() & value.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit(f"cannot convert to {kind}: "), raw))).otherwise(value)

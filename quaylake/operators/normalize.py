@@ -128,15 +128,17 @@ def bind_fields(lines: DataFrame, ds: Dataset, files: LandedFiles | None = None)
 
 
 def typed(bound: DataFrame, ds: Dataset, decimal_mark: str = ".",
-          keep: tuple[str, ...] = ("batch_year",)) -> DataFrame:
-    """Typed spec columns from bound raw fields, after the columns in `keep`."""
-    cols = [convert(F.col(c.name), c.kind, decimal_mark).alias(c.name) for c in ds.columns]
+          keep: tuple[str, ...] = ("batch_year",), on_error: str = "null") -> DataFrame:
+    """Typed spec columns from bound raw fields, after the columns in `keep`.
+    Text that does not convert becomes NULL, or fails the job with
+    on_error='fail'."""
+    cols = [convert(F.col(c.name), c.kind, decimal_mark, on_error).alias(c.name) for c in ds.columns]
     return bound.select(*keep, *cols)
 
 
-def normalize(lines: DataFrame, ds: Dataset, decimal_mark: str = ".") -> DataFrame:
+def normalize(lines: DataFrame, ds: Dataset, decimal_mark: str = ".", on_error: str = "null") -> DataFrame:
     """batch_year plus the typed spec columns, one row per data line."""
-    return typed(bind_fields(lines, ds), ds, decimal_mark)
+    return typed(bind_fields(lines, ds), ds, decimal_mark, on_error=on_error)
 
 
 def berthing_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from ..operators.constraints import known_berthings, quarantine_reasons
 from ..operators.normalize import bind_fields, stored_headers, typed, typed_sql
 from ..operators.upsert import as_fact, fact_cols_sql
 from ..session import run_dir, stored
-from ..sources import lake, tables
+from ..sources import archives, lake, tables
 from ..specs import BERTHING, CARGO, Dataset, fact_type
 
 
@@ -74,6 +74,14 @@ def staging_view(spark: SparkSession, folder: str, name: str = "carga_staging")
     return spark.sql(f"SELECT * FROM {name}")
 
 
+def delimited_scan(spark: SparkSession, lake_root: str, ds: Dataset, year: int) -> DataFrame:
+    """One landed bronze year of a dataset read back as text: file_path,
+    batch_year, line_no and one string column per spec column, bound through
+    each file's own header (so files with other column orders agree)."""
+    bronze = archives.read_bronze(spark, lake_root, ds.name, year)
+    return bind_fields(archives.as_lines_table(bronze).drop("dataset"), ds)
+
+
 # -------------------------------------------------------------------- facts
 
 def cut_to_limits(rows: DataFrame, ds: Dataset) -> DataFrame:
