@@ -96,11 +96,12 @@ CROSS_YEAR_KEYS_SQL = f"{_cross_sql(BERTHING, 'berthing_lines')} UNION ALL {_cro
 
 
 def _header_report(lines: DataFrame, ds: Dataset) -> DataFrame:
-    h = file_headers(lines, ds, check=False)
+    h = file_headers(lines, ds, check=False).withColumn("names", F.col("plain_names"))
     required = F.array(*[F.lit(c.raw) for c in ds.columns])
     present_in_file_order = F.filter("names", lambda n: F.array_contains(required, n))
     present_in_required_order = F.filter(required, lambda r: F.array_contains(F.col("names"), r))
-    return h.select(F.lit(ds.name).alias("dataset"), "file_path", "missing",
+    missing = F.filter(required, lambda r: ~F.array_contains(F.col("names"), r))
+    return h.select(F.lit(ds.name).alias("dataset"), "file_path", missing.alias("missing"),
                     F.filter("names", lambda n: ~F.array_contains(required, n)).alias("extra"),
                     (present_in_file_order != present_in_required_order).alias("reordered"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.convert import convert
-from ..functions.text import header_names, split_fields, strip_cr
+from ..functions.text import header_names, split_fields, strip_bom, strip_cr
 from ..session import checkpointed
 from ..sources import tables
 from ..specs import BERTHING, CARGO, Dataset
@@ -57,7 +57,8 @@ def _file_table(lines: DataFrame) -> tuple[DataFrame, int, int, tuple[int, ...]]
 def file_headers(lines: DataFrame, ds: Dataset, check: bool = True,
                  files: tuple[DataFrame, int, int, tuple[int, ...]] | None = None) -> DataFrame:
     """One row per landed file: file_path, batch_year, header_no, names
-    (header fields), missing (required raw headers absent, in required
+    (header fields, split outside quotes and unquoted), plain_names (the
+    header split on every ';'), missing (required raw headers absent, in required
     order) and one `__idx_<column>` per spec column, the 1-based field
     position (0 if absent).
 
@@ -77,7 +78,9 @@ def file_headers(lines: DataFrame, ds: Dataset, check: bool = True,
     header_rows = header_rows.dropDuplicates(["file_path"])
     names = header_names(F.col("header_line"))
     required = F.array(*[F.lit(c.raw) for c in ds.columns])
-    out = (header_rows.select("file_path", "batch_year", F.col("line_no").alias("header_no"), names.alias("names"))
+    plain = F.split(strip_cr(strip_bom(F.col("header_line"))), ";", -1)
+    out = (header_rows.select("file_path", "batch_year", F.col("line_no").alias("header_no"), names.alias("names"),
+                              plain.alias("plain_names"))
            .withColumn("missing", F.filter(required, lambda r: ~F.array_contains(F.col("names"), r))))
     if check:
         out = out.withColumn(
@@ -87,7 +90,7 @@ def file_headers(lines: DataFrame, ds: Dataset, check: bool = True,
                                           F.lit(" lacks required header "),
                                           F.array_join("missing", ", "))))
             .otherwise(F.col("missing")).cast("array<string>"))
-    return out.select("file_path", "batch_year", "header_no", "names", "missing",
+    return out.select("file_path", "batch_year", "header_no", "names", "plain_names", "missing",
                       *[F.array_position("names", c.raw).cast("int").alias(_idx(c.name))
                         for c in ds.columns])
 

@@ -14,7 +14,7 @@ shuffle join is balanced. The check itself is a partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
@@ -208,8 +208,6 @@ def version_history(fact: DataFrame, landed: DataFrame, ds: Dataset) -> DataFram
     conflict marks a year with two or more different rows for the key;
     changed compares with the previous version (NULL first or around a
     conflict); next_seq is the following version's seq."""
-    from pyspark.sql import Window
-
     k = ds.key
     others = [c.name for c in ds.columns if c.name != k]
     v0 = as_fact(fact, ds).select(k, F.lit(0).alias("seq"), *others)

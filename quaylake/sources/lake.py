@@ -9,7 +9,7 @@ Layout under a lake root:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..specs import Dataset, fact_ddl, silver_ddl
@@ -27,8 +27,6 @@ def write_silver(rows: DataFrame, lake_root: str, ds: Dataset, years: list[int])
     the job also observes which years it wrote. A listed year that received
     no rows is then replaced by an empty Parquet file in its own folder, so an
     empty delivery clears the year instead of leaving the old rows."""
-    from pyspark.sql import Observation
-
     root = silver_path(lake_root, ds)
     spark = rows.sparkSession
     seen = Observation("silver_years")
