@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field of a `;`-separated line: either a double-quoted field, in which a
-# doubled quote stands for one quote and `;` is literal, or unquoted text.
-FIELD_PATTERN = r'(?:^|;)("(?:[^"]|"")*"|[^;]*)'
+# One field of a `;`-separated line, with the `;` before it: either a
+# double-quoted part, in which a doubled quote stands for one quote and `;`
+# is literal (text after its closing quote stays in the field), or unquoted
+# text. The line is matched with one `;` put in
+# front, so every match consumes its separator and none is empty.
+FIELD_PATTERN = r';("(?:[^"]|"")*"[^;]*|[^;]*)'
 
 
 def strip_cr(line: Column) -> Column:
@@ -21,8 +24,14 @@ def strip_bom(line: Column) -> Column:
 
 
 def raw_fields(line: Column) -> Column:
-    """array<string> of the line's fields as written, quotes included."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    """array<string> of the line's fields as written, quotes included.
+
+    A line without a double quote splits exactly like a plain split on every
+    ';', which is several times cheaper than the quote-aware pattern, so the
+    pattern runs only on lines that contain a quote."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD_PATTERN), 1)
+    return F.when(line.contains('"'), quoted) \
+        .otherwise(F.split(line, ";", -1))
 
 
 def unquote(field: Column) -> Column:

@@ -169,7 +169,7 @@ def cargo_normalize(spark: SparkSession, folder: str) -> DataFrame:
 # jobs: fields split on ';' outside quotes, quotes removed, doubled quotes
 # undone, empty and "" as NULL, bound to columns through each file's header.
 
-_FIELD_RE = r'(?:^|;)("(?:[^"]|"")*"|[^;]*)'
+_FIELD_RE = r';("(?:[^"]|"")*"[^;]*|[^;]*)'
 _UNQUOTE = (r"""nullif(CASE WHEN regexp_matches(f, '^"[\s\S]*"$') """
             r"""THEN replace(regexp_extract(f, '^"([\s\S]*)"$', 1), '""', '"') ELSE f END, '')""")
 
@@ -191,12 +191,12 @@ h AS (
 hn AS (
   SELECT file_path, hno,
          list_transform(regexp_extract_all(
-             CASE WHEN starts_with(htext, chr(65279)) THEN htext[2:] ELSE htext END,
+             ';' || CASE WHEN starts_with(htext, chr(65279)) THEN htext[2:] ELSE htext END,
              '{_FIELD_RE}', 1), lambda f: coalesce({_UNQUOTE}, '')) AS names
   FROM h),
 d AS (
   SELECT l.file_path, l.batch_year, l.line_no, hn.names,
-         list_transform(regexp_extract_all(l.text, '{_FIELD_RE}', 1), lambda f: {_UNQUOTE}) AS fields
+         list_transform(regexp_extract_all(';' || l.text, '{_FIELD_RE}', 1), lambda f: {_UNQUOTE}) AS fields
   FROM l JOIN hn ON l.file_path = hn.file_path
   WHERE l.line_no > hn.hno AND l.text <> '')
 SELECT file_path, batch_year, line_no,
