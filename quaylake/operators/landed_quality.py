@@ -135,7 +135,7 @@ HEADER_CHECK_SQL = f"{_header_sql(BERTHING, 'berthing_lines')} UNION ALL {_heade
 
 def cargo_without_berthing_df(cargo_lines: DataFrame) -> DataFrame:
     """Per batch year of landed cargo: rows, rows with no berthing id (NULL or
-    not a number) and their gross weight. Such rows pass the reference check
+    not a number) and their gross weight. Such rows pass the foreign-key check
     but belong to no berthing in any analysis."""
     rows = normalize(cargo_lines, CARGO)
     missing = F.col("id_atracacao").isNull()

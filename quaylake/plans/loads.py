@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.constraints import known_berthings, quarantine_reasons
-from ..operators.normalize import bind_fields, stored_headers, typed, typed_sql
+from ..operators.normalize import CARGO_NORMALIZE_SQL, bind_fields, stored_headers, typed, typed_sql
 from ..operators.upsert import as_fact, fact_cols_sql
 from ..session import run_dir, stored
 from ..sources import archives, lake, tables
@@ -64,6 +64,9 @@ def silver_scan(spark: SparkSession, folder: str, year: int = 2023) -> DataFrame
     return lake.read_silver(spark, root, CARGO, year)
 
 
+SILVER_SCAN_SQL = f"SELECT * FROM ({CARGO_NORMALIZE_SQL}) WHERE batch_year = 2023"
+
+
 def staging_view(spark: SparkSession, folder: str, name: str = "carga_staging") -> DataFrame:
     """Cargo silver of 2022 and then of 2023 registered under one view name;
     the rows the name holds afterwards."""
@@ -74,6 +77,9 @@ def staging_view(spark: SparkSession, folder: str, name: str = "carga_staging")
     return spark.sql(f"SELECT * FROM {name}")
 
 
+STAGING_VIEW_SQL = f"SELECT * EXCLUDE (batch_year) FROM ({CARGO_NORMALIZE_SQL}) WHERE batch_year = 2023"
+
+
 def delimited_scan(spark: SparkSession, lake_root: str, ds: Dataset, year: int) -> DataFrame:
     """One landed bronze year of a dataset read back as text: file_path,
     batch_year, line_no and one string column per spec column, bound through
@@ -198,6 +204,9 @@ def fact_create(spark: SparkSession, folder: str) -> DataFrame:
     return store.table(BERTHING)
 
 
+FACT_CREATE_SQL = "SELECT * FROM berthing_fact"
+
+
 def berthing_year_load(spark: SparkSession, folder: str) -> DataFrame:
     """The berthing fact after loading every landed year in ascending order."""
     store = new_store(spark, "load")

@@ -36,7 +36,6 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-               .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}/derby")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session

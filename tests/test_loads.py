@@ -19,7 +19,7 @@ def test_cargo_year_load(spark, data_root, folder):
 
 
 def test_fact_create_keeps_rows(spark, sf_mid):
-    assert_same(loads.fact_create(spark, sf_mid), duck(sf_mid), "SELECT * FROM berthing_fact")
+    assert_same(loads.fact_create(spark, sf_mid), duck(sf_mid), loads.FACT_CREATE_SQL)
 
 
 def test_fact_create_on_empty_location(spark):
@@ -39,12 +39,13 @@ def test_year_to_silver_equals_normalize(spark, sf_mid):
 
 def test_silver_scan_reads_one_year(spark, sf_mid):
     df = loads.silver_scan(spark, sf_mid)
-    assert_same(df, duck(sf_mid), f"SELECT * FROM ({nz.CARGO_NORMALIZE_SQL}) WHERE batch_year = 2023")
+    assert_same(df, duck(sf_mid), loads.SILVER_SCAN_SQL)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(batch_year" in plan and "= 2023" in plan
 
 
 def test_staging_view_holds_last_batch(spark, sf_mid):
     df = loads.staging_view(spark, sf_mid)
-    cols = ", ".join(df.columns)
-    assert_same(df, duck(sf_mid), f"SELECT {cols} FROM ({nz.CARGO_NORMALIZE_SQL}) WHERE batch_year = 2023")
+    from quaylake.specs import CARGO
+    assert df.columns == CARGO.names
+    assert_same(df, duck(sf_mid), loads.STAGING_VIEW_SQL)
