@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quaylake.functions import text
@@ -26,3 +28,23 @@ def test_header_names_strip_bom_and_cr(spark):
 def test_strip_cr_removes_only_one(spark):
     df = spark.createDataFrame([("a\r\r",), ("b\r",), ("c",)], "line string")
     assert [r[0] for r in df.select(text.strip_cr(F.col("line"))).collect()] == ["a\r", "b", "c"]
+
+
+def _encode(field: str) -> str:
+    if ";" in field or '"' in field:
+        return '"' + field.replace('"', '""') + '"'
+    return field
+
+
+records = st.lists(st.lists(st.text(alphabet='ab ;"\r', max_size=6), min_size=1, max_size=6),
+                   min_size=1, max_size=40)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=records)
+def test_fields_round_trip(spark, rows):
+    lines = [(i, ";".join(_encode(f) for f in fields)) for i, fields in enumerate(rows)]
+    df = spark.createDataFrame(lines, "i int, line string")
+    got = {r["i"]: r["f"] for r in df.select("i", text.split_fields(F.col("line")).alias("f")).collect()}
+    for i, fields in enumerate(rows):
+        assert got[i] == [f if f != "" else None for f in fields], (lines[i], got[i])
