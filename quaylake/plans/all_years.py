@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpointed
+from ..session import checkpointed, path_exists
 from ..sources import archives, lake, tables
 from ..specs import BERTHING, CARGO, Dataset
 from .loads import FactStore, YearOutcome, load_berthing_years, load_cargo_years, new_store, years_to_silver
@@ -63,17 +63,20 @@ def load_all_years(spark: SparkSession, inputs: RunInputs, fact_store: FactStore
     fact_store.create(seed)
     root = fact_store.root
     landing = land_archives(inputs, root)
-    has_bronze = bool(landing.where(F.col("status") == "landed").limit(1).count())
-    bronze = (archives.read_bronze(spark, root) if has_bronze
+    # Bronze landed by this or an earlier run of the same lake: a year whose
+    # archive is missing today keeps the text landed before.
+    bronze = (archives.read_bronze(spark, root) if path_exists(spark, archives.bronze_root(root))
               else spark.createDataFrame([], "dataset string, batch_year int, archive string, "
                                              "member string, line_no bigint, line string"))
     for ds, lines in ((BERTHING, inputs.berthing_lines), (CARGO, inputs.cargo_lines)):
         years_to_silver(year_text(lines, bronze, ds), ds, root)
     berthing, b_out = load_berthing_years(fact_store.table(BERTHING), lake.read_silver(spark, root, BERTHING))
-    fact_store.publish(BERTHING, berthing)
+    if any(o.applied for o in b_out):
+        fact_store.publish(BERTHING, berthing)
     cargo, c_out = load_cargo_years(fact_store.table(CARGO), lake.read_silver(spark, root, CARGO),
                                     fact_store.table(BERTHING))
-    fact_store.publish(CARGO, cargo)
+    if any(o.applied for o in c_out):
+        fact_store.publish(CARGO, cargo)
     return {"landing": landing, "outcomes": b_out + c_out}
 
 

@@ -82,3 +82,17 @@ def test_second_run_changes_nothing(spark, run_mid, sf_mid):
     all_years.load_all_years(spark, all_years.RunInputs.from_folder(spark, sf_mid), store)
     assert sorted(store.table(all_years.BERTHING).collect()) == before_b
     assert store.table(all_years.CARGO).count() == before_c
+
+
+def test_missing_archive_keeps_earlier_bronze(spark, run_mid, sf_mid):
+    from pyspark.sql import functions as F
+    store, _ = run_mid
+    before = sorted(store.table(all_years.BERTHING).collect())
+    inputs = all_years.RunInputs.from_folder(spark, sf_mid)
+    # The same run again, now with every archive missing from the store.
+    inputs.store = inputs.store.where(F.lit(False))
+    out = all_years.load_all_years(spark, inputs, store)
+    statuses = {r["status"] for r in out["landing"].collect()}
+    assert statuses == {"missing"}
+    assert sorted(store.table(all_years.BERTHING).collect()) == before
+    assert any(o.batch_year == 2024 and o.applied for o in out["outcomes"] if o.dataset == "atracacao")
