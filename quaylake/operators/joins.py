@@ -17,6 +17,8 @@ from ..session import checkpointed
 BROADCAST_ROW_LIMIT = 200_000
 # Salt values per key for the shuffle fallback.
 FALLBACK_SALTS = 64
+# Distinct keys (one bigint column) that may be broadcast to every executor.
+KEY_BROADCAST_LIMIT = 2_000_000
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str],
@@ -51,3 +53,15 @@ def stored_small(df: DataFrame) -> tuple[DataFrame, int]:
     and it is computed only once."""
     df = df.transform(checkpointed)
     return df, df.count()
+
+
+def without_keys(big: DataFrame, keys: DataFrame, key: str, n_keys: int) -> DataFrame:
+    """Rows of `big` whose `key` is not among `keys` (distinct, non-NULL).
+
+    With at most KEY_BROADCAST_LIMIT keys (measured), the keys are broadcast
+    and `big` is filtered where it lies, without a shuffle. Beyond that both
+    sides shuffle on the key; keys are unique on both sides, so no task gets
+    a hot key and no salting is needed."""
+    if n_keys <= KEY_BROADCAST_LIMIT:
+        return big.join(F.broadcast(keys), key, "left_anti")
+    return big.join(keys, key, "left_anti")

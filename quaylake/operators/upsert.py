@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..session import stored
 from ..sources import tables
 from ..specs import BERTHING, CARGO, Dataset, fact_type
-from .joins import lookup_join, stored_small
+from .joins import lookup_join, stored_small, without_keys
 from .normalize import normalize, typed_sql
 
 
@@ -70,7 +70,8 @@ def upsert(target: DataFrame, source: DataFrame, ds: Dataset) -> DataFrame:
 
 def upsert_checked(target: DataFrame, source: DataFrame, ds: Dataset) -> DataFrame:
     """Upsert of a source already known to have unique non-NULL keys."""
-    kept = target.join(source.select(ds.key), ds.key, "left_anti")
+    keys = as_fact(source, ds).select(ds.key)
+    kept = without_keys(target, keys, ds.key, keys.count())
     return as_fact(source, ds).unionByName(as_fact(kept, ds))
 
 

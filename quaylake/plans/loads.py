@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.constraints import known_berthings, quarantine_reasons
+from ..operators.joins import without_keys
 from ..operators.normalize import CARGO_NORMALIZE_SQL, bind_fields, stored_headers, typed, typed_sql
 from ..operators.upsert import as_fact, fact_cols_sql
 from ..session import run_dir, stored
@@ -132,8 +133,8 @@ def apply_years(fact: DataFrame, passed: DataFrame, ds: Dataset) -> DataFrame:
     winners = (rows.groupBy(ds.key)
                .agg(F.max_by(F.struct(*others), "batch_year").alias("w"))
                .select(ds.key, "w.*"))
-    winners = as_fact(winners, ds)
-    kept = as_fact(fact, ds).join(winners.select(ds.key), ds.key, "left_anti")
+    winners = stored(as_fact(winners, ds), f"{ds.name}-winners")
+    kept = without_keys(as_fact(fact, ds), winners.select(ds.key), ds.key, winners.count())
     return winners.unionByName(kept)
 
 
