@@ -45,10 +45,10 @@ def components(node_df: DataFrame, edges: DataFrame, max_rounds: int = 100) -> D
         jumped = (best.join(of_label, "label", "left")
                   .select("code", F.least(F.col("label"), F.coalesce("label_of_label", "label")).alias("label")))
         new = jumped.transform(checkpointed)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "code")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
+        settled = (new.join(labels.withColumnRenamed("label", "old"), "code")
+                   .where(F.col("label") != F.col("old")).isEmpty())
         labels = new
-        if not changed:
+        if settled:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")

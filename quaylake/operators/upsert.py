@@ -32,8 +32,8 @@ def as_fact(rows: DataFrame, ds: Dataset) -> DataFrame:
 def batch_has_bad_keys(source: DataFrame, key: str) -> bool:
     """True when the batch has a NULL key or a key on two or more rows: one
     partial aggregate over the keys, stopped at the first offending group."""
-    return bool(source.groupBy(key).count()
-                .where(F.col(key).isNull() | (F.col("count") > 1)).limit(1).count())
+    return not (source.groupBy(key).count()
+                .where(F.col(key).isNull() | (F.col("count") > 1)).isEmpty())
 
 
 def _matched_keys(target: DataFrame, source: DataFrame, key: str) -> tuple[DataFrame, int]:
