@@ -151,7 +151,7 @@ CHECK_LENGTH_SQL = f"{_length_sql(BERTHING, 'berthing_lines')} UNION ALL {_lengt
 # ------------------------------------------------------------ batch validation
 
 def quarantine_reasons(rows: DataFrame, ds: Dataset, parents: DataFrame | None = None,
-                       salt_source: str = "line_no") -> DataFrame:
+                       salt_source: str | None = "line_no") -> DataFrame:
     """The rows with a `reasons` array (distinct, ascending; empty for a valid
     row): null_key, repeated_key (within its batch_year), too_long and, when
     `parents` is given, orphan."""
@@ -179,7 +179,7 @@ def quarantine_reasons(rows: DataFrame, ds: Dataset, parents: DataFrame | None =
 
 
 def split_batch(rows: DataFrame, ds: Dataset, parents: DataFrame | None = None,
-                salt_source: str = "line_no") -> tuple[DataFrame, DataFrame]:
+                salt_source: str | None = "line_no") -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows with reasons); together they hold every
     input row once."""
     judged = quarantine_reasons(rows, ds, parents, salt_source)

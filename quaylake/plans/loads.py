@@ -115,8 +115,9 @@ class YearOutcome:
 def judge_years(rows: DataFrame, ds: Dataset, parents: DataFrame | None) -> tuple[DataFrame, list[YearOutcome]]:
     """Judge every batch year; returns the rows of the years that pass and
     the outcome per year (rows and rejected rows)."""
-    judged = stored(quarantine_reasons(stored(rows, f"{ds.name}-batch"), ds, parents, salt_source="__row"),
-                    f"{ds.name}-judged")
+    # Silver rows are Parquet already, so the checks re-read them cheaply; a
+    # hot key is spread by a hash of the whole row in the salted fallback.
+    judged = stored(quarantine_reasons(rows, ds, parents, salt_source=None), f"{ds.name}-judged")
     counts = (judged.groupBy("batch_year")
               .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.size("reasons") > 0, 1)).alias("bad"))
               .collect())
@@ -138,20 +139,15 @@ def apply_years(fact: DataFrame, passed: DataFrame, ds: Dataset) -> DataFrame:
     return winners.unionByName(kept)
 
 
-def with_row_id(rows: DataFrame) -> DataFrame:
-    """A per-row value to spread hot keys in salted joins."""
-    return rows.withColumn("__row", F.monotonically_increasing_id())
-
-
 def load_berthing_years(fact: DataFrame, rows: DataFrame) -> tuple[DataFrame, list[YearOutcome]]:
-    passed, outcomes = judge_years(with_row_id(rows), BERTHING, None)
-    return apply_years(fact, passed.drop("__row"), BERTHING), outcomes
+    passed, outcomes = judge_years(rows, BERTHING, None)
+    return apply_years(fact, passed, BERTHING), outcomes
 
 
 def load_cargo_years(fact: DataFrame, rows: DataFrame, parent_fact: DataFrame) -> tuple[DataFrame, list[YearOutcome]]:
     parents = known_berthings(parent_fact, None)
-    passed, outcomes = judge_years(with_row_id(rows), CARGO, parents)
-    return apply_years(fact, passed.drop("__row"), CARGO), outcomes
+    passed, outcomes = judge_years(rows, CARGO, parents)
+    return apply_years(fact, passed, CARGO), outcomes
 
 
 class FactStore:
