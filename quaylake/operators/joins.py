@@ -31,8 +31,9 @@ def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str],
     side is never shuffled. Otherwise every small row is repeated for
     FALLBACK_SALTS salt values and each big row picks one salt from a hash of
     `salt_source` (a column that varies within a key; all columns when not
-    given), so a hot key is spread
-    over FALLBACK_SALTS tasks instead of one.
+    given), so a hot key is spread over FALLBACK_SALTS tasks instead of one.
+    Inner, left, semi and anti joins keep their meaning: each big row meets
+    exactly one copy of each matching small row.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if small_rows is None:

@@ -5,13 +5,14 @@ Input is a lines table: one row per landed text line with `file_path`,
 its fields to columns through its own header, so files with another column
 order or extra columns give the same rows.
 
-Plan: one aggregate over the lines finds each file's header (its lowest
-line_no; a partial aggregate, so the shuffle carries one row per file and
-task). The header table is checked for missing required names, stored as a
-checkpoint, counted, and joined back to the data lines through
-`lookup_join` (a broadcast under a row limit, a salted shuffle beyond it), so
-a file holding most of the lines is never handled by one task. Everything
-else is one projection of built-in expressions.
+Plan: a partial aggregate over (file_path, batch_year, line_no) finds each
+file's header line number without reading the text; the header lines are
+then read with a pushed-down `line_no` filter. The header table (one row per
+file) is checked for missing required names, stored as a checkpoint, and
+joined back to the data lines through `lookup_join` (a broadcast under a row
+limit, a salted shuffle beyond it), so a file holding most of the lines is
+never handled by one task. Everything else is one projection of built-in
+expressions.
 """
 
 from __future__ import annotations
