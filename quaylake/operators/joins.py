@@ -19,6 +19,8 @@ BROADCAST_ROW_LIMIT = 200_000
 FALLBACK_SALTS = 64
 # Distinct keys (one bigint column) that may be broadcast to every executor.
 KEY_BROADCAST_LIMIT = 2_000_000
+# Most groups whose totals are broadcast because they hold many rows.
+HOT_GROUPS = 10_000
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str],
@@ -66,3 +68,29 @@ def without_keys(big: DataFrame, keys: DataFrame, key: str, n_keys: int) -> Data
     if n_keys <= KEY_BROADCAST_LIMIT:
         return big.join(F.broadcast(keys), key, "left_anti")
     return big.join(keys, key, "left_anti")
+
+
+def only_keys(big: DataFrame, keys: DataFrame, key: str, n_keys: int) -> DataFrame:
+    """Rows of `big` joined with `keys` (unique `key`, measured count `n_keys`).
+
+    Up to KEY_BROADCAST_LIMIT keys are broadcast and `big` stays where it
+    lies; beyond that both sides shuffle on the key."""
+    if n_keys <= KEY_BROADCAST_LIMIT:
+        return big.join(F.broadcast(keys), key)
+    return big.join(keys, key)
+
+
+def join_group_totals(rows: DataFrame, groups: DataFrame, key: list[str], size: str) -> DataFrame:
+    """Give every row of `rows` the columns of its group in `groups` (one row
+    per `key`; `size` is the group's number of rows).
+
+    A group with more than 1 / HOT_GROUPS of all rows is broadcast; there are
+    fewer than HOT_GROUPS of those, whatever the data. The others meet their
+    rows in a shuffle join, where no key can be hot. `rows` is read twice, so
+    it should be a stored table of few columns."""
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    limit = total // HOT_GROUPS
+    hot = groups.where(F.col(size) > max(limit, 1))
+    cold = groups.where(F.col(size) <= max(limit, 1))
+    rest = rows.join(F.broadcast(hot.select(*key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(rest.join(cold, key))

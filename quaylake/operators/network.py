@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpointed
+from ..session import Workspace, checkpointed
 from ..sources import tables
 
 
@@ -29,30 +29,52 @@ def nodes(cargo: DataFrame) -> DataFrame:
             .where(F.col("code").isNotNull()).distinct())
 
 
-def components(node_df: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """code, component (smallest code of its component) and component_size.
-
-    Min-label propagation with pointer jumping: every round a node takes the
-    smallest label among itself and its neighbours, then the label of that
-    label. Stops when no label changes."""
-    labels = node_df.select("code", F.col("code").alias("label")).transform(checkpointed)
-    for _ in range(max_rounds):
-        offered = (edges.join(labels.withColumnRenamed("code", "src"), "src")
-                   .select(F.col("dst").alias("code"), "label"))
-        best = (labels.unionByName(offered).groupBy("code").agg(F.min("label").alias("label")))
-        best = best.transform(checkpointed)
-        of_label = best.select(F.col("code").alias("label"), F.col("label").alias("label_of_label"))
-        jumped = (best.join(of_label, "label", "left")
-                  .select("code", F.least(F.col("label"), F.coalesce("label_of_label", "label")).alias("label")))
-        new = jumped.transform(checkpointed)
-        settled = (new.join(labels.withColumnRenamed("label", "old"), "code")
-                   .where(F.col("label") != F.col("old")).isEmpty())
-        labels = new
-        if settled:
+def roots(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
+    """node, root: every node that occurs in `edges`, with the smallest node
+    of its connected component.
+
+    Alternates two steps on the edge list until it stops changing. First each
+    node hands the smallest node of its neighbourhood to its larger
+    neighbours, then to its smaller ones. Both keep components intact and
+    shorten paths by a factor each round, so a chain of n nodes takes about
+    log n rounds. There is no limit on rounds."""
+    space = Workspace(edges.sparkSession, "components")
+    now = space.store(edges.where(F.col(a) != F.col(b))
+                      .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "round-0")
+    mark, i = _edge_mark(now), 0
+    while True:
+        both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = space.store(both.where(F.col("v") > F.col("u")).join(least, "u")
+                            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), f"half-{i}")
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        nxt = space.store(large.join(least, "u").where(F.col("v") != F.col("m"))
+                          .select(F.col("v").alias("u"), F.col("m").alias("v"))
+                          .unionByName(least.select("u", F.col("m").alias("v"))).distinct(), f"round-{i + 1}")
+        new_mark = _edge_mark(nxt)
+        space.drop(f"half-{i}")
+        space.drop(f"round-{i}")
+        now, i = nxt, i + 1
+        if new_mark == mark:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select("code", F.col("label").alias("component"), "component_size"))
+        mark = new_mark
+    found = now.select(F.col("u").alias("node"), F.col("v").alias("root"))
+    return found.unionByName(now.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
+
+
+def _edge_mark(edges: DataFrame) -> tuple:
+    """Number of edges and a hash of the whole set, to tell two sets apart."""
+    h = F.xxhash64("u", "v")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(h.cast("decimal(20,0)"))).first())
+
+
+def components(node_df: DataFrame, edges: DataFrame) -> DataFrame:
+    """code, component (smallest code of its component) and component_size;
+    codes without edges are components of their own."""
+    labels = (node_df.join(roots(edges).withColumnRenamed("node", "code"), "code", "left")
+              .select("code", F.coalesce("root", "code").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("code", "component", "component_size")
 
 
 def port_network_components_df(cargo: DataFrame) -> DataFrame:
@@ -74,7 +96,8 @@ def weighted_edges(cargo: DataFrame) -> DataFrame:
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 200) -> DataFrame:
     """code, rank: the stationary weighted random walk with teleport
-    (1 - damping) / N and dangling nodes spreading their rank evenly."""
+    (1 - damping) / N and dangling nodes spreading their rank evenly. Raises
+    when the ranks have not settled after `max_rounds`."""
     edges = edges.transform(checkpointed)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_total"))
     share = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_total")).alias("p"))
@@ -102,8 +125,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
                         F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))).alias("dangling")).first()
         ranks, dangling = new.drop("old"), stats["dangling"] or 0.0
         if stats["delta"] < tol:
-            break
-    return ranks.select("code", "rank")
+            return ranks.select("code", "rank")
+    raise RuntimeError(f"ranks still changed by {stats['delta']:.3g} after {max_rounds} rounds")
 
 
 def port_network_rank_df(cargo: DataFrame) -> DataFrame:

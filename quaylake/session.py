@@ -62,3 +62,29 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+class Workspace:
+    """Intermediate tables of one run of one job, in a fresh folder under the
+    shared folder. Tables that later steps no longer read can be dropped, so
+    a job of many rounds holds only its last ones; only tables made by this
+    object are ever removed."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.path = run_dir(spark, label)
+        self._made: set[str] = set()
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """`df` written once as Parquet and read back with the same schema."""
+        path = f"{self.path}/{name}"
+        df.write.parquet(path)
+        self._made.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Remove the table `name` if this object stored it."""
+        if name in self._made:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._made.discard(name)

@@ -57,3 +57,12 @@ def test_rank_matches_power_iteration(spark, sf_mid):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v in nodes:
         assert abs(got[v] - r[v]) < 1e-9
+
+
+def test_a_long_chain_is_one_component(spark):
+    codes = [f"P{i:04d}" for i in range(225)]
+    nodes = spark.createDataFrame([(c,) for c in codes + ["LONE"]], "code string")
+    chain = [(a, b) for a, b in zip(codes, codes[1:])]
+    edges = spark.createDataFrame(chain + [(b, a) for a, b in chain], "src string, dst string")
+    got = {(r["component"], r["component_size"]) for r in network.components(nodes, edges).collect()}
+    assert got == {("P0000", 225), ("LONE", 1)}
