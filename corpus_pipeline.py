@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaylake.llm import exact_dedup, mixing, packing, simhash
+from quaylake.llm import exact_dedup, language, mixing, packing, simhash
 from quaylake.operators.joins import without_keys
 from quaylake.session import Workspace
 from quaylake.sources.tables import read_table
 
+# Share of a document's words that its main language must have.
+LEAST_LANGUAGE_SHARE = 1 / 3
+
 
 def numbered(docs: DataFrame, label: str) -> DataFrame:
     """`docs` written once with a number for each row in `line`, so decisions
@@ -28,6 +31,13 @@ def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return without_keys(docs, dropped, "line", dropped.count()).drop("line")
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents in a language that the corpus knows stay: those without a letter
+    go, and those in which no language has a third of the words."""
+    found = language.labelled(docs, language.learn(docs))
+    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SHARE)).select(docs.columns)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with the same text stays."""
     rows = numbered(docs, "pipeline-copies")
@@ -61,6 +71,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 STAGES = [
+    ("language", keep_known_languages),
     ("exact dedup", drop_copies),
     ("near dedup", drop_near_copies),
     ("mixing", mix_sources),
