@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("quaylake").getOrCreate()
     if args.command == "load":
         facts, report = all_years.run(spark, args.tables)
-        report.orderBy("dataset", "batch_year", "stage").show(1000, truncate=False)
+        report.orderBy("dataset", "batch_year", "stage").show(report.count(), truncate=False)
         print(f"facts in database {facts.db}")
     else:
         _job(args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)

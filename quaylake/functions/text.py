@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 # double-quoted part, in which a doubled quote stands for one quote and `;`
 # is literal (text after its closing quote stays in the field), or unquoted
 # text. The line is matched with one `;` put in
-# front, so every match consumes its separator and none is empty.
-FIELD_PATTERN = r';("(?:[^"]|"")*"[^;]*|[^;]*)'
+# front, so every match consumes its separator and none is empty. The
+# quantifiers never give back what they took, so long fields need no stack.
+FIELD_PATTERN = r';("(?:[^"]|"")*+"[^;]*+|[^;]*+)'
 
 
 def strip_cr(line: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 def seconds_between(start: Column, end: Column) -> Column:
     """end - start in seconds (double); negative when end precedes start."""
     iv = end - start
-    return (F.extract(F.lit("DAY"), iv) * 86400 + F.extract(F.lit("HOUR"), iv) * 3600
+    return (F.extract(F.lit("DAY"), iv).cast("bigint") * 86400 + F.extract(F.lit("HOUR"), iv) * 3600
             + F.extract(F.lit("MINUTE"), iv) * 60 + F.extract(F.lit("SECOND"), iv)).cast("double")
 
 

@@ -234,7 +234,7 @@ def validate_and_store(lines: DataFrame, ds: Dataset, lake_root: str,
     q_path = f"{lake_root.rstrip('/')}/quarantine/{ds.name}"
     (judged.where(F.size("reasons") > 0)
      .write.mode("overwrite").partitionBy("batch_year").parquet(q_path))
-    return rows.sparkSession.read.parquet(q_path)
+    return rows.sparkSession.read.schema(judged.schema).parquet(q_path)
 
 
 def berthing_batch_validate(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ..functions.text import strip_cr
 from ..sources import tables
 from ..specs import BERTHING, CARGO, Dataset
-from .joins import lookup_join
-from .normalize import file_headers, normalize, stored_headers, typed_sql
+from .joins import lookup_join, stored_small
+from .normalize import file_headers, normalize, typed_sql
 
 
 def late_berthings_df(berthing_lines: DataFrame) -> DataFrame:
@@ -30,11 +30,11 @@ LATE_BERTHINGS_SQL = (f"SELECT batch_year, id_atracacao, ano, data_atracacao "
 
 
 def _duplicates(lines: DataFrame, ds: Dataset) -> DataFrame:
-    files = stored_headers(lines, ds)
-    headers, n_files = files.headers, files.n_files
+    # Only the place of the header matters here, not its names.
+    headers, n_files = stored_small(lines.groupBy("file_path").agg(F.min("line_no").alias("header_no")))
     body = (lines.select("file_path", "line_no", strip_cr(F.col("line")).alias("text"))
             .where(F.col("text") != ""))
-    data = (lookup_join(body, headers.select("file_path", "header_no"), "file_path",
+    data = (lookup_join(body, headers, "file_path",
                         small_rows=n_files, salt_source="line_no")
             .where(F.col("line_no") > F.col("header_no")))
     # Partial aggregation combines repeats of a line inside every task first.

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpointed, path_exists
+from ..session import checkpointed, stored
 from ..sources import archives, lake, tables
 from ..specs import BERTHING, CARGO, Dataset
 from .loads import FactStore, YearOutcome, load_berthing_years, load_cargo_years, new_store, years_to_silver
@@ -43,12 +43,11 @@ class RunInputs:
 
 
 def year_text(landed_lines: DataFrame, bronze: DataFrame, ds: Dataset) -> DataFrame:
-    """Text of every dataset-year: from the landed archives where they
-    delivered that year, from the lines table otherwise."""
-    from_archives = bronze.where(F.col("dataset") == ds.name)
-    years = [r["batch_year"] for r in from_archives.select("batch_year").distinct().collect()]
-    kept = landed_lines.where(~F.col("batch_year").isin(years)) if years else landed_lines
-    return (kept.select("file_path", "batch_year", "line_no", "line")
+    """Text of every dataset-year: from the lines table where it has the year,
+    from the landed archives otherwise."""
+    years = [r["batch_year"] for r in landed_lines.select("batch_year").distinct().collect()]
+    from_archives = bronze.where((F.col("dataset") == ds.name) & ~F.col("batch_year").isin(years))
+    return (landed_lines.select("file_path", "batch_year", "line_no", "line")
             .unionByName(archives.as_lines_table(from_archives).drop("dataset")))
 
 
@@ -65,9 +64,7 @@ def load_all_years(spark: SparkSession, inputs: RunInputs, fact_store: FactStore
     landing = land_archives(inputs, root)
     # Bronze landed by this or an earlier run of the same lake: a year whose
     # archive is missing today keeps the text landed before.
-    bronze = (archives.read_bronze(spark, root) if path_exists(spark, archives.bronze_root(root))
-              else spark.createDataFrame([], "dataset string, batch_year int, archive string, "
-                                             "member string, line_no bigint, line string"))
+    bronze = archives.read_bronze(spark, root)
     for ds, lines in ((BERTHING, inputs.berthing_lines), (CARGO, inputs.cargo_lines)):
         years_to_silver(year_text(lines, bronze, ds), ds, root)
     berthing, b_out = load_berthing_years(fact_store.table(BERTHING), lake.read_silver(spark, root, BERTHING))
@@ -108,7 +105,10 @@ def run(spark: SparkSession, folder: str) -> tuple[FactStore, DataFrame]:
     inputs = RunInputs.from_folder(spark, folder)
     fact_store = new_store(spark, "run")
     out = load_all_years(spark, inputs, fact_store)
-    return fact_store, report(spark, out["landing"], out["outcomes"])
+    # Every run adds its report to the lake, so failed years can be looked up later.
+    outcome = stored(report(spark, out["landing"], out["outcomes"]), "load-report")
+    outcome.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(f"{fact_store.root}/load_report")
+    return fact_store, outcome
 
 
 def multi_year_load(spark: SparkSession, folder: str) -> DataFrame:

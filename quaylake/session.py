@@ -49,13 +49,6 @@ def stored(df, label: str):
     return spark.read.schema(df.schema).parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` exists on its (Hadoop) file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     """True when `path` is a folder on its (Hadoop) file system."""
     jvm = spark.sparkContext._jvm
@@ -64,6 +57,13 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder `path` on its (Hadoop) file system; none if it is absent."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
 class Workspace:
     """Intermediate tables of one run of one job, in a fresh folder under the
     shared folder. Tables that later steps no longer read can be dropped, so

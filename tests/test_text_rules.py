@@ -1,9 +1,11 @@
+import datetime as dt
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quaylake.functions import text
+from quaylake.functions import text, timeparts
 
 
 @pytest.mark.parametrize("line,fields", [
@@ -48,3 +50,15 @@ def test_fields_round_trip(spark, rows):
     got = {r["i"]: r["f"] for r in df.select("i", text.split_fields(F.col("line")).alias("f")).collect()}
     for i, fields in enumerate(rows):
         assert got[i] == [f if f != "" else None for f in fields], (lines[i], got[i])
+
+
+def test_a_very_long_quoted_field_is_one_value(spark):
+    long = "x;" * 100_000
+    got = spark.createDataFrame([(f'a;"{long}";b',)], "line string").select(text.split_fields(F.col("line"))).first()[0]
+    assert got == ["a", long, "b"]
+
+
+def test_a_mistyped_year_gives_a_long_stay(spark):
+    row = spark.sql("SELECT timestamp_ntz'0202-01-01 00:00:00' a, timestamp_ntz'2022-01-01 06:00:00' b")
+    got = row.select(timeparts.hours_between(F.col("a"), F.col("b"))).first()[0]
+    assert got == ((dt.datetime(2022, 1, 1, 6) - dt.datetime(202, 1, 1)).total_seconds()) / 3600
