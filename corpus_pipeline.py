@@ -57,10 +57,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated as the target weights of their sources ask."""
-    rows = numbered(docs, "pipeline-mix")
+    """Documents repeated as the target weights of their sources ask. Rows that
+    are equal in doc_id, source and text are repeated alike."""
+    rows = docs.withColumn("line", F.xxhash64("doc_id", "source", "text"))
     sizes = Workspace(spark, "pipeline-mix").store(mixing.document_sizes(rows, row_col="line"), "sizes")
-    times = mixing.mixed(sizes).select(F.col("row").alias("line"), "times")
+    times = mixing.mixed(sizes).groupBy(F.col("row").alias("line")).agg(F.max("times").alias("times"))
     return (rows.join(times, "line").withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("times"))))
             .select(docs.columns))
 
