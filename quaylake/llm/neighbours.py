@@ -17,6 +17,8 @@ from . import hnsw
 
 # Vectors of a shard, and queries searched together in one.
 SHARD_VECTORS, QUERY_BLOCK = 5_000, 4_096
+# Queries whose candidates are scored at once, which bounds a task's memory.
+SCORED = 256
 
 
 def usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -106,7 +108,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_vectors:
     def search(q: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         if not len(q) or not len(shard):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return search_shard(shard.iloc[0], q["vec_id"].to_numpy(), np.stack(q["vector"]).astype(float), k)
+        ids, rows = q["vec_id"].to_numpy(), np.stack(q["vector"]).astype(float)
+        return pd.concat([search_shard(shard.iloc[0], ids[i:i + SCORED], rows[i:i + SCORED], k)
+                          for i in range(0, len(q), SCORED)])
 
     found = asked.groupBy("shard", "block").cogroup(held.groupBy("shard", "block")).applyInPandas(
         search, "query_id long, vec_id long, score double")
