@@ -2,6 +2,7 @@ import pytest
 
 from quaylake.operators import constraints as cs
 from quaylake.operators import landed_quality as lq
+from quaylake.specs import CARGO
 
 from .compare import assert_same, duck
 
@@ -24,3 +25,12 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, job, sql):
     f = f"{data_root}/{folder}"
     assert_same(job(spark, f), duck(f), sql)
+
+
+def test_a_clean_batch_has_an_empty_quarantine(spark, tmp_path):
+    # Made up: one file with one valid row.
+    header = ";".join(c.raw for c in CARGO.columns)
+    lines = spark.createDataFrame([("f", 2021, 1, header), ("f", 2021, 2, "1" + ";" * (len(CARGO.columns) - 1))],
+                                  "file_path string, batch_year int, line_no long, line string")
+    parents = spark.createDataFrame([], "id_atracacao int")
+    assert cs.validate_and_store(lines, CARGO, str(tmp_path), parents).count() == 0
