@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # Optional sign and digits, optionally '.' and more digits: the integer part.
 INT_PATTERN = r"^([+-]?\d+)(\.\d*)?\z"
-# Optional sign, digits with optional '.' and fraction, optional exponent.
-DOUBLE_PATTERN = r"^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?\z"
+# Optional sign, digits with at most one '.' before, between or after them, optional exponent.
+DOUBLE_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # dd/MM/yyyy HH:mm:ss with hour 00-23 and minute and second 00-59.
 TIMESTAMP_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
 

@@ -207,7 +207,7 @@ FROM d"""
 
 INT_SQL = (r"CASE WHEN regexp_matches(trim({x}, ' '), '^[+-]?\d+(\.\d*)?$') "
            r"THEN TRY_CAST(regexp_extract(trim({x}, ' '), '^([+-]?\d+)', 1) AS INTEGER) END")
-DOUBLE_SQL = (r"CASE WHEN regexp_matches(trim({x}, ' '), '^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$') "
+DOUBLE_SQL = (r"CASE WHEN regexp_matches(trim({x}, ' '), '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$') "
               r"THEN TRY_CAST(trim({x}, ' ') AS DOUBLE) END")
 TIMESTAMP_SQL = (r"CASE WHEN regexp_matches({x}, '^\d{{2}}/\d{{2}}/\d{{4}} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$') "
                  r"THEN try_strptime({x}, '%d/%m/%Y %H:%M:%S') END")
