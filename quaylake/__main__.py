@@ -1,6 +1,8 @@
-"""Command line: run the all-years load, or one job, against a folder of tables.
+"""Command line: run the all-years load or one job against a folder of tables, or
+load chosen years from a folder of ZIP archives into a lasting lake.
 
     python -m quaylake load --tables /data/port-stats
+    python -m quaylake load-archives --archives /data/zips --lake /data/lake --year 2024
     python -m quaylake job quaylake.operators.port_stats:cargo_tonnage_by_port_month \
         --tables /data/port-stats --out /data/reports/tonnage
 
@@ -15,7 +17,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-from .plans import all_years
+from .plans import all_years, archive_load
 
 
 def _job(path: str):
@@ -30,6 +32,11 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     load = sub.add_parser("load", help="land, convert, check and load every year; print the report")
     load.add_argument("--tables", required=True, help="folder holding the input tables")
+    load.add_argument("--lake", help="folder of a lasting lake (default: a new one under spark.checkpoint.dir)")
+    zips = sub.add_parser("load-archives", help="load chosen years from ZIP archives; print each year's outcome")
+    zips.add_argument("--archives", required=True, help="folder with the ZIP archives, at any depth")
+    zips.add_argument("--lake", required=True, help="folder of the lasting lake")
+    zips.add_argument("--year", required=True, type=int, action="append", help="a year to load; may be repeated")
     job = sub.add_parser("job", help="run one job and write its result as Parquet")
     job.add_argument("name", help="quaylake.<module>:<function>, a function of (spark, folder)")
     job.add_argument("--tables", required=True, help="folder holding the input tables")
@@ -38,9 +45,12 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName("quaylake").getOrCreate()
     if args.command == "load":
-        facts, report = all_years.run(spark, args.tables)
+        facts, report = all_years.run(spark, args.tables, args.lake)
         report.orderBy("dataset", "batch_year", "stage").show(report.count(), truncate=False)
         print(f"facts in database {facts.db}")
+    elif args.command == "load-archives":
+        for outcome in archive_load.load_archive_years(spark, args.archives, args.lake, args.year):
+            print(outcome)
     else:
         _job(args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
 

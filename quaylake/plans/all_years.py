@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..session import checkpointed, stored
 from ..sources import archives, lake, tables
 from ..specs import BERTHING, CARGO, Dataset
-from .loads import FactStore, YearOutcome, load_berthing_years, load_cargo_years, new_store, years_to_silver
+from .loads import FactStore, YearOutcome, load_berthing_years, load_cargo_years, new_store, open_store, years_to_silver
 
 REPORT_SCHEMA = "dataset string, batch_year int, stage string, status string, n_rows bigint, error string"
 
@@ -101,9 +101,10 @@ def report(spark: SparkSession, landing: DataFrame, outcomes: list[YearOutcome])
     return fetch.unionByName(spark.createDataFrame(rows, REPORT_SCHEMA))
 
 
-def run(spark: SparkSession, folder: str) -> tuple[FactStore, DataFrame]:
+def run(spark: SparkSession, folder: str, lake_root: str | None = None) -> tuple[FactStore, DataFrame]:
+    """Load all years into the lake at `lake_root`, or into a new one; the facts and the report."""
     inputs = RunInputs.from_folder(spark, folder)
-    fact_store = new_store(spark, "run")
+    fact_store = open_store(spark, lake_root) if lake_root else new_store(spark, "run")
     out = load_all_years(spark, inputs, fact_store)
     # Every run adds its report to the lake, so failed years can be looked up later.
     outcome = stored(report(spark, out["landing"], out["outcomes"]), "load-report")

@@ -16,6 +16,8 @@ reader never sees a partial fact, and a stopped run can simply run again.
 
 from __future__ import annotations
 
+import hashlib
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -26,7 +28,7 @@ from ..operators.constraints import known_berthings, quarantine_reasons
 from ..operators.joins import without_keys
 from ..operators.normalize import CARGO_NORMALIZE_SQL, bind_fields, stored_headers, typed, typed_sql
 from ..operators.upsert import as_fact, fact_cols_sql
-from ..session import run_dir, stored
+from ..session import folder_names, run_dir, stored
 from ..sources import archives, lake, tables
 from ..specs import BERTHING, CARGO, Dataset, fact_type
 
@@ -89,6 +91,13 @@ def delimited_scan(spark: SparkSession, lake_root: str, ds: Dataset, year: int)
     return bind_fields(archives.as_lines_table(bronze).drop("dataset"), ds)
 
 
+def landed_cargo_text(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
+    """The cargo text of one year, landed from its archives and read back as one text column per field."""
+    root = run_dir(spark, "bronze")
+    archives.land(archives.extract(tables.port_archives(spark, folder)), root)
+    return delimited_scan(spark, root, CARGO, year)
+
+
 # -------------------------------------------------------------------- facts
 
 def cut_to_limits(rows: DataFrame, ds: Dataset) -> DataFrame:
@@ -158,15 +167,29 @@ class FactStore:
         lake.create_database(spark, db, f"{self.root}/catalog")
 
     def version_path(self, ds: Dataset) -> str:
-        return f"{self.root}/facts/{ds.fact_table}/v-{uuid.uuid4().hex}"
+        """A new version's folder; names sort by the time they were made."""
+        return f"{self.root}/facts/{ds.fact_table}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def last_version(self, ds: Dataset) -> str | None:
+        """The newest completely written version in the lake."""
+        root = f"{self.root}/facts/{ds.fact_table}"
+        for name in sorted(folder_names(self.spark, root), reverse=True):
+            if "_SUCCESS" in folder_names(self.spark, f"{root}/{name}"):
+                return f"{root}/{name}"
+        return None
 
     def create(self, seed: dict[str, DataFrame] | None = None) -> None:
-        """Create both fact tables when absent. A new table starts from its
-        seed rows (the fact as loaded so far) when one is given, else empty;
-        an existing table is left untouched."""
+        """Create both fact tables when absent. If the lake holds a fact that the
+        catalog doesn't know, as in a new session, the table is put on its newest complete
+        version. Otherwise a new table starts from its seed rows (the fact
+        as loaded so far) when given, else empty. An existing table is left untouched."""
         for ds in (BERTHING, CARGO):
             if self.spark.catalog.tableExists(f"{self.db}.{ds.fact_table}"):
                 continue
+            location = self.last_version(ds)
+            if location is not None:
+                lake.create_fact_table(self.spark, ds, location, self.db)
+                continue
             location = self.version_path(ds)
             rows = seed.get(ds.name) if seed else None
             if rows is None:
@@ -191,6 +214,12 @@ def new_store(spark: SparkSession, label: str) -> FactStore:
     return FactStore(spark, root, "quaylake_" + root.rsplit("-", 1)[-1])
 
 
+def open_store(spark: SparkSession, lake_root: str) -> FactStore:
+    """The fact tables of a lake at a fixed place, the same ones in every session."""
+    root = lake_root.rstrip("/")
+    return FactStore(spark, root, "quaylake_" + hashlib.sha256(root.encode()).hexdigest()[:12])
+
+
 def fact_create(spark: SparkSession, folder: str) -> DataFrame:
     """Create the fact tables twice over a lake that already holds the facts
     as loaded so far; the berthing fact table's rows afterwards."""
@@ -204,30 +233,55 @@ def fact_create(spark: SparkSession, folder: str) -> DataFrame:
 FACT_CREATE_SQL = "SELECT * FROM berthing_fact"
 
 
+def record_outcomes(store: FactStore, outcomes: list[YearOutcome]) -> None:
+    """Add the outcome of every judged dataset-year to the lake's `year_outcomes`."""
+    rows = [(o.dataset, o.batch_year, o.n_rows, o.n_rejected, o.applied) for o in outcomes]
+    (store.spark.createDataFrame(rows, "dataset string, batch_year int, n_rows long, n_rejected long, applied boolean")
+     .withColumn("recorded_at", F.current_timestamp()).coalesce(1)
+     .write.mode("append").parquet(f"{store.root}/year_outcomes"))
+
+
+def load_landed(store: FactStore, text: dict[str, DataFrame]) -> list[YearOutcome]:
+    """Take landed text (lines by dataset name) to silver and the facts, berthings
+    first. Only years present in the text are loaded; a year that fails
+    its checks changes nothing. Outcomes are returned and kept in the lake."""
+    outcomes = []
+    for ds in (BERTHING, CARGO):
+        if ds.name not in text:
+            continue
+        years = years_to_silver(text[ds.name], ds, store.root)
+        rows = lake.read_silver(store.spark, store.root, ds).where(F.col("batch_year").isin(years))
+        if ds is BERTHING:
+            fact, judged = load_berthing_years(store.table(ds), rows)
+        else:
+            fact, judged = load_cargo_years(store.table(ds), rows, store.table(BERTHING))
+        if any(o.applied for o in judged):
+            store.publish(ds, fact)
+        outcomes += judged
+    record_outcomes(store, outcomes)
+    return outcomes
+
+
+def load_delivered_years(spark: SparkSession, folder: str, label: str) -> tuple[FactStore, list[YearOutcome]]:
+    """Every landed year of both datasets loaded into the facts as stored so far."""
+    store = new_store(spark, label)
+    store.create({BERTHING.name: tables.berthing_fact(spark, folder), CARGO.name: tables.cargo_fact(spark, folder)})
+    return store, load_landed(store, {BERTHING.name: tables.berthing_lines(spark, folder),
+                                      CARGO.name: tables.cargo_lines(spark, folder)})
+
+
 def berthing_year_load(spark: SparkSession, folder: str) -> DataFrame:
     """The berthing fact after loading every landed year in ascending order."""
     store = new_store(spark, "load")
     store.create({BERTHING.name: tables.berthing_fact(spark, folder)})
-    root = store.root
-    years_to_silver(tables.berthing_lines(spark, folder), BERTHING, root)
-    fact, _ = load_berthing_years(store.table(BERTHING), lake.read_silver(spark, root, BERTHING))
-    store.publish(BERTHING, fact)
+    load_landed(store, {BERTHING.name: tables.berthing_lines(spark, folder)})
     return store.table(BERTHING)
 
 
 def cargo_year_load(spark: SparkSession, folder: str) -> DataFrame:
     """The cargo fact after loading every landed year in ascending order,
     after the berthings, with the loaded berthing fact as parent."""
-    store = new_store(spark, "load")
-    store.create({BERTHING.name: tables.berthing_fact(spark, folder),
-                  CARGO.name: tables.cargo_fact(spark, folder)})
-    root = store.root
-    years_to_silver(tables.berthing_lines(spark, folder), BERTHING, root)
-    years_to_silver(tables.cargo_lines(spark, folder), CARGO, root)
-    berthing, _ = load_berthing_years(store.table(BERTHING), lake.read_silver(spark, root, BERTHING))
-    store.publish(BERTHING, berthing)
-    cargo, _ = load_cargo_years(store.table(CARGO), lake.read_silver(spark, root, CARGO), store.table(BERTHING))
-    store.publish(CARGO, cargo)
+    store, _ = load_delivered_years(spark, folder, "load")
     return store.table(CARGO)
 
 
