@@ -105,18 +105,28 @@ def berth_overlap_conflicts_df(berthing: DataFrame) -> DataFrame:
     """Pairs of stays at the same berth that overlap: id_berco, id_a < id_b,
     overlap_hours.
 
-    Stays are bucketed by the calendar days they touch and joined on
-    (berth, day) with the overlap test in the join condition; a pair is kept
-    only in the bucket of its later start, so it appears once. Candidates are
-    stays touching the same berth on the same day."""
-    s = stays(berthing, "id_berco").where(F.col("id_berco").isNotNull())
-    a = s.select(F.col("id_berco"), F.explode(_days(F.col("start"), F.col("end"))).alias("day"),
+    Time is cut into buckets of 1, 2, 4, ... days. A stay lies in the one or
+    two buckets it touches at the first width above its own length, so even a
+    stay that a mistyped year makes centuries long is two rows at most. The
+    later of two overlapping stays starts inside the earlier one, and so in
+    one of its buckets: each stay's start is looked up at every width in use
+    (about twenty at most), and each pair is found once. The join is on
+    (berth, width, bucket); Spark splits a partition that a busy berth makes
+    too large."""
+    first, last = F.unix_date(F.to_date("start")), F.unix_date(F.to_date("end"))
+    s = (stays(berthing, "id_berco").where(F.col("id_berco").isNotNull())
+         .withColumn("first_day", first).withColumn("last_day", last)
+         .withColumn("width", F.when(last > first, F.length(F.bin(last - first))).otherwise(0)))
+    widths = sorted(r[0] for r in s.select("width").distinct().collect())  # one small number per power of two
+    touched = F.array_distinct(F.array(F.expr("shiftright(first_day, width)"), F.expr("shiftright(last_day, width)")))
+    a = s.select("id_berco", "width", F.explode(touched).alias("bucket"),
                  F.col("id_atracacao").alias("id_a"), F.col("start").alias("a_start"), F.col("end").alias("a_end"))
-    b = s.select(F.col("id_berco"), F.to_date("start").alias("day"),
-                 F.col("id_atracacao").alias("id_b"), F.col("start").alias("b_start"), F.col("end").alias("b_end"))
-    # b is the stay with the later start (ties by id): it overlaps a when it
-    # starts before a ends; the bucket is b's start day, which a touches.
-    cond = ((a["id_berco"] == b["id_berco"]) & (a["day"] == b["day"]) & (a["id_a"] != b["id_b"])
+    b = (s.select("id_berco", "first_day", F.explode(F.array(*[F.lit(w) for w in widths]).cast("array<int>")).alias("width"),
+                  F.col("id_atracacao").alias("id_b"), F.col("start").alias("b_start"), F.col("end").alias("b_end"))
+         .withColumn("bucket", F.expr("shiftright(first_day, width)")))
+    # b is the stay with the later start (ties by id); it overlaps a when it starts before a ends.
+    cond = ((a["id_berco"] == b["id_berco"]) & (a["width"] == b["width"]) & (a["bucket"] == b["bucket"])
+            & (a["id_a"] != b["id_b"])
             & ((a["a_start"] < b["b_start"]) | ((a["a_start"] == b["b_start"]) & (a["id_a"] < b["id_b"])))
             & (b["b_start"] < a["a_end"]))
     pairs = a.join(b, cond)

@@ -47,3 +47,18 @@ def test_occupancy_splits_midnight(spark):
     assert got == {"2024-01-01": (3.0, 2), "2024-01-02": (25.0, 2)}
     pairs = stays.berth_overlap_conflicts_df(df).collect()
     assert [(p["id_a"], p["id_b"], p["overlap_hours"]) for p in pairs] == [(1, 2, 2.0)]
+
+
+def test_overlaps_of_very_long_stays(spark):
+    t = dt.datetime
+    # Stay 1 has a mistyped year; 2 and 3 lie inside it, 4 starts when it ends.
+    df = _fact(spark, [(1, "B", "P", t(202, 1, 1), t(2024, 1, 10)),
+                       (2, "B", "P", t(2023, 12, 31), t(2024, 1, 3)),
+                       (3, "B", "P", t(1969, 12, 31, 12), t(1970, 1, 1, 12)),
+                       (4, "B", "P", t(2024, 1, 10), t(2024, 1, 11))])
+    pairs = [(p["id_a"], p["id_b"], p["overlap_hours"]) for p in stays.berth_overlap_conflicts_df(df).collect()]
+    assert sorted(pairs) == [(1, 2, 72.0), (1, 3, 24.0)]
+
+
+def test_no_stay_has_no_overlaps(spark):
+    assert stays.berth_overlap_conflicts_df(_fact(spark, [])).isEmpty()
