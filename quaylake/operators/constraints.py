@@ -228,7 +228,8 @@ def validate_and_store(lines: DataFrame, ds: Dataset, lake_root: str,
     files = stored_headers(lines, ds)
     rows = stored(typed(bind_fields(lines, ds, files), ds, keep=("batch_year", "file_path", "line_no")),
                   f"{ds.name}-rows")
-    judged = stored(quarantine_reasons(rows, ds, parents), f"{ds.name}-judged")
+    # The repeated keys and orphan ids are found once; judging a row by them is cheap enough to do for each output.
+    judged = quarantine_reasons(rows, ds, parents)
     valid = judged.where(F.size("reasons") == 0)
     write_silver(valid, lake_root, ds, list(files.years))
     q_path = f"{lake_root.rstrip('/')}/quarantine/{ds.name}"

@@ -124,15 +124,16 @@ class YearOutcome:
 def judge_years(rows: DataFrame, ds: Dataset, parents: DataFrame | None) -> tuple[DataFrame, list[YearOutcome]]:
     """Judge every batch year; returns the rows of the years that pass and
     the outcome per year (rows and rejected rows)."""
-    # Silver rows are Parquet already, so the checks re-read them cheaply; a
-    # hot key is spread by a hash of the whole row in the salted fallback.
-    judged = stored(quarantine_reasons(rows, ds, parents, salt_source=None), f"{ds.name}-judged")
+    # Silver rows are Parquet already, so the checks re-read them cheaply and
+    # only the counts per year are kept; a hot key is spread by a hash of the
+    # whole row in the salted fallback.
+    judged = quarantine_reasons(rows, ds, parents, salt_source=None)
     counts = (judged.groupBy("batch_year")
               .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.size("reasons") > 0, 1)).alias("bad"))
               .collect())
     outcomes = [YearOutcome(ds.name, r["batch_year"], r["n"], r["bad"]) for r in counts]
     good = [o.batch_year for o in outcomes if o.applied]
-    return judged.where(F.col("batch_year").isin(good)).drop("reasons"), outcomes
+    return rows.where(F.col("batch_year").isin(good)), outcomes
 
 
 def apply_years(fact: DataFrame, passed: DataFrame, ds: Dataset) -> DataFrame:
