@@ -12,6 +12,8 @@ import numpy as np
 
 # Slots that features are hashed into.
 SLOTS = 1 << 16
+# Most scores (sequences times positions times labels) that are fitted at once.
+FITTED_SCORES = 4_000_000
 
 
 def word_features(word: str, lexicon: dict[str, int]) -> list[int]:
@@ -73,7 +75,7 @@ def fit(sequences: list[tuple[list[str], list[int]]], n_labels: int, lexicon: di
     real = np.zeros((len(sequences), t), bool)
     for i, (ws, ls) in enumerate(sequences):
         ids[i, :len(ws)], gold[i, :len(ws)], real[i, :len(ws)] = [words[w] for w in ws], ls, True
-    want = np.eye(n_labels)[gold] * real[:, :, None]
+    parts = np.array_split(np.arange(len(sequences)), real.size * n_labels // FITTED_SCORES + 1)
     both = real[:, 1:]
     seen = np.zeros((n_labels, n_labels))
     np.add.at(seen, (gold[:, :-1][both], gold[:, 1:][both]), 1)
@@ -81,10 +83,17 @@ def fit(sequences: list[tuple[list[str], list[int]]], n_labels: int, lexicon: di
     state = [np.zeros_like(weights), np.zeros_like(weights), np.zeros_like(trans), np.zeros_like(trans)]
     total = real.sum()
     for step in range(1, steps + 1):
-        scores = (np.add.reduceat(weights[feature], starts, axis=0) * share[:, None])[ids]
-        p, pairs, _ = marginals(scores, real, trans)
-        miss = (p - want)[real]
-        by_word = np.stack([np.bincount(ids[real], miss[:, k], len(words)) for k in range(n_labels)], 1) * share[:, None]
+        scores = np.stack([np.add.reduceat(weights[feature, k], starts) for k in range(n_labels)], 1) * share[:, None]
+        by_word, pairs = np.zeros((len(words), n_labels)), np.zeros((n_labels, n_labels))
+        for part in parts:
+            held, at = real[part], ids[part][real[part]]
+            p, found, _ = marginals(scores[ids[part]], held, trans)
+            miss = p[held]
+            miss[np.arange(len(miss)), gold[part][held]] -= 1
+            pairs += found
+            for k in range(n_labels):
+                by_word[:, k] += np.bincount(at, miss[:, k], len(words))
+        by_word *= share[:, None]
         grad = np.stack([np.bincount(feature, by_word[owner, k], SLOTS) for k in range(n_labels)], 1) / total
         for x, g, m, v in ((weights, grad + decay * weights, *state[:2]), (trans, (pairs - seen) / total, *state[2:])):
             m += 0.1 * (g - m)

@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 from ..session import Workspace
 from ..sources.tables import read_table
 from . import crf
-from .held_out import held_out, sampled
+from .held_out import held_out, sampled_by
 
-# Documents to learn from, word sequences taken of each, and words of a sequence.
-MOST_DOCS, DOC_SEQUENCES, SEQUENCE_WORDS = 2_500, 2, 32
-# Words per language in the lexicon, and words whose scores a task remembers.
-LEXICON_WORDS, CACHED_WORDS = 300, 1_000_000
+# Documents to learn from, shared out equally among the languages, and the number up
+# to which each language gives documents however many languages there are.
+MOST_DOCS, LANGUAGE_DOCS = 2_500, 50
+# Word sequences taken of each document, and words of a sequence.
+DOC_SEQUENCES, SEQUENCE_WORDS = 2, 32
+# Words per language in the lexicon. Scores (words times languages) that a task
+# remembers, and that it works out at once.
+LEXICON_WORDS, CACHED_SCORES, BATCH_SCORES = 300, 4_000_000, 800_000
 
 
 @dataclass
@@ -53,9 +57,11 @@ def word_sequences(docs: DataFrame) -> pd.DataFrame:
 
 
 def learn(docs: DataFrame) -> LanguageModel | None:
-    """A model from `docs` (doc_id, text, lang), of which about MOST_DOCS are
-    used; None if no document has a language and a word."""
-    found = word_sequences(sampled(docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()), MOST_DOCS))
+    """A model of every language in `docs` (doc_id, text, lang) that has a
+    document with a letter; None if there is none. About MOST_DOCS documents are
+    used, or up to LANGUAGE_DOCS of each language if that is more."""
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
+    found = word_sequences(sampled_by(usable, "lang", MOST_DOCS, LANGUAGE_DOCS))
     if not len(found):
         return None
     found = found.sort_values(["lang", "line"], ignore_index=True)
@@ -83,7 +89,7 @@ class WordLabels:
         self.model, self.at, self.scores = model, {}, np.zeros((0, len(model.languages)), np.float32)
 
     def ids(self, words: list[list[str]]) -> np.ndarray:
-        if len(self.at) > CACHED_WORDS:
+        if self.scores.size > CACHED_SCORES:
             self.at, self.scores = {}, self.scores[:0]
         new = list(set().union(*words).difference(self.at))
         self.at.update(zip(new, range(len(self.at), len(self.at) + len(new))))
@@ -117,13 +123,14 @@ def labelled(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     column `text`, and none called lang_pred or score."""
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tagger = WordLabels(model) if model else None
+        most = BATCH_SCORES // len(model.languages) if model else 0
         for texts in batches:
             label, score = np.full(len(texts), "und", object), np.zeros(len(texts))
             held, size, first = [], 0, 0
             for i, text in enumerate(texts):
                 held.append([w for w in (text or "").lower().split() if w.isalpha() or any(map(str.isalpha, w))])
                 size += len(held[-1])
-                if tagger and (size > 200_000 or i == len(texts) - 1):
+                if tagger and (size > most or i == len(texts) - 1):
                     share = tagger.shares(held)
                     some = share.sum(1) > 0
                     label[first:i + 1][some] = np.array(model.languages, object)[share.argmax(1)][some]

@@ -72,3 +72,14 @@ def test_languages_of_odd_rows(docs):
     got = {r["doc_id"]: r["lang_pred"] for r in language.labelled(docs, language.learn(docs)).collect()}
     assert all(got[i] == ("en" if i < 10 else "fr") for i in range(20))
     assert got[20] == got[21] == got[25] == "und"
+
+
+def test_a_rare_language_of_a_large_table_is_learned(spark):
+    en, fr = "the ship was in the port and left with the tide", "le navire est dans le port avec la marée du soir"
+    fi = "laiva lähti satamasta aamulla ja palasi vasta yöllä"
+    rows = [(i, f"{en} {i}" if i % 2 else f"{fr} {i}", "en" if i % 2 else "fr") for i in range(20_000)]
+    table = spark.createDataFrame([*rows, (20_000, fi, "fi")], "doc_id long, text string, lang string")
+    model = language.learn(table)
+    assert model.languages == ["en", "fi", "fr"]
+    got = language.labelled(table.where("doc_id >= 19998"), model).collect()
+    assert all(r["lang_pred"] == r["lang"] for r in got) and len(got) == 3
