@@ -18,7 +18,7 @@ FITTED_SCORES = 4_000_000
 
 def word_features(word: str, lexicon: dict[str, int]) -> list[int]:
     """Slots of the word's affixes, n-grams (of UTF-8 bytes) and lexicon entry."""
-    w = b"^%b$" % word[:40].encode("utf-8", "replace")
+    w = b"^%b$" % word.encode("utf-8", "replace")
     keys = [crc32(w, 1), crc32(w[:3], 2), crc32(w[:4], 2), crc32(w[:5], 2), crc32(w[-3:], 3), crc32(w[-4:], 3),
             crc32(w[-5:], 3), *[crc32(w[i:i + 2]) for i in range(len(w) - 1)],
             *[crc32(w[i:i + 3]) for i in range(len(w) - 2)]]

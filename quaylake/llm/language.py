@@ -6,6 +6,7 @@ from word sequences that change from one language to another on the way."""
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ DOC_SEQUENCES, SEQUENCE_WORDS = 2, 32
 # Words per language in the lexicon. Scores (words times languages) that a task
 # remembers, and that it works out at once.
 LEXICON_WORDS, CACHED_SCORES, BATCH_SCORES = 300, 4_000_000, 800_000
+# A word, or a piece of a longer run of characters: some scripts put no spaces between words.
+WORD = re.compile(r"\S{1,20}")
 
 
 @dataclass
@@ -38,6 +41,11 @@ class LanguageModel:
     lexicon: dict[str, int]
 
 
+def words_of(text: str) -> list[str]:
+    """All words of a text that have a letter, in lower case; long ones in pieces."""
+    return [w for w in WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 def cut(words: list[str], length: int = SEQUENCE_WORDS) -> list[list[str]]:
     return [words[i:i + length] for i in range(0, len(words), length)]
 
@@ -48,7 +56,7 @@ def word_sequences(docs: DataFrame) -> pd.DataFrame:
         for pdf in batches:
             rows = []
             for lang, text in zip(pdf["lang"], pdf["text"]):
-                parts = cut([w for w in text.lower().split() if any(map(str.isalpha, w))])
+                parts = cut(words_of(text))
                 at = np.unique(np.linspace(0, len(parts) - 1, DOC_SEQUENCES).astype(int)) if parts else []
                 rows += [(lang, " ".join(parts[i])) for i in at]
             yield pd.DataFrame(rows, columns=["lang", "line"])
@@ -128,7 +136,7 @@ def labelled(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             label, score = np.full(len(texts), "und", object), np.zeros(len(texts))
             held, size, first = [], 0, 0
             for i, text in enumerate(texts):
-                held.append([w for w in (text or "").lower().split() if w.isalpha() or any(map(str.isalpha, w))])
+                held.append(words_of(text or ""))
                 size += len(held[-1])
                 if tagger and (size > most or i == len(texts) - 1):
                     share = tagger.shares(held)

@@ -83,3 +83,12 @@ def test_a_rare_language_of_a_large_table_is_learned(spark):
     assert model.languages == ["en", "fi", "fr"]
     got = language.labelled(table.where("doc_id >= 19998"), model).collect()
     assert all(r["lang_pred"] == r["lang"] for r in got) and len(got) == 3
+
+
+def test_text_without_spaces_is_read_to_its_end(spark):
+    ja, zh = "船は朝に港を出て夕方の潮とともに戻りました。", "这艘船早上离开港口晚上随着潮水回来了。"
+    rows = [(i, f"{ja * (3 + i % 5)}", "ja") for i in range(20)] + [(i, f"{zh * (3 + i % 5)}", "zh") for i in range(20, 40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    opens_foreign = spark.createDataFrame([(0, zh * 3 + ja * 40, "ja"), (1, ja * 3 + zh * 40, "zh")], table.schema)
+    got = language.labelled(opens_foreign, language.learn(table)).collect()
+    assert all(r["lang_pred"] == r["lang"] for r in got)
