@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -50,15 +51,20 @@ def cut(words: list[str], length: int = SEQUENCE_WORDS) -> list[list[str]]:
     return [words[i:i + length] for i in range(0, len(words), length)]
 
 
+def some_of(parts: list[list[str]], text: str) -> list[list[str]]:
+    """DOC_SEQUENCES of a text's word sequences, or all if there are fewer; each
+    is as likely as any other, and the same text always gives the same ones."""
+    by_chance = np.random.default_rng(crc32(text.encode("utf-8", "replace"))).permutation(len(parts))
+    return [parts[i] for i in sorted(by_chance[:DOC_SEQUENCES])]
+
+
 def word_sequences(docs: DataFrame) -> pd.DataFrame:
     """lang, line: a few word sequences from all over each document."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for lang, text in zip(pdf["lang"], pdf["text"]):
-                parts = cut(words_of(text))
-                at = np.unique(np.linspace(0, len(parts) - 1, DOC_SEQUENCES).astype(int)) if parts else []
-                rows += [(lang, " ".join(parts[i])) for i in at]
+                rows += [(lang, " ".join(ws)) for ws in some_of(cut(words_of(text)), text)]
             yield pd.DataFrame(rows, columns=["lang", "line"])
 
     return docs.select("lang", "text").mapInPandas(run, "lang string, line string").toPandas()

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quaylake.llm import chat, fuse_filter, hnsw, packing, toxicity, warc
+from quaylake.llm import chat, fuse_filter, hnsw, language, packing, toxicity, warc
 from quaylake.llm.trie_join import linked
 
 
@@ -89,3 +89,10 @@ def test_graph_search_recall():
 def test_url_keys_sort_by_reversed_host():
     assert warc.url_key("https://www.b.example.com/x?y=1#z") == "com,example,b)/x?y=1"
     assert warc.url_key(None) == ")/" and warc.url_key("http://[bad") == ")http://[bad"
+
+
+def test_sequences_to_learn_from_lie_all_over_a_text():
+    parts = [[str(i)] for i in range(10)]
+    chosen = [language.some_of(parts, f"text {n}") for n in range(200)]
+    assert all(len(c) == 2 for c in chosen) and {w for c in chosen for ws in c for w in ws} == set("0123456789")
+    assert language.some_of(parts[:1], "text") == parts[:1] and language.some_of([], "") == []
