@@ -20,7 +20,7 @@ from urllib.parse import urlsplit
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import join_group_totals
@@ -75,14 +75,19 @@ def read_record(member: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[:int(fields["Content-Length"])]
 
 
+def payload_digest() -> Column:
+    """SHA-256 of a page's payload; a NULL payload is empty."""
+    return F.unhex(F.sha2(F.coalesce("html", F.lit("")).cast("binary"), 256))
+
+
 def revisits(pages: DataFrame, space: Workspace, least: int = LEAST_REVISIT) -> DataFrame:
-    """page_id, refers_to of the pages whose payload an earlier page has. Only
+    """page_id, digest, refers_to of the payloads that an earlier page has too. Only
     digests travel; groups of equal payloads are summed up before they do."""
     prints = space.store(pages.where(F.octet_length(F.coalesce("html", F.lit(""))) >= least).select(
-        "page_id", F.unhex(F.sha2(F.coalesce("html", F.lit("")).cast("binary"), 256)).alias("digest")), "payloads")
+        "page_id", payload_digest().alias("digest")), "payloads")
     groups = prints.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return (join_group_totals(prints, space.store(groups, "groups"), ["digest"], "n")
-            .where("page_id != first").select("page_id", F.col("first").alias("refers_to")).distinct())
+            .where("page_id != first").select("page_id", "digest", F.col("first").alias("refers_to")).distinct())
 
 
 def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
@@ -181,7 +186,8 @@ def look_up(requests: DataFrame, blocks: DataFrame, directory: list[tuple[str, i
 
 def read_captures(captures: DataFrame, folder: str) -> DataFrame:
     """page_id, record_type, refers_to, payload_bytes and payload_digest of each
-    capture, from a read of its range alone. A revisit has no payload of its own."""
+    capture, from a read of its range alone. A revisit has no payload of its own,
+    but names the digest of the one it stands for."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, root = storage(folder)
         name, source = None, None
@@ -192,8 +198,9 @@ def read_captures(captures: DataFrame, folder: str) -> DataFrame:
                     name, source = archive, system.open_input_file(f"{root}/{archive}")
                 fields, body = read_record(source.read_at(int(length), int(start)))
                 ref = fields.get("WARC-Refers-To")
+                named = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha256:")).hex()
                 rows.append((page, fields["WARC-Type"], int(ref[len("<urn:page:"):-1]) if ref else None,
-                             None if ref else len(body), None if ref else sha256(body).hexdigest()))
+                             None if ref else len(body), named if ref else sha256(body).hexdigest()))
             out = pd.DataFrame(rows, columns=["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest"])
             yield out.astype({"refers_to": "Int64", "payload_bytes": "Int64"})
 
@@ -209,22 +216,25 @@ def archived(pages: DataFrame, least: int = LEAST_REVISIT) -> DataFrame:
     Of equal payloads of at least `least` bytes, the smallest page_id has the
     record with the payload, and the others revisit it. A NULL payload is
     empty; a NULL URL is found under an empty key. A row that repeats another
-    one's page_id and payload gets a record like it. An empty table gives an
+    one's page_id and payload gets a record like it; one with another payload under
+    the same page_id is archived like any other page. An empty table gives an
     empty result. Size and digest of a revisit are those of the record that it
     refers to."""
     space = Workspace(pages.sparkSession, "warc")
     again = space.store(revisits(pages, space, least), "revisits")
     folder = f"{space.path}/archives"
-    captures = space.store(write_archives(pages.select("page_id", "url", "html").join(again, "page_id", "left"), folder),
-                           "captures")
+    decided = (pages.select("page_id", "url", "html", payload_digest().alias("digest"))
+               .join(again, ["page_id", "digest"], "left"))
+    captures = space.store(write_archives(decided, folder), "captures")
     blocks, directory = build_index(captures, space)
     read = space.store(read_captures(look_up(pages, blocks, directory), folder), "read")
     own = read.where("refers_to is null")
-    sizes = read.where("refers_to is not null").groupBy("refers_to").agg(F.count(F.lit(1)).alias("n"))
-    origin = space.store(own.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
-                         .join(sizes, "refers_to"), "origins")
-    revisited = join_group_totals(read.where("refers_to is not null").select("page_id", "record_type", "refers_to"),
-                                  origin, ["refers_to"], "n")
+    source = ["refers_to", "payload_digest"]
+    sizes = read.where("refers_to is not null").groupBy(source).agg(F.count(F.lit(1)).alias("n"))
+    origin = space.store(own.select(F.col("page_id").alias("refers_to"), "payload_digest", "payload_bytes").distinct()
+                         .join(sizes, source), "origins")
+    revisited = join_group_totals(read.where("refers_to is not null").select("page_id", "record_type", *source),
+                                  origin, source, "n")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return own.select(columns).unionByName(revisited.select(columns))
 

@@ -54,6 +54,16 @@ def test_pages_are_read_back(spark):
     assert got == {1: (200, "response", None), 2: (200, "revisit", 1), 3: (200, "revisit", 1), 4: (0, "response", None)}
 
 
+def test_payloads_under_one_page_id_are_all_archived(spark):
+    a, b, c = "a" * 200, "b" * 300, "c" * 400
+    rows = [(3, a), (3, c), (5, a), (5, b), (7, b), (7, c)]
+    pages = spark.createDataFrame([(i, "http://a.b/x", html) for i, html in rows], "page_id long, url string, html string")
+    got = [(r["page_id"], r["payload_bytes"], r["payload_digest"], r["refers_to"]) for r in warc.archived(pages).collect()]
+    refers = [None, None, 3, None, 5, 3]
+    assert sorted(got, key=lambda r: r[:2]) == [
+        (i, len(html), hashlib.sha256(html.encode()).hexdigest(), ref) for (i, html), ref in zip(rows, refers)]
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [0.5, 0.0]), (3, None), (4, [0.0, 0.0]), (5, [float("nan"), 1.0])]
     v = neighbours.usable(spark.createDataFrame(rows, "id long, v array<float>"), "id", "v")
