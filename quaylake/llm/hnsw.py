@@ -6,6 +6,7 @@ insertions run for many vectors in lockstep, each with a beam of its own."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,8 @@ import numpy as np
 LINKS, BUILD_BEAM, SEARCH_BEAM = 16, 64, 160
 # Most vectors inserted or searched in lockstep.
 BATCH = 512
+# Of queries, vectors and a row of nodes for each query: how far each node is.
+Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass
@@ -24,22 +27,29 @@ class Graph:
 
 
 def _distances(queries: np.ndarray, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Squared distances, but for the query's own norm, of each query to its row of nodes."""
-    found = vectors[nodes]
-    return np.einsum("qnd,qnd->qn", found, found) - 2 * np.einsum("qnd,qd->qn", found, queries)
+    """Squared distances of each query to its row of nodes. They are summed up from
+    differences, so short vectors stay apart however long others are."""
+    apart = vectors[nodes]
+    apart -= queries[:, None]
+    return np.einsum("qnd,qnd->qn", apart, apart)
+
+
+def by_product(queries: np.ndarray, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """A measure for searches by largest inner product: the product, negated."""
+    return -np.einsum("qnd,qd->qn", vectors[nodes], queries)
 
 
 def beam_search(queries: np.ndarray, vectors: np.ndarray, links: np.ndarray, start: np.ndarray,
-                width: int) -> tuple[np.ndarray, np.ndarray]:
+                width: int, measure: Measure = _distances) -> tuple[np.ndarray, np.ndarray]:
     """The `width` nearest nodes of a layer that a walk from `start` (queries,
-    nodes) finds for each query, nearest first; -1 and infinity fill gaps."""
+    nodes) finds for each query, nearest by `measure` first; -1 and infinity fill gaps."""
     q = len(queries)
     rows = np.arange(q)[:, None]
     seen = np.zeros((q, len(links) + 1), bool)  # the last column stands for -1
     seen[:, -1] = True
     nodes = np.full((q, width), -1)
     nodes[:, :start.shape[1]] = start[:, :width]
-    dist = np.where(nodes >= 0, _distances(queries, vectors, nodes), np.inf)
+    dist = np.where(nodes >= 0, measure(queries, vectors, nodes), np.inf)
     seen[rows, nodes] = True
     open_ = nodes >= 0
     active = np.arange(q)
@@ -53,7 +63,7 @@ def beam_search(queries: np.ndarray, vectors: np.ndarray, links: np.ndarray, sta
         near = links[nodes[active, best]]
         fresh = ~seen[active[:, None], near]
         seen[active[:, None], near] = True
-        d = np.where(fresh, _distances(queries[active], vectors, near), np.inf)
+        d = np.where(fresh, measure(queries[active], vectors, near), np.inf)
         all_nodes, all_dist = np.concatenate([nodes[active], near], 1), np.concatenate([dist[active], d], 1)
         all_open = np.concatenate([open_[active], fresh], 1)
         keep = np.argpartition(all_dist, width - 1, axis=1)[:, :width]
@@ -74,8 +84,8 @@ def spread(vectors: np.ndarray, own: np.ndarray, nodes: np.ndarray, dist: np.nda
     nodes, dist = nodes[at[:, None], by], dist[at[:, None], by]
     real = np.isfinite(dist) & (nodes >= 0)
     found = vectors[nodes]
+    found -= vectors[own][:, None]  # seen from the node, near candidates are short and keep their precision
     norm = np.einsum("qnd,qnd->qn", found, found)
-    dist = dist + np.einsum("qd,qd->q", vectors[own], vectors[own])[:, None]
     between = norm[:, :, None] + norm[:, None, :] - 2 * np.matmul(found, found.transpose(0, 2, 1))
     taken = np.zeros(nodes.shape, bool)
     for i in range(nodes.shape[1]):
@@ -96,7 +106,7 @@ def _link(layer: np.ndarray, vectors: np.ndarray, new: np.ndarray, near: np.ndar
     src, dst = src[by], dst[by]
     target, first, n = np.unique(dst, return_index=True, return_counts=True)
     width = layer.shape[1]
-    for some in np.array_split(np.arange(len(target)), len(target) // 1024 + 1):
+    for some in np.array_split(np.arange(len(target)), len(target) // 512 + 1):
         if not len(some):
             continue
         t, most = target[some], int(n[some].max())
@@ -121,7 +131,7 @@ def build(vectors: np.ndarray, links: int = LINKS, beam: int = BUILD_BEAM, seed:
     n = len(vectors)
     level = np.floor(-np.log(1 - np.random.default_rng(seed).random(n)) / np.log(links)).astype(int)
     order = np.argsort(-level, kind="stable")
-    vectors, level = np.ascontiguousarray(vectors[order], np.float32), level[order]
+    vectors, level = np.ascontiguousarray(vectors[order], np.float64), level[order]
     sizes = [int((level >= i).sum()) for i in range(level[0] + 1)] if n else []
     layers = [np.full((s, links * (1 if i else 2)), -1) for i, s in enumerate(sizes)]
     done = min(n, 1)
@@ -135,7 +145,8 @@ def build(vectors: np.ndarray, links: int = LINKS, beam: int = BUILD_BEAM, seed:
             nodes, dist = beam_search(q, vectors, layers[i], start, 1 if top else beam)
             start = nodes
             if not top:
-                inside = np.einsum("nd,nd->n", q, q) - 2 * q @ q.T
+                inside = np.concatenate([_distances(q[j:j + 64], vectors, np.tile(new, (len(q[j:j + 64]), 1)))
+                                         for j in range(0, len(q), 64)])
                 np.fill_diagonal(inside, np.inf)
                 some = np.argsort(inside, axis=1)[:, :16]
                 nodes = np.concatenate([nodes, new[some]], 1)
@@ -147,13 +158,13 @@ def build(vectors: np.ndarray, links: int = LINKS, beam: int = BUILD_BEAM, seed:
     return Graph(order, vectors, layers)
 
 
-def search(graph: Graph, queries: np.ndarray, width: int = SEARCH_BEAM) -> np.ndarray:
-    """Positions of the `width` nearest vectors found for each query, -1 for gaps."""
-    queries = np.ascontiguousarray(queries, np.float32)
+def search(graph: Graph, queries: np.ndarray, width: int = SEARCH_BEAM, measure: Measure = _distances) -> np.ndarray:
+    """Positions of the `width` vectors found nearest to each query by `measure`, -1 for gaps."""
+    queries = np.ascontiguousarray(queries, np.float64)
     out = []
     for q in np.array_split(queries, len(queries) // BATCH + 1):
         start = np.zeros((len(q), 1), int)
         for i in range(len(graph.layers) - 1, -1, -1):
-            start, _ = beam_search(q, graph.vectors, graph.layers[i], start, width if i == 0 else 4)
+            start, _ = beam_search(q, graph.vectors, graph.layers[i], start, width if i == 0 else 4, measure)
         out.append(np.where(start >= 0, graph.order[start], -1))
     return np.concatenate(out)

@@ -35,40 +35,43 @@ def exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a.astype(float).T * b.astype(float).T).sum(axis=0) if len(a) else np.zeros(0)
 
 
-def shard_graphs(vectors: DataFrame, n_shards: int, longest: float) -> DataFrame:
+def shard_graphs(vectors: DataFrame, n_shards: int) -> DataFrame:
     """One row per shard: the graph of its distinct vectors as flat arrays, and
-    the ids of each. Vectors get one more component that makes all of them as
-    long as the longest one; the nearest vector to a query (whose extra
-    component is 0) is then the one with the largest inner product."""
+    the ids of each. For the graph, vectors are scaled so that squares can't
+    overflow, and get one more component that makes all of them as long as the
+    shard's longest one; the nearest vector to a query (whose extra component
+    is 0) is then the one with the largest inner product."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("vec_id", ignore_index=True)
         distinct, which = np.unique(np.stack(pdf["vector"]).astype(np.float64), axis=0, return_inverse=True)
-        extra = np.sqrt(np.maximum(longest - (distinct**2).sum(1), 0))
-        graph = hnsw.build(np.c_[distinct, extra])
+        scaled = distinct / np.abs(distinct).max()
+        squares = (scaled**2).sum(1)
+        graph = hnsw.build(np.c_[scaled, np.sqrt(squares.max() - squares)])
         by = np.argsort(which.ravel(), kind="stable")
         return pd.DataFrame({
-            "shard": pdf["shard"].iloc[:1], "vectors": [distinct.tobytes()], "graph_vectors": [graph.vectors.tobytes()],
+            "shard": pdf["shard"].iloc[:1], "vectors": [distinct.tobytes()],
             "nodes": [graph.order.astype(np.int64).tobytes()],
             "links": [[x.astype(np.int32).tobytes() for x in graph.layers]],
             "ids": [pdf["vec_id"].to_numpy(np.int64)[by].tobytes()],
             "copies": [np.bincount(which.ravel(), minlength=len(distinct)).astype(np.int64).tobytes()]})
 
     return (vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_shards)).cast("int"))
-            .groupBy("shard").applyInPandas(run, "shard int, vectors binary, graph_vectors binary, nodes binary, "
-                                                 "links array<binary>, ids binary, copies binary"))
+            .groupBy("shard").applyInPandas(run, "shard int, vectors binary, nodes binary, links array<binary>, "
+                                                 "ids binary, copies binary"))
 
 
 def search_shard(index: pd.Series, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
     """The k nearest rows of one shard for each query, without the query's own."""
     dim = queries.shape[1]
     vectors = np.frombuffer(index["vectors"]).reshape(-1, dim)
-    graph = hnsw.Graph(np.frombuffer(index["nodes"], np.int64),
-                       np.frombuffer(index["graph_vectors"], np.float32).reshape(-1, dim + 1),
+    nodes = np.frombuffer(index["nodes"], np.int64)
+    graph = hnsw.Graph(nodes, vectors[nodes] / np.abs(vectors).max(),
                        [np.frombuffer(x, np.int32).reshape(-1, hnsw.LINKS * (1 if i else 2))
                         for i, x in enumerate(index["links"])])
     ids, copies = np.frombuffer(index["ids"], np.int64), np.frombuffer(index["copies"], np.int64)
     first = np.cumsum(copies) - copies
-    found = hnsw.search(graph, np.c_[queries, np.zeros(len(queries))], max(hnsw.SEARCH_BEAM, 2 * k))
+    found = hnsw.search(graph, queries / np.abs(queries).max(1, keepdims=True), max(hnsw.SEARCH_BEAM, 2 * k),
+                        hnsw.by_product)
     row, col = np.nonzero(found >= 0)
     node = found[row, col]
     # Of equal vectors the k + 1 smallest ids are enough: one may be the query's own.
@@ -96,10 +99,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_vectors:
     holds one shard and one block. Wholly repeated rows count once."""
     space = Workspace(vectors.sparkSession, "neighbours")
     vectors, queries = space.store(vectors.distinct(), "vectors"), queries.distinct()
-    norm = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
-    n, longest = vectors.agg(F.count(F.lit(1)), F.max(norm)).first()
-    n_shards, n_blocks = -(-n // shard_vectors) or 1, -(-queries.count() // QUERY_BLOCK) or 1
-    index = space.store(shard_graphs(vectors, n_shards, longest or 0.0), "graphs")
+    n_shards, n_blocks = -(-vectors.count() // shard_vectors) or 1, -(-queries.count() // QUERY_BLOCK) or 1
+    index = space.store(shard_graphs(vectors, n_shards), "graphs")
     block = F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(n_blocks)).cast("int")
     asked = queries.select("vec_id", "vector", block.alias("block"),
                            F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard"))

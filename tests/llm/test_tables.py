@@ -2,6 +2,7 @@
 
 import hashlib
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -71,6 +72,19 @@ def test_unusable_vectors_take_no_part(spark):
     assert [(r["rank"], r["vec_id"], r["score"]) for r in sorted(got, key=lambda r: r["rank"])] == [(1, 1, 0.5), (2, 2, 0.5)]
 
 
+@pytest.mark.parametrize("length", [1e4, 1e20])
+def test_one_very_long_vector_hides_no_neighbours(spark, length):
+    x = np.random.default_rng(6).normal(size=(2_000, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[7] *= length
+    v = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, vector array<double>")
+    got = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest(v, v.where("vec_id % 20 = 0"), 20).collect()}
+    products = x[::20] @ x.T
+    products[np.arange(100), np.arange(0, 2_000, 20)] = -np.inf
+    want = {(20 * q, int(i)) for q, row in enumerate(np.argsort(-products, axis=1)[:, :20]) for i in row}
+    assert len(got & want) >= 0.95 * len(want)
+
+
 def test_pipeline_on_odd_rows(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     got = corpus_pipeline.run(spark, str(tmp_path)).collect()
