@@ -14,9 +14,6 @@ from quaylake.operators.joins import without_keys
 from quaylake.session import Workspace
 from quaylake.sources.tables import read_table
 
-# Share of a document's words that its main language must have.
-LEAST_LANGUAGE_SHARE = 1 / 3
-
 
 def numbered(docs: DataFrame, label: str) -> DataFrame:
     """`docs` written once with a number for each row in `line`, so decisions
@@ -32,10 +29,10 @@ def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the corpus knows stay: those without a letter
-    go, and those in which no language has a third of the words."""
+    """Documents with a letter stay, if the corpus knows any language. Text in a
+    language that it does not know is taken for one that it knows, and stays too."""
     found = language.labelled(docs, language.learn(docs))
-    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SHARE)).select(docs.columns)
+    return found.where(F.col("score") > 0).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

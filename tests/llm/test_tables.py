@@ -116,3 +116,10 @@ def test_text_without_spaces_is_read_to_its_end(spark):
     opens_foreign = spark.createDataFrame([(0, zh * 3 + ja * 40, "ja"), (1, ja * 3 + zh * 40, "zh")], table.schema)
     got = language.labelled(opens_foreign, language.learn(table)).collect()
     assert all(r["lang_pred"] == r["lang"] for r in got)
+
+
+def test_documents_between_many_languages_stay(spark):
+    rows = [(i, "ship port tide", "abcdef"[i % 6]) for i in range(60)] + [(60, "1 2 3", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = corpus_pipeline.keep_known_languages(spark, table, "").collect()
+    assert {r["doc_id"] for r in got} == set(range(60))
