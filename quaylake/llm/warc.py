@@ -46,9 +46,16 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(host.split("."))) + ")" + (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
 
 
+def whole_uri(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and host, which a plain path takes from the cluster's
+    default file system; tasks then open the same storage as Spark does."""
+    own = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(own).toString()
+
+
 def storage(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a URI; a plain path is a local one."""
-    return fs.FileSystem.from_uri(uri) if "://" in uri or uri.startswith("file:") else (fs.LocalFileSystem(), uri)
+    """The file system and path of a URI as `whole_uri` returns it."""
+    return (fs.LocalFileSystem(), uri.removeprefix("file:")) if uri.startswith("file:") else fs.FileSystem.from_uri(uri)
 
 
 def _line(text: str | None) -> str:
@@ -110,7 +117,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
                         out = system.open_output_stream(f"{root}/{name}", compression=None)
                     payload = (html or "").encode()
                     member = gzip.compress(record(page, url, payload, sha256(payload).digest(),
-                                                  None if pd.isna(ref) else int(ref)), 6, mtime=0)
+                                                  None if ref is None else int(ref)), 6, mtime=0)
                     out.write(member)
                     rows.append((url_key(url), page, name, at, len(member)))
                     at += len(member)
@@ -119,11 +126,13 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
             if out is not None:
                 out.close()
 
-    return pages.select("page_id", "url", "html", "refers_to").mapInPandas(run, CAPTURE)
+    # As text, since pandas would round a long number in a column with NULLs.
+    return pages.select("page_id", "url", "html", F.col("refers_to").cast("string")).mapInPandas(run, CAPTURE)
 
 
-def build_index(captures: DataFrame, space: Workspace) -> tuple[DataFrame, list[tuple[str, int]]]:
-    """The blocks (block, lines) and the directory: first key and number of each block.
+def build_index(captures: DataFrame, space: Workspace) -> tuple[DataFrame, list[tuple[str, int, int]]]:
+    """The blocks (block, lines) and the directory: key and page_id of the first
+    capture of each block, and its number.
 
     The directory has at most about DIRECTORY_ENTRIES entries, since blocks grow
     with the number of captures, so it fits the driver and every task."""
@@ -138,24 +147,25 @@ def build_index(captures: DataFrame, space: Workspace) -> tuple[DataFrame, list[
             while len(held) >= size:
                 rows.append(block(held[:size], part, nth))
                 held, nth = held[size:], nth + 1
-            yield pd.DataFrame(rows, columns=["first_key", "block", "lines"])
+            yield pd.DataFrame(rows, columns=["first_key", "first_page", "block", "lines"])
         if held:
-            yield pd.DataFrame([block(held, part, nth)], columns=["first_key", "block", "lines"])
+            yield pd.DataFrame([block(held, part, nth)], columns=["first_key", "first_page", "block", "lines"])
 
-    def block(lines: list, part: int, nth: int) -> tuple[str, int, bytes]:
-        return lines[0][0], part * 2**32 + nth, zlib.compress("\n".join(map(json.dumps, lines)).encode())
+    def block(lines: list, part: int, nth: int) -> tuple[str, int, int, bytes]:
+        return lines[0][0], lines[0][1], part * 2**32 + nth, zlib.compress("\n".join(map(json.dumps, lines)).encode())
 
     order = ["key", "page_id", "archive", "start"]
     blocks = space.store(captures.repartitionByRange(*order).sortWithinPartitions(*order)
                          .withColumn("part", F.spark_partition_id())
-                         .mapInPandas(run, "first_key string, block long, lines binary"), "index")
-    directory = sorted((r["first_key"], r["block"]) for r in blocks.select("first_key", "block").collect())
+                         .mapInPandas(run, "first_key string, first_page long, block long, lines binary"), "index")
+    directory = sorted(map(tuple, blocks.select("first_key", "first_page", "block").collect()))
     return blocks, directory
 
 
-def blocks_of(key: str, directory: list[tuple[str, int]], first_keys: list[str]) -> list[int]:
-    """Numbers of the blocks that may hold `key`: the last that begins before it, and those that begin with it."""
-    return [b for _, b in directory[max(bisect_left(first_keys, key) - 1, 0):bisect_right(first_keys, key)]]
+def blocks_of(capture: tuple[str, int], directory: list[tuple[str, int, int]], firsts: list[tuple[str, int]]) -> list[int]:
+    """Numbers of the blocks that may hold `capture` (key, page_id): the last that
+    begins before it, and those that begin with it."""
+    return [b for *_, b in directory[max(bisect_left(firsts, capture) - 1, 0):bisect_right(firsts, capture)]]
 
 
 def find(lines: bytes, wanted: list[tuple[str, int]]) -> list[tuple]:
@@ -165,14 +175,14 @@ def find(lines: bytes, wanted: list[tuple[str, int]]) -> list[tuple]:
     return [r for w in wanted for r in rows[bisect_left(keys, w):bisect_right(keys, w)]]
 
 
-def look_up(requests: DataFrame, blocks: DataFrame, directory: list[tuple[str, int]]) -> DataFrame:
+def look_up(requests: DataFrame, blocks: DataFrame, directory: list[tuple[str, int, int]]) -> DataFrame:
     """The captures of `requests` (url, page_id), as rows of CAPTURE."""
-    first_keys = [k for k, _ in directory]
+    firsts = [first[:2] for first in directory]
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = [(k, p, b) for k, p in zip(map(url_key, pdf["url"]), pdf["page_id"])
-                    for b in blocks_of(k, directory, first_keys)]
+                    for b in blocks_of((k, p), directory, firsts)]
             yield pd.DataFrame(rows, columns=["key", "page_id", "block"])
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
@@ -201,8 +211,10 @@ def read_captures(captures: DataFrame, folder: str) -> DataFrame:
                 named = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha256:")).hex()
                 rows.append((page, fields["WARC-Type"], int(ref[len("<urn:page:"):-1]) if ref else None,
                              None if ref else len(body), named if ref else sha256(body).hexdigest()))
-            out = pd.DataFrame(rows, columns=["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest"])
-            yield out.astype({"refers_to": "Int64", "payload_bytes": "Int64"})
+            names = ["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest"]
+            columns = dict(zip(names, zip(*rows))) if rows else dict.fromkeys(names, ())
+            yield pd.DataFrame({name: pd.array(x, "object" if name in ("record_type", "payload_digest") else "Int64")
+                                for name, x in columns.items()})
 
     # Ranges of an archive are read in order; large archives are dealt to several tasks.
     stretch = F.floor(F.col("start") / (32 << 20))
@@ -215,14 +227,15 @@ def archived(pages: DataFrame, least: int = LEAST_REVISIT) -> DataFrame:
 
     Of equal payloads of at least `least` bytes, the smallest page_id has the
     record with the payload, and the others revisit it. A NULL payload is
-    empty; a NULL URL is found under an empty key. A row that repeats another
+    empty; a NULL URL is found under an empty key; a row without a page_id has no
+    name to be asked for and is left out. A row that repeats another
     one's page_id and payload gets a record like it; one with another payload under
     the same page_id is archived like any other page. An empty table gives an
     empty result. Size and digest of a revisit are those of the record that it
     refers to."""
-    space = Workspace(pages.sparkSession, "warc")
+    space, pages = Workspace(pages.sparkSession, "warc"), pages.where("page_id is not null")
     again = space.store(revisits(pages, space, least), "revisits")
-    folder = f"{space.path}/archives"
+    folder = whole_uri(pages.sparkSession, f"{space.path}/archives")
     decided = (pages.select("page_id", "url", "html", payload_digest().alias("digest"))
                .join(again, ["page_id", "digest"], "left"))
     captures = space.store(write_archives(decided, folder), "captures")

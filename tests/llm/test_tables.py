@@ -55,6 +55,24 @@ def test_pages_are_read_back(spark):
     assert got == {1: (200, "response", None), 2: (200, "revisit", 1), 3: (200, "revisit", 1), 4: (0, "response", None)}
 
 
+def test_long_page_ids_stay_exact(spark):
+    # Above 2**53 not every number is a double. The last row has no id.
+    first = 2**62 + 1
+    rows = [(first + i, f"http://a.b/{i % 2}", "same text " * 20 if i % 3 else f"{i} " * 60) for i in range(9)] + [(None, "x", "y")]
+    got = warc.archived(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)).collect()
+    assert {r["page_id"]: r["refers_to"] for r in got} == {first + i: first + 1 if i % 3 and i > 1 else None for i in range(9)}
+
+
+def test_captures_of_one_url_are_found_in_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_CAPTURES", 100)
+    captures = spark.range(2_000).selectExpr("'com,a)/' key", "id page_id", "'x' archive", "id start", "1L length")
+    blocks, directory = warc.build_index(captures, Workspace(spark, "index"))
+    firsts = [d[:2] for d in directory]
+    assert len(directory) >= 20 and all(len(warc.blocks_of(("com,a)/", i), directory, firsts)) <= 2 for i in range(2_000))
+    asked = spark.range(0, 2_000, 7).selectExpr("id page_id", "'http://a.com' url")
+    assert warc.look_up(asked, blocks, directory).count() == asked.count()
+
+
 def test_payloads_under_one_page_id_are_all_archived(spark):
     a, b, c = "a" * 200, "b" * 300, "c" * 400
     rows = [(3, a), (3, c), (5, a), (5, b), (7, b), (7, c)]
