@@ -12,18 +12,21 @@ from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import Workspace
 from ..sources.tables import read_table
-from .text import row_number, utf8_bytes
+from .text import utf8_bytes
 
 # Permitted sequence lengths in tokens.
 CAPACITIES = (2_048, 4_096, 8_192, 16_384)
-# Pieces packed together in one task.
-LOT_PIECES = 20_000
+# Tokens packed together in one task; copies of a document that may be.
+LOT_TOKENS, MOST_COPIES = 32 << 20, 1_000
+# The tokens after a document and after a sequence, which no UTF-8 text holds.
+END, PADDING = 0xFF, 0xFE
 
 
 def training_cost(capacity: int) -> float:
@@ -83,43 +86,92 @@ def pack(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES,
     return bin_of, offset, fit[bin_of] if len(used) else bin_of
 
 
-def packed(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, lot_pieces: int = LOT_PIECES) -> DataFrame:
-    """`docs` (doc_id, row, length) cut into pieces and packed: doc_id, piece,
-    start, length, bin, offset, capacity.
-
-    A document longer than the largest capacity is cut into pieces of that
-    length and a rest. Pieces are dealt into lots at random but repeatably, and
-    each lot is packed by itself; what lots lose at their ends is less than a
-    sequence each. Every token of every row is placed once, repeated rows each
-    for themselves; NULL or negative lengths count as 0 and take no room. An
-    empty table gives an empty result."""
-    longest, capacities = max(capacities), tuple(capacities)
-    length = F.greatest(F.coalesce("length", F.lit(0)), F.lit(0)).cast("bigint")
-    last = F.greatest(F.ceil(length / longest) - 1, F.lit(0))
-    n_pieces = docs.agg(F.sum(last + 1)).first()[0] or 0
-    pieces = (docs.select("doc_id", "row", length.alias("whole"), F.explode(F.sequence(F.lit(0), last)).alias("piece"))
-              .withColumn("start", F.col("piece") * longest)
-              .withColumn("length", F.least(F.col("whole") - F.col("start"), F.lit(longest)))
-              .withColumn("lot", F.pmod(F.xxhash64("doc_id", "row", "piece"), F.lit(-(-n_pieces // lot_pieces) or 1))))
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["doc_id", "row", "piece"], ignore_index=True)
-        own, offset, capacity = pack(pdf["length"].to_numpy(), capacities)
-        return pdf.assign(bin=pdf["lot"] * 2**32 + own, offset=offset, capacity=capacity)[
-            ["doc_id", "piece", "start", "length", "bin", "offset", "capacity"]]
-
-    return pieces.groupBy("lot").applyInPandas(
-        run, "doc_id long, piece long, start long, length long, bin long, offset long, capacity long")
-
-
-def byte_tokens(docs: DataFrame) -> DataFrame:
-    """doc_id, row and length in tokens of a byte-level vocabulary: one for each
-    UTF-8 byte and one that ends the text."""
-    return docs.select("doc_id", row_number(),
-                       (utf8_bytes(F.col("text")) + 1).alias("length"))
-
-
-def document_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in the training sequences."""
-    space = Workspace(spark, "packing")
-    return packed(space.store(byte_tokens(read_table(spark, folder, "documents")), "lengths"))
+def text_pieces(docs: DataFrame, longest: int) -> DataFrame:
+    """doc_id, copy, start and tokens: the tokens of every text, cut into pieces of
+    at most `longest`. A text ends with a token of its own, so NULL and empty ones
+    have one."""
+    tokens = F.col("tokens")
+    starts = F.sequence(F.lit(0), F.octet_length(tokens) - 1, F.lit(longest))
+    pieces = F.transform(starts, lambda i: F.struct(i.cast("long").alias("start"), F.substring(tokens, i + 1, F.lit(longest)).alias("tokens")))
+    return (docs.select("doc_id", "copy", F.concat(F.coalesce("text", F.lit("")).cast("binary"), F.lit(bytes([END]))).alias("tokens"))
+            .select("doc_id", "copy", F.explode(pieces).alias("piece")).select("doc_id", "copy", "piece.*"))
+
+
+def separate_copies(docs: DataFrame, space: Workspace, most: int = MOST_COPIES) -> DataFrame:
+    """doc_id, text and copy: a number that tells apart the rows of documents
+    that occur more than `most` times, and 0 for all others.
+
+    Such documents are counted, and made anew from one of their rows, so their
+    copies can be dealt to many tasks and are dealt alike in every run."""
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.withColumn("document", F.xxhash64("doc_id", "text"))
+    many = space.store(rows.groupBy("document").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most), "many")
+    if many.isEmpty():
+        return rows.select("doc_id", "text", F.lit(0).cast("long").alias("copy"))
+    few = rows.join(many, "document", "left_anti")
+    one = rows.join(many, "document").groupBy("document").agg(
+        F.first(F.struct("doc_id", "text")).alias("own"), F.first("n").alias("n"))
+    copies = one.select("own.*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))).alias("copy"))
+    return few.select("doc_id", "text", F.lit(0).cast("long").alias("copy")).unionByName(copies)
+
+
+def training_sequences(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, lot_tokens: int = LOT_TOKENS) -> DataFrame:
+    """The texts of `docs` (doc_id, text) as training sequences.
+
+    A token is a byte of the text in UTF-8, which never uses the bytes END and
+    PADDING. Result: sequence (its number), capacity, tokens (one byte each, padded
+    to the capacity), n_tokens (without padding), and for every piece in it, in
+    order, doc_ids, starts (its place in the document) and offsets (its place in the
+    sequence). Documents longer than the largest capacity are cut into pieces of
+    that length and a rest.
+
+    Pieces are dealt into lots at random but by their content, so the layout does
+    not depend on how the table is split; each lot is packed by itself. Every token
+    of every row is placed once, repeated rows each for themselves. An empty table
+    gives an empty result; other columns are not read."""
+    capacities = tuple(sorted(capacities))
+    total = docs.agg(F.sum(utf8_bytes(F.col("text")) + 1)).first()[0] or 0
+    lot = F.pmod(F.xxhash64("doc_id", "copy", "start", "print"), F.lit(-(-total // lot_tokens) or 1))
+    pieces = text_pieces(separate_copies(docs, Workspace(docs.sparkSession, "packing")), capacities[-1])
+    schema = pa.schema([("sequence", pa.int64()), ("capacity", pa.int32()), ("tokens", pa.binary()), ("n_tokens", pa.int32()),
+                        ("doc_ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64())), ("offsets", pa.list_(pa.int32()))])
+
+    def run(own: pa.Table) -> pa.Table:
+        own = own.sort_by([(c, "ascending") for c in ("doc_id", "copy", "start", "print")])
+        length = pc.binary_length(own["tokens"]).to_numpy()
+        sequence, offset, capacity = pack(length, capacities)
+        order = np.lexsort((offset, sequence))
+        sizes = capacity[order][np.unique(sequence[order], return_index=True)[1]]
+        ends = np.cumsum(sizes)
+        tokens = np.full(ends[-1], PADDING, np.uint8)
+        at = (ends - sizes)[sequence] + offset
+        for place, n, piece in zip(at.tolist(), length.tolist(), own["tokens"]):
+            tokens[place:place + n] = np.frombuffer(piece.as_buffer(), np.uint8)
+        bounds = pa.array(np.r_[0, np.cumsum(np.bincount(sequence))], pa.int32())
+
+        def lists(values: pa.Array, kind: pa.DataType) -> pa.Array:
+            return pa.ListArray.from_arrays(bounds, values.take(order).cast(kind))
+
+        return pa.table([
+            pa.array(own["lot"][0].as_py() * 2**32 + np.arange(len(sizes))), pa.array(sizes, pa.int32()),
+            pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(np.r_[0, ends].astype(np.int32)), pa.py_buffer(tokens)]),
+            pa.array(np.bincount(sequence, length), pa.int32()), lists(own["doc_id"].combine_chunks(), pa.int64()),
+            lists(own["start"].combine_chunks(), pa.int64()), lists(pa.array(offset), pa.int32())], schema=schema)
+
+    return (pieces.withColumn("print", F.xxhash64("tokens")).withColumn("lot", lot).groupBy("lot").applyInArrow(
+        run, "sequence long, capacity int, tokens binary, n_tokens int, doc_ids array<long>, starts array<long>, offsets array<int>"))
+
+
+def packed_pieces(sequences: DataFrame) -> DataFrame:
+    """doc_id, start and tokens of every piece of `sequences`; the pieces of a
+    document, in order of `start`, are its text and the token END."""
+    piece = F.posexplode(F.arrays_zip("doc_ids", "starts", "offsets")).alias("i", "piece")
+    end = F.coalesce(F.get("offsets", F.col("i") + 1), F.col("n_tokens"))
+    return (sequences.select("tokens", "n_tokens", "offsets", piece)
+            .select(F.col("piece.doc_ids").alias("doc_id"), F.col("piece.starts").alias("start"),
+                    F.substring(F.col("tokens"), F.col("piece.offsets") + 1, end - F.col("piece.offsets")).alias("tokens")))
+
+
+def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as training sequences."""
+    return training_sequences(read_table(spark, folder, "documents"))

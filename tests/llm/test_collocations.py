@@ -36,8 +36,10 @@ def plain(rows, most_words, least, most):
 @pytest.mark.parametrize("slice_words,dense", [(10**6, 10**6), (300, 1), (2_000, 20)])
 def test_phrases_equal_plain_counts(spark, monkeypatch, slice_words, dense):
     monkeypatch.setattr(collocations, "SLICE_WORDS", slice_words)
+    monkeypatch.setattr(collocations, "MERGED_WORDS", 2 * slice_words)
     monkeypatch.setattr(collocations, "DENSE_PAIRS", dense)
     monkeypatch.setattr(collocations, "TILE", 4)
+    monkeypatch.setattr(collocations, "ROW_PAIRS", 50)
     r = np.random.default_rng(2)
     words = np.array(["The", "the", "port", "of", "call", "Été", "été", "tide", "a", "b."] + [f"w{i}" for i in range(30)])
     rows = [("en" if i % 3 else None, " ".join(words[np.minimum(r.exponential(5, r.integers(0, 40)).astype(int), 39)])

@@ -4,6 +4,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quaylake.llm import exact_dedup, language, mixing, neighbours, simhash, warc
@@ -106,10 +107,19 @@ def test_one_very_long_vector_hides_no_neighbours(spark, length):
 def test_pipeline_on_odd_rows(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     got = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    ids = {r["doc_id"] for r in got}
+    ids = {i for r in got for i in r["doc_ids"]}
     assert ids and not ids & {20, 21, 25}  # no letter, no language
 
 
+def test_columns_of_any_name_pass_the_stages_unchanged(spark, docs):
+    names = ["line", "score", "lang_pred", "copy", "times", "own", "row", "lot", "target", "start", "before"]
+    given = docs.drop("row").select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, given, "")
+        assert left.columns == given.columns and left.subtract(given).isEmpty() and not left.isEmpty()
+        assert stage(spark, given.limit(0), "").isEmpty()
+
+
 def test_languages_of_odd_rows(docs):
     got = {r["doc_id"]: r["lang_pred"] for r in language.labelled(docs, language.learn(docs)).collect()}
     assert all(got[i] == ("en" if i < 10 else "fr") for i in range(20))
