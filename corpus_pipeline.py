@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Every stage reads what the one before it wrote. The first four return rows
-with the columns of `documents`; the last returns each document's place in the
-training sequences."""
+with the columns of `documents`, whatever their names; the last returns training
+sequences."""
 
 from __future__ import annotations
 
@@ -10,33 +10,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaylake.llm import exact_dedup, language, mixing, packing, simhash
+from quaylake.llm.text import WORD
 from quaylake.operators.joins import without_keys
 from quaylake.session import Workspace
 from quaylake.sources.tables import read_table
 
 
 def numbered(docs: DataFrame, label: str) -> DataFrame:
-    """`docs` written once with a number for each row in `line`, so decisions
-    on single rows hold even where a document occurs twice."""
-    return Workspace(docs.sparkSession, label).store(
-        docs.withColumn("line", F.monotonically_increasing_id()), "numbered")
+    """Each row of `docs` whole in `own`, beside its doc_id and text and a number in
+    `line`. Written once, so decisions on single rows hold even where a document
+    occurs twice. Other columns of `docs` may have any name: they are only in `own`."""
+    stored = Workspace(docs.sparkSession, label).store(
+        docs.select(F.struct("*").alias("own"), F.monotonically_increasing_id().alias("line")), "numbered")
+    return stored.select("own", "line", "own.doc_id", "own.text")
 
 
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """`docs` without the rows whose `line` is in `dropped`; only the dropped
+    """The rows in `own` without those whose `line` is in `dropped`; only the dropped
     numbers travel, and texts stay where they lie while those are few."""
-    return without_keys(docs, dropped, "line", dropped.count()).drop("line")
+    return without_keys(docs.select("own", "line"), dropped, "line", dropped.count()).select("own.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a letter stay, if the corpus knows any language. Text in a
-    language that it does not know is taken for one that it knows, and stays too."""
-    found = language.labelled(docs, language.learn(docs))
-    return found.where(F.col("score") > 0).select(docs.columns)
+    language that it does not know is taken for one that it knows, and stays too.
+    NULL and empty texts go; repeated rows are judged alike; an empty table stays empty."""
+    found = language.labelled(docs.select(F.struct("*").alias("own"), "text"), language.learn(docs))
+    return found.where(F.col("score") > 0).select("own.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group with the same text stays."""
+    """One document of each group with the same text stays, also of NULL and empty
+    texts and of wholly repeated rows. An empty table stays empty."""
     rows = numbered(docs, "pipeline-copies")
     found = exact_dedup.exact_duplicates(rows, row_col="line")
     dropped = Workspace(spark, "pipeline-copies").store(
@@ -45,7 +50,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group stays."""
+    """One document of each near-duplicate group stays; texts without words, NULL
+    ones too, are a group. An empty table stays empty."""
     rows = numbered(docs, "pipeline-near-copies")
     found = simhash.near_duplicates(rows, row_col="line")
     dropped = Workspace(spark, "pipeline-near-copies").store(
@@ -54,18 +60,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated as the target weights of their sources ask. Rows that
-    are equal in doc_id, source and text are repeated alike."""
-    rows = docs.withColumn("line", F.xxhash64("doc_id", "source", "text"))
-    sizes = Workspace(spark, "pipeline-mix").store(mixing.document_sizes(rows, row_col="line"), "sizes")
-    times = mixing.mixed(sizes).groupBy(F.col("row").alias("line")).agg(F.max("times").alias("times"))
-    return (rows.join(times, "line").withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("times"))))
-            .select(docs.columns))
+    """Documents repeated as the target weights of their sources ask. Texts stay where
+    they lie; rows that are equal in doc_id, source and text are repeated alike. A NULL
+    source is one of its own; an empty table stays empty."""
+    sizes = Workspace(spark, "pipeline-mix").store(mixing.document_sizes(docs), "sizes")
+    rows = docs.select(F.struct("*").alias("own"), "doc_id", mixing.text_print().alias("row"), "source")
+    times = mixing.with_times(rows, *mixing.mix_plan(sizes), F.coalesce(F.col("own.text").rlike(WORD), F.lit(False)))
+    return times.select("own", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("own.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document's place in the training sequences."""
-    return packing.packed(Workspace(spark, "pipeline-packing").store(packing.byte_tokens(docs), "lengths"))
+    """All documents as training sequences; NULL and empty texts and repeated rows
+    have their place too. An empty table gives no sequence."""
+    return packing.training_sequences(docs)
 
 
 STAGES = [
