@@ -24,8 +24,10 @@ from ..sources.tables import read_table
 from .prefix_sums import prefix_sums
 
 MOST_WORDS, LEAST_COUNT, MOST_PHRASES = 5, 100, 2_000
-# Words of a slice of text, side of a tile, and pairs from which on a tile is counted densely.
-SLICE_WORDS, TILE, DENSE_PAIRS = 2_000_000, 1_024, 65_536
+# Words of a slice of text, and of slices once they are merged.
+SLICE_WORDS, MERGED_WORDS = 2_000_000, 2_000_000
+# Side of a tile, pairs from which on a tile is counted densely, and pairs of a stored row.
+TILE, DENSE_PAIRS, ROW_PAIRS = 1_024, 65_536, 65_536
 # Small letters; tabs separate words like spaces, and a line feed stands for all that ends a piece.
 _FOLDED = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else 10 if c in b".,;:!?\n\x0b\x0c\r" else c for c in range(256))
 
@@ -42,8 +44,8 @@ class Numbers(dict):
 
 
 def text_slices(docs: DataFrame) -> DataFrame:
-    """slice, lang, at (a number for each word in order, -1 between pieces), and the
-    slice's distinct words with their counts."""
+    """slice_id, lang, at (a number for each word in order, -1 between pieces), and the
+    slice's distinct words with their counts; `base` is the number of the first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_slices: dict[str, tuple[Numbers, list[np.ndarray]]] = {}
         n_words = 0
@@ -70,60 +72,69 @@ def text_slices(docs: DataFrame) -> DataFrame:
 
     return (docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
             .mapInArrow(run, "lang string, at binary, word array<string>, n array<long>")
-            .withColumn("slice_id", F.monotonically_increasing_id()))
+            .select(F.monotonically_increasing_id().alias("slice_id"), F.lit(0).alias("base"), "*"))
 
 
-def numbered_pairs(a: np.ndarray, b: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def numbered_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A number for every pair, equal pairs alike, and the place of one pair of each number.
 
-    `a` and `b` are numbers by frequency, so the tiles near the corner hold most
-    pairs. `own` tells pairs apart within the slice."""
-    number, first, n = np.empty(len(a), np.int64), [], 0
-    corner = (a < 64 * TILE) & (b < 64 * TILE)
-    tile = np.where(corner, a // TILE * 64 + b // TILE, 64 * 64)
+    `a` and `b` are numbers by frequency, so the tiles near the corner hold most pairs."""
+    number, first, n = np.empty(len(a), np.int32), [], 0
+    tile = np.where((a < 64 * TILE) & (b < 64 * TILE), a // TILE * 64 + b // TILE, 64 * 64).astype(np.int16)
     dense = np.flatnonzero(np.bincount(tile, minlength=64 * 64 + 1)[:-1] >= DENSE_PAIRS)
     for t in dense:
         at = np.flatnonzero(tile == t)
         cell = a[at] % TILE * TILE + b[at] % TILE
         cells = np.flatnonzero(np.bincount(cell, minlength=TILE * TILE))
         table = np.empty(TILE * TILE, np.int64)
-        table[cells] = np.arange(len(cells))
-        number[at] = n + table[cell]
+        table[cells] = np.arange(n, n + len(cells))
+        number[at] = table[cell]
         table[cell] = at
         first.append(table[cells])
         n += len(cells)
     at = np.flatnonzero(~np.isin(tile, dense))
-    _, place, which = np.unique(own[at], return_index=True, return_inverse=True)
+    _, place, which = np.unique(a[at].astype(np.int64) << 32 | b[at], return_index=True, return_inverse=True)
     number[at] = n + which
     return number, np.concatenate([*first, at[place]])
 
 
 def paired(slices: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The slices one word up: `at` numbers the pairs of frequent neighbours, and a,
-    b and n tell each pair's parts and count. `frequent` has slice_of, old (a number
-    in the slice) and id (the number by frequency)."""
+    """The slices one word up, those with the same `merged` as one: `at` numbers the
+    pairs of frequent neighbours, and a, b and n tell each pair's parts and count. The
+    pairs of a slice fill several rows, the first of which has `at`.
+
+    `slices` has merged, slice_id and at; `frequent` has into (a value of merged),
+    slice_of, old (a number in the slice) and id (the number by frequency)."""
+    schema = pa.schema([("slice_id", pa.int64()), ("base", pa.int32()), ("at", pa.binary()), *((x, pa.list_(pa.int64())) for x in ("a", "b", "n"))])
+
     def run(own: pa.Table, found: pa.Table) -> pa.Table:
-        rows = {"slice_id": [], "at": [], "a": [], "b": [], "n": []}
-        if own.num_rows and found.num_rows:
-            at = np.frombuffer(own["at"][0].as_py(), np.int32)
-            old = found["old"].to_numpy()
-            ids = np.full(max(at.max(), old.max()) + 2, -1, np.int64)  # the last is for -1
-            ids[old] = found["id"].to_numpy()
-            by_rank = ids[at]
-            here = np.flatnonzero((by_rank[:-1] >= 0) & (by_rank[1:] >= 0))
-            a, b = by_rank[here], by_rank[here + 1]
-            number, first = numbered_pairs(a, b, at[here].astype(np.int64) * len(ids) + at[here + 1])
-            new = np.full(len(at), -1, np.int32)
-            new[here] = number
-            new = new[(new >= 0) | (np.roll(new, 1) >= 0)]  # one -1 is enough between phrases
-            if len(here):
-                rows = {"slice_id": own["slice_id"].to_pylist(), "at": [new.tobytes()], "a": [a[first]], "b": [b[first]],
-                        "n": [np.bincount(number)]}
-        return pa.table(rows, pa.schema([("slice_id", pa.int64()), ("at", pa.binary()), *(
-            (x, pa.list_(pa.int64())) for x in ("a", "b", "n"))]))
-
-    return (slices.select("slice_id", "at").groupBy("slice_id").cogroup(frequent.groupBy("slice_of"))
-            .applyInArrow(run, "slice_id long, at binary, a array<long>, b array<long>, n array<long>"))
+        ids, known = np.unique(found["id"].to_numpy(), return_inverse=True)
+        of, old = found["slice_of"].to_numpy(), found["old"].to_numpy()
+        parts = []
+        for slice_id, at in zip(own["slice_id"].to_pylist(), own["at"]):
+            at, mine = np.frombuffer(at.as_py(), np.int32), of == slice_id
+            here = np.full(max(at.max(initial=0), old.max(initial=0)) + 2, -1, np.int32)  # the last is for -1
+            here[old[mine]] = known[mine]
+            parts += [here[at], np.array([-1], np.int32)]
+        if not parts:
+            return schema.empty_table()
+        by_rank = np.concatenate(parts)
+        here = np.flatnonzero((by_rank[:-1] >= 0) & (by_rank[1:] >= 0))
+        if not len(here):
+            return schema.empty_table()
+        a, b = by_rank[here], by_rank[here + 1]
+        number, first = numbered_pairs(a, b)
+        new = np.full(len(by_rank), -1, np.int32)
+        new[here] = number
+        new = new[(new >= 0) | (np.roll(new, 1) >= 0)]  # one -1 is enough between phrases
+        base = range(0, len(first), ROW_PAIRS)
+        return pa.table({"slice_id": [own["slice_id"][0].as_py()] * len(base), "base": base,
+                         "at": [new.tobytes(), *[None] * (len(base) - 1)],
+                         **{name: [x[i:i + ROW_PAIRS] for i in base]
+                            for name, x in (("a", ids[a[first]]), ("b", ids[b[first]]), ("n", np.bincount(number)))}}, schema)
+
+    return (slices.groupBy("merged").cogroup(frequent.groupBy("into"))
+            .applyInArrow(run, "slice_id long, base int, at binary, a array<long>, b array<long>, n array<long>"))
 
 
 def frequent_phrases(docs: DataFrame, most_words: int, least: int, space: Workspace) -> tuple[list[DataFrame], DataFrame]:
@@ -136,14 +147,17 @@ def frequent_phrases(docs: DataFrame, most_words: int, least: int, space: Worksp
     slices = space.store(text_slices(docs), "slices-1")
     totals = space.store(slices.groupBy("lang").agg(F.sum(F.aggregate("n", F.lit(0).cast("long"), lambda x, n: x + n))
                                                     .alias("total")), "totals")
+    # Slices of a language are merged at random once words have their numbers: larger ones repeat more pairs.
+    slices = lookup_join(slices, totals, "lang", salt_source="slice_id").withColumn("merged", F.concat_ws(
+        " ", F.pmod(F.xxhash64("slice_id"), F.ceil(F.col("total") / MERGED_WORDS)), "lang"))
     found = []
     for words in range(1, most_words + 1):
-        key = ["lang", "word"] if words == 1 else ["a", "b"]
-        of_slice, of_entry = (["slice_id", "lang"], ["word", "n"]) if words == 1 else (["slice_id"], ["a", "b", "n"])
-        held = (slices.select(*of_slice, F.posexplode(F.arrays_zip(*of_entry)).alias("old", "entry"))
+        key, entry, of_slice = (["lang", "word"], ["word", "n"], ["merged", "slice_id", "base", "lang"]) if words == 1 else (
+            ["a", "b"], ["a", "b", "n"], ["merged", "slice_id", "base"])
+        held = (slices.select(*of_slice, F.posexplode(F.arrays_zip(*entry)).alias("old", "entry"))
                 .select(*of_slice, "old", "entry.*"))
-        counts = held.groupBy(*key).agg(F.sum("n").alias("count")).where(F.col("count") >= least)
-        counts = space.store(counts.withColumn("down", -F.col("count")), f"counts-{words}")
+        counts = space.store(held.groupBy(*key).agg(F.sum("n").alias("count")).where(F.col("count") >= least)
+                             .withColumn("down", -F.col("count")), f"counts-{words}")
         ranked = space.store(prefix_sums(counts, ["down", *key], "count", Workspace(docs.sparkSession, f"ranks-{words}"))
                              .select(F.col("nth").alias("id"), *key, "count"), f"ranked-{words}")
         if words == 1:
@@ -153,8 +167,11 @@ def frequent_phrases(docs: DataFrame, most_words: int, least: int, space: Worksp
             own = longer(ranked, found[-1])
         found.append(space.store(own, f"phrases-{words}"))
         if words < most_words:
-            slices = space.store(paired(slices, held.join(ranked, key).select(F.col("slice_id").alias("slice_of"), "old", "id")), f"slices-{words + 1}")
-            space.drop(f"slices-{words}")
+            numbers = held.join(ranked.drop("count"), key).select(
+                F.col("merged").alias("into"), F.col("slice_id").alias("slice_of"), (F.col("base") + F.col("old")).alias("old"), "id")
+            slices = space.store(paired(slices.where("at is not null").select("merged", "slice_id", "at"), numbers), f"slices-{words + 1}")
+            slices = slices.withColumn("merged", F.col("slice_id").cast("string"))
+        space.drop(f"slices-{words}")
     return found, totals
 
 

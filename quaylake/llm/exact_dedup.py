@@ -80,8 +80,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      row_col: str | None = None, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
     """Every row of `docs` with the document that stays in its place.
 
-    The lower half of the id range is taken as the stored snapshot and the
-    upper half as the new delivery. Texts are equal when they match after
+    The half of the rows with the smaller ids is taken as the stored snapshot and
+    the other half as the new delivery. Texts are equal when they match after
     every run of white space becomes one space; NULL counts as empty. Of
     equal texts the smallest `doc_id` stays; of wholly repeated rows, one.
     An empty table gives an empty result. Result: doc_id, row, keep_id,
@@ -89,16 +89,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     is taken from `row_col` if the rows are numbered already."""
     space = Workspace(docs.sparkSession, "exact-dedup")
     prints = space.store(text_prints(docs, id_col, text_col, row_col), "prints")
-    low, high = prints.agg(F.min("doc_id"), F.max("doc_id")).first()
-    cut = 0 if low is None else (low + high) // 2
+    cut = prints.agg(F.percentile_approx("doc_id", 0.5)).first()[0] or 0
     prints = prints.withColumn("stored", F.coalesce(F.col("doc_id") <= cut, F.lit(True)))
 
     old = space.store(text_groups(prints.where("stored")), "old-groups")
-    n_buckets = -(-old.count() // bucket_texts) or 1
+    fresh = space.store(text_groups(prints.where("not stored")), "fresh-groups")
+    n_buckets = -(-max(old.count(), fresh.count()) // bucket_texts) or 1
     snapshot = space.store(with_bucket(old, n_buckets), "snapshot")
     filters = space.store(snapshot_filters(snapshot), "filters")
 
-    new = space.store(with_bucket(text_groups(prints.where("not stored")), n_buckets), "new-groups")
+    new = with_bucket(fresh, n_buckets)
     positives = screened(new, filters).where("maybe").select("bucket", "key", "digest")
     exact = snapshot.select("bucket", "key", "digest", F.col("first").alias("old_first"), F.col("n").alias("old_n"))
     found = space.store(positives.join(exact, ["bucket", "key", "digest"])

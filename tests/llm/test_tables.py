@@ -35,6 +35,16 @@ def test_exact_duplicates(docs):
         (20, 20, 2), (21, 20, 2), (22, 22, 3), (23, 22, 3)}
 
 
+def test_outlying_id_does_not_fill_one_bucket(spark, monkeypatch):
+    most = []
+    screened = exact_dedup.screened
+    monkeypatch.setattr(exact_dedup, "screened", lambda batch, filters: most.append(
+        max(r["count"] for r in batch.groupBy("bucket").count().collect())) or screened(batch, filters))
+    rows = spark.range(4_000).selectExpr("if(id = 0, 0, id + 1000000) doc_id", "concat('text ', id % 3900) text")
+    got = exact_dedup.exact_duplicates(rows, bucket_texts=100)
+    assert got.where("kept").count() == 3_900 and most[0] < 200
+
+
 def test_near_duplicates_keep_one_of_each_group(docs):
     got = simhash.near_duplicates(docs).collect()
     assert len(got) == 27 and sum(r["kept"] for r in got) == len({r["component_id"] for r in got})
