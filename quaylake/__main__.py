@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     load = sub.add_parser("load", help="land, convert, check and load every year; print the report")
     load.add_argument("--tables", required=True, help="folder holding the input tables")
     load.add_argument("--lake", help="folder of a lasting lake (default: a new one under spark.checkpoint.dir)")
-    zips = sub.add_parser("load-archives", help="load chosen years from ZIP archives; print each year's outcome")
+    zips = sub.add_parser("load-archives", help="load chosen years from ZIP archives; print the report")
     zips.add_argument("--archives", required=True, help="folder with the ZIP archives, at any depth")
     zips.add_argument("--lake", required=True, help="folder of the lasting lake")
     zips.add_argument("--year", required=True, type=int, action="append", help="a year to load; may be repeated")
@@ -49,8 +49,8 @@ def main(argv: list[str] | None = None) -> None:
         report.orderBy("dataset", "batch_year", "stage").show(report.count(), truncate=False)
         print(f"facts in database {facts.db}")
     elif args.command == "load-archives":
-        for outcome in archive_load.load_archive_years(spark, args.archives, args.lake, args.year):
-            print(outcome)
+        _, report = archive_load.refresh_years(spark, args.archives, args.lake, args.year)
+        report.orderBy("dataset", "batch_year", "stage").show(report.count(), truncate=False)
     else:
         _job(args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
 

@@ -51,9 +51,10 @@ def year_text(landed_lines: DataFrame, bronze: DataFrame, ds: Dataset) -> DataFr
             .unionByName(archives.as_lines_table(from_archives).drop("dataset")))
 
 
-def land_archives(inputs: RunInputs, lake_root: str) -> DataFrame:
-    """Fetch and land the requested archives; the landing report, stored."""
-    return archives.landing(inputs.manifest, inputs.store, lake_root).transform(checkpointed)
+def land_archives(inputs: RunInputs, lake_root: str) -> tuple[DataFrame, DataFrame]:
+    """Fetch and land the requested archives; the landing report and the landed lines, both stored."""
+    landing, lines = archives.landing(inputs.manifest, inputs.store, lake_root)
+    return landing.transform(checkpointed), lines
 
 
 def load_all_years(spark: SparkSession, inputs: RunInputs, fact_store: FactStore) -> dict:
@@ -61,10 +62,9 @@ def load_all_years(spark: SparkSession, inputs: RunInputs, fact_store: FactStore
     seed = {BERTHING.name: inputs.berthing_fact, CARGO.name: inputs.cargo_fact}
     fact_store.create(seed)
     root = fact_store.root
-    landing = land_archives(inputs, root)
-    # Bronze landed by this or an earlier run of the same lake: a year whose
-    # archive is missing today keeps the text landed before.
-    bronze = archives.read_bronze(spark, root)
+    landing, landed = land_archives(inputs, root)
+    # A year whose archive is missing today keeps the text landed before.
+    bronze = archives.landed_text(landed, root)
     for ds, lines in ((BERTHING, inputs.berthing_lines), (CARGO, inputs.cargo_lines)):
         years_to_silver(year_text(lines, bronze, ds), ds, root)
     berthing, b_out = load_berthing_years(fact_store.table(BERTHING), lake.read_silver(spark, root, BERTHING))
@@ -82,13 +82,17 @@ def report(spark: SparkSession, landing: DataFrame, outcomes: list[YearOutcome])
     fetch = (landing.groupBy("dataset", "batch_year")
              .agg(F.count(F.lit(1)).alias("requested"),
                   F.count(F.when(F.col("status") == "landed", 1)).alias("landed"),
-                  F.array_join(F.array_sort(F.collect_list(
-                      F.when(F.col("status") != "landed", F.concat_ws(" ", "status", "uri")))), "; ")
-                  .alias("problems"))
+                  F.min(F.when(F.col("status") != "landed", F.concat_ws(" ", "status", "uri"))).alias("first"))
              .select("dataset", "batch_year", F.lit("fetch").alias("stage"),
                      F.when(F.col("landed") == F.col("requested"), "ok").otherwise("failed").alias("status"),
                      F.col("landed").cast("bigint").alias("n_rows"),
-                     F.when(F.col("landed") != F.col("requested"), F.col("problems")).alias("error")))
+                     F.when(F.col("landed") != F.col("requested"), F.concat(
+                         F.col("requested") - F.col("landed"), F.lit(" archives not landed, the first: "), "first")).alias("error")))
+    return fetch.unionByName(spark.createDataFrame(outcome_rows(outcomes), REPORT_SCHEMA))
+
+
+def outcome_rows(outcomes: list[YearOutcome]) -> list[tuple]:
+    """Rows of the report on silver, check and apply for every year with data."""
     rows = []
     for o in outcomes:
         if o.n_rows == 0:
@@ -98,7 +102,14 @@ def report(spark: SparkSession, landing: DataFrame, outcomes: list[YearOutcome])
                      o.n_rejected, None if o.n_rejected == 0 else f"{o.n_rejected} rows rejected"))
         rows.append((o.dataset, o.batch_year, "apply", "ok" if o.applied else "skipped",
                      o.n_rows if o.applied else 0, None if o.applied else "year not applied: rows rejected"))
-    return fetch.unionByName(spark.createDataFrame(rows, REPORT_SCHEMA))
+    return rows
+
+
+def record_report(report: DataFrame, lake_root: str) -> DataFrame:
+    """Store a run's report and add it to the lake's `load_report`, so failed years can be looked up later."""
+    report = stored(report, "load-report")
+    report.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(f"{lake_root}/load_report")
+    return report
 
 
 def run(spark: SparkSession, folder: str, lake_root: str | None = None) -> tuple[FactStore, DataFrame]:
@@ -106,10 +117,7 @@ def run(spark: SparkSession, folder: str, lake_root: str | None = None) -> tuple
     inputs = RunInputs.from_folder(spark, folder)
     fact_store = open_store(spark, lake_root) if lake_root else new_store(spark, "run")
     out = load_all_years(spark, inputs, fact_store)
-    # Every run adds its report to the lake, so failed years can be looked up later.
-    outcome = stored(report(spark, out["landing"], out["outcomes"]), "load-report")
-    outcome.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(f"{fact_store.root}/load_report")
-    return fact_store, outcome
+    return fact_store, record_report(report(spark, out["landing"], out["outcomes"]), fact_store.root)
 
 
 def multi_year_load(spark: SparkSession, folder: str) -> DataFrame:

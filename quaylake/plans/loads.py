@@ -28,7 +28,7 @@ from ..operators.constraints import known_berthings, quarantine_reasons
 from ..operators.joins import without_keys
 from ..operators.normalize import CARGO_NORMALIZE_SQL, bind_fields, stored_headers, typed, typed_sql
 from ..operators.upsert import as_fact, fact_cols_sql
-from ..session import folder_names, run_dir, stored
+from ..session import checkpointed, folder_names, run_dir, stored
 from ..sources import archives, lake, tables
 from ..specs import BERTHING, CARGO, Dataset, fact_type
 
@@ -87,14 +87,14 @@ def delimited_scan(spark: SparkSession, lake_root: str, ds: Dataset, year: int)
     """One landed bronze year of a dataset read back as text: file_path,
     batch_year, line_no and one string column per spec column, bound through
     each file's own header (so files with other column orders agree)."""
-    bronze = archives.read_bronze(spark, lake_root, ds.name, year)
+    bronze = archives.read_bronze(spark, lake_root, ds.name, [year])
     return bind_fields(archives.as_lines_table(bronze).drop("dataset"), ds)
 
 
 def landed_cargo_text(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
     """The cargo text of one year, landed from its archives and read back as one text column per field."""
     root = run_dir(spark, "bronze")
-    archives.land(archives.extract(tables.port_archives(spark, folder)), root)
+    archives.land(archives.extract(tables.port_archives(spark, folder)).transform(checkpointed), root)
     return delimited_scan(spark, root, CARGO, year)
 
 

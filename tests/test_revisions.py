@@ -51,10 +51,10 @@ def test_an_older_year_arriving_last_keeps_newer_rows(spark):
 
 
 def test_chosen_years_from_a_folder_in_a_lasting_lake(spark, tmp_path):
-    def zipped(name, rows):
+    def zipped(name, rows, member="a.txt"):
         data = io.BytesIO()
         with zipfile.ZipFile(data, "w") as z:
-            z.writestr("a.txt", "\n".join([";".join(BERTHING.raw_headers)] + [f"{k};{v}" for k, v in rows]))
+            z.writestr(member, "\n".join([";".join(BERTHING.raw_headers)] + [f"{k};{v}" for k, v in rows]))
         (tmp_path / "zips" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "zips" / name).write_bytes(data.getvalue())
 
@@ -77,3 +77,17 @@ def test_chosen_years_from_a_folder_in_a_lasting_lake(spark, tmp_path):
         assert got == {1: "old", 2: "new", 3: "new"}
     assert spark.read.parquet(f"{root}/landing_errors").count() == 2
     assert spark.read.parquet(f"{root}/year_outcomes").where("applied").count() == 3
+
+    # The archive comes again, its only member under another name and with other values.
+    zipped("south/2024Atracacao.zip", [(2, "newer"), (4, "newer")], "b.txt")
+    for _ in range(2):
+        outcomes, report = archive_load.refresh_years(spark, f"{tmp_path}/zips", root, [2024, 2022])
+        got = {r["id_atracacao"]: r["cd_tup"] for r in store.table(BERTHING).collect()}
+        assert got == {1: "old", 2: "newer", 3: "new", 4: "newer"}
+    rows = {(r["dataset"], r["batch_year"], r["stage"]): (r["status"], r["n_rows"]) for r in report.collect()}
+    left_out = {"silver": ("skipped", 0), "check": ("skipped", 0), "apply": ("skipped", 0)}
+    want = {("atracacao", 2022): {"fetch": ("missing", 0), **left_out}, ("carga", 2022): {"fetch": ("missing", 0), **left_out},
+            ("carga", 2024): {"fetch": ("failed", 0), **left_out},
+            ("atracacao", 2024): {"fetch": ("ok", 1), "silver": ("ok", 2), "check": ("ok", 0), "apply": ("ok", 2)}}
+    assert rows == {(*key, stage): value for key, stages in want.items() for stage, value in stages.items()}
+    assert spark.read.parquet(f"{root}/load_report").count() == 3 * 8 + 2 * 16
