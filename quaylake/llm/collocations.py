@@ -28,6 +28,8 @@ MOST_WORDS, LEAST_COUNT, MOST_PHRASES = 5, 100, 2_000
 SLICE_WORDS, MERGED_WORDS = 1_000_000, 1_000_000
 # Side of a tile, pairs from which on a tile is counted densely, and pairs of a stored row.
 TILE, DENSE_PAIRS, ROW_PAIRS = 1_024, 65_536, 65_536
+# Most bytes of a table of phrases that is sent to every task.
+BROADCAST_BYTES = 32 << 20
 # Small letters; tabs separate words like spaces, and a line feed stands for all that ends a piece.
 _FOLDED = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else 10 if c in b".,;:!?\n\x0b\x0c\r" else c for c in range(256))
 
@@ -167,7 +169,7 @@ def frequent_phrases(docs: DataFrame, most_words: int, least: int, space: Worksp
             own = longer(ranked, found[-1])
         found.append(space.store(own, f"phrases-{words}"))
         if words < most_words:
-            numbers = held.join(ranked.drop("count"), key).select(
+            numbers = held.join(if_small(ranked.drop("count")), key).select(
                 F.col("merged").alias("into"), F.col("slice_id").alias("slice_of"), (F.col("base") + F.col("old")).alias("old"), "id")
             slices = space.store(paired(slices.where("at is not null").select("merged", "slice_id", "at"), numbers), f"slices-{words + 1}")
             slices = slices.withColumn("merged", F.col("slice_id").cast("string"))
@@ -175,6 +177,14 @@ def frequent_phrases(docs: DataFrame, most_words: int, least: int, space: Worksp
     return found, totals
 
 
+def if_small(phrases: DataFrame) -> DataFrame:
+    """`phrases` marked to be sent to every task if they take at most BROADCAST_BYTES;
+    else the join shuffles both sides, where each slice has a phrase once."""
+    text = F.octet_length("word") if "word" in phrases.columns else F.lit(0)
+    size = phrases.agg(F.sum(text + 40)).first()[0] or 0
+    return F.broadcast(phrases) if size <= BROADCAST_BYTES else phrases
+
+
 def longer(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     """Phrases from `pairs` (id, a, b, count) of the phrases `parts`, which are one word shorter."""
     n = parts.count()
