@@ -129,12 +129,13 @@ class WordLabels:
         return out / np.maximum(n, 1)[:, None]
 
 
-def labelled(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+def labelled(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
     """`docs` with lang_pred and score, the share of the text's words in that
     language. Whole texts are read; words without a letter have no say. A text
     that is NULL or has no letter is `und` with score 0, as is every text
-    without a model. All columns of `docs` stay as they are; it must have a
-    column `text`, and none called lang_pred or score."""
+    without a model. Repeated rows are judged alike, and an empty table stays empty.
+    All columns of `docs` stay as they are; it must have a column `text` (a field of
+    a struct will do), and none called lang_pred or score."""
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tagger = WordLabels(model) if model else None
         most = BATCH_SCORES // len(model.languages) if model else 0
@@ -153,7 +154,7 @@ def labelled(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             yield pd.DataFrame({"lang_pred": label, "score": score})
 
     tag = F.pandas_udf(run, "lang_pred string, score double")
-    return docs.withColumn("tagged", tag("text")).select(*docs.columns, "tagged.lang_pred", "tagged.score")
+    return docs.withColumn("tagged", tag(text)).select(*docs.columns, "tagged.lang_pred", "tagged.score")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from .text import utf8_bytes
 # Permitted sequence lengths in tokens.
 CAPACITIES = (2_048, 4_096, 8_192, 16_384)
 # Tokens packed together in one task; copies of a document that may be.
-LOT_TOKENS, MOST_COPIES = 32 << 20, 1_000
+LOT_TOKENS, MOST_COPIES = 16 << 20, 1_000
 # The tokens after a document and after a sequence, which no UTF-8 text holds.
 END, PADDING = 0xFF, 0xFE
 
