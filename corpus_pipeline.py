@@ -35,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Documents with a letter stay, if the corpus knows any language. Text in a
     language that it does not know is taken for one that it knows, and stays too.
     NULL and empty texts go; repeated rows are judged alike; an empty table stays empty."""
-    found = language.labelled(docs.select(F.struct("*").alias("own"), "text"), language.learn(docs))
+    found = language.labelled(docs.select(F.struct("*").alias("own")), language.learn(docs), "own.text")
     return found.where(F.col("score") > 0).select("own.*")
 
 
