@@ -35,8 +35,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Documents with a letter stay, if the corpus knows any language. Text in a
     language that it does not know is taken for one that it knows, and stays too.
     NULL and empty texts go; repeated rows are judged alike; an empty table stays empty."""
-    found = language.labelled(docs.select(F.struct("*").alias("own")), language.learn(docs), "own.text")
-    return found.where(F.col("score") > 0).select("own.*")
+    # Columns have plain numbers meanwhile, so none can clash with those of the labels.
+    numbers = {name: f"c{i}" for i, name in enumerate(docs.columns)}
+    found = language.labelled(docs.toDF(*numbers.values()), language.learn(docs), numbers["text"])
+    return found.where(F.col("score") > 0).select(*[F.col(number).alias(name) for name, number in numbers.items()])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
