@@ -6,8 +6,8 @@ or unreadable archive leaves its year's bronze as it was); take each
 dataset-year's text from the landed archives where an archive delivered it
 and from the already landed lines otherwise; convert every year to silver;
 judge every year; publish the berthing fact, then the cargo fact checked
-against the new berthing fact. Publishing writes a new version and repoints
-the table, so a stop at any moment leaves the previous facts readable, and
+against the new berthing fact. Publishing writes new files and then shows them
+with one change of the catalog, so a stop at any moment leaves the previous facts readable, and
 running again reaches the same facts.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..session import checkpointed, stored
 from ..sources import archives, lake, tables
 from ..specs import BERTHING, CARGO, Dataset
-from .loads import FactStore, YearOutcome, load_berthing_years, load_cargo_years, new_store, open_store, years_to_silver
+from .loads import FactStore, YearOutcome, load_years, new_store, open_store, years_to_silver
 
 REPORT_SCHEMA = "dataset string, batch_year int, stage string, status string, n_rows bigint, error string"
 
@@ -67,14 +67,8 @@ def load_all_years(spark: SparkSession, inputs: RunInputs, fact_store: FactStore
     bronze = archives.landed_text(landed, root)
     for ds, lines in ((BERTHING, inputs.berthing_lines), (CARGO, inputs.cargo_lines)):
         years_to_silver(year_text(lines, bronze, ds), ds, root)
-    berthing, b_out = load_berthing_years(fact_store.table(BERTHING), lake.read_silver(spark, root, BERTHING))
-    if any(o.applied for o in b_out):
-        fact_store.publish(BERTHING, berthing)
-    cargo, c_out = load_cargo_years(fact_store.table(CARGO), lake.read_silver(spark, root, CARGO),
-                                    fact_store.table(BERTHING))
-    if any(o.applied for o in c_out):
-        fact_store.publish(CARGO, cargo)
-    return {"landing": landing, "outcomes": b_out + c_out}
+    outcomes = [o for ds in (BERTHING, CARGO) for o in load_years(fact_store, ds, lake.read_silver(spark, root, ds))]
+    return {"landing": landing, "outcomes": outcomes}
 
 
 def report(spark: SparkSession, landing: DataFrame, outcomes: list[YearOutcome]) -> DataFrame:

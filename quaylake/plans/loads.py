@@ -9,9 +9,10 @@ whole rows; the plan therefore applies all years at once with `max_by` over
 the batch year. Within an applied year keys are unique, so a key has at most
 one row per year and the aggregation cannot skew.
 
-Facts are published by writing a complete new version to a new folder and
-then repointing the catalog table (`ALTER TABLE ... SET LOCATION`), so a
-reader never sees a partial fact, and a stopped run can simply run again.
+Facts are stored in blocks of neighbouring keys, each a partition of a catalog
+table. A load writes new files for the blocks that hold its keys only, and then
+shows them all with one change of the catalog, so a reader never sees a partial
+fact, and a stopped run can simply run again.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ from ..session import checkpointed, folder_names, run_dir, stored
 from ..sources import archives, lake, tables
 from ..specs import BERTHING, CARGO, Dataset, fact_type
 
+# Neighbouring keys of a fact that are stored, and written again, together.
+BLOCK_KEYS = 1 << 20
+BLOCKS_SCHEMA = "block int, version string"
+
 
 # ------------------------------------------------------------------- silver
 
@@ -136,74 +141,95 @@ def judge_years(rows: DataFrame, ds: Dataset, parents: DataFrame | None) -> tupl
     return rows.where(F.col("batch_year").isin(good)), outcomes
 
 
-def apply_years(fact: DataFrame, passed: DataFrame, ds: Dataset) -> DataFrame:
-    """The fact after applying the passed years in ascending order: each key
-    takes its row from the highest year that has it; other rows are kept."""
+def winning_rows(passed: DataFrame, ds: Dataset) -> DataFrame:
+    """What applying the passed years in ascending order puts into the fact, stored:
+    each key's row from the highest year that has it."""
     others = [c for c in ds.names if c != ds.key]
-    rows = cut_to_limits(passed, ds)
-    winners = (rows.groupBy(ds.key)
+    winners = (cut_to_limits(passed, ds).groupBy(ds.key)
                .agg(F.max_by(F.struct(*others), "batch_year").alias("w"))
                .select(ds.key, "w.*"))
-    winners = stored(as_fact(winners, ds), f"{ds.name}-winners")
-    kept = without_keys(as_fact(fact, ds), winners.select(ds.key), ds.key, winners.count())
-    return winners.unionByName(kept)
-
-
-def load_berthing_years(fact: DataFrame, rows: DataFrame) -> tuple[DataFrame, list[YearOutcome]]:
-    passed, outcomes = judge_years(rows, BERTHING, None)
-    return apply_years(fact, passed, BERTHING), outcomes
-
-
-def load_cargo_years(fact: DataFrame, rows: DataFrame, parent_fact: DataFrame) -> tuple[DataFrame, list[YearOutcome]]:
-    parents = known_berthings(parent_fact, None)
-    passed, outcomes = judge_years(rows, CARGO, parents)
-    return apply_years(fact, passed, CARGO), outcomes
+    return stored(as_fact(winners, ds), f"{ds.name}-winners")
 
 
 class FactStore:
-    """The two fact tables of one lake, in their own catalog database."""
+    """The two fact tables of one lake, in their own catalog database.
 
-    def __init__(self, spark: SparkSession, lake_root: str, db: str):
-        self.spark, self.root, self.db = spark, lake_root.rstrip("/"), db
+    A fact is a view of its current version. A version has new files for the blocks
+    that it changed, and takes the other blocks from the versions before it."""
+
+    def __init__(self, spark: SparkSession, lake_root: str, db: str, block_keys: int = BLOCK_KEYS):
+        self.spark, self.root, self.db, self.block_keys = spark, lake_root.rstrip("/"), db, block_keys
         lake.create_database(spark, db, f"{self.root}/catalog")
 
-    def version_path(self, ds: Dataset) -> str:
-        """A new version's folder; names sort by the time they were made."""
-        return f"{self.root}/facts/{ds.fact_table}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    def folder(self, ds: Dataset, version: str = "") -> str:
+        return f"{self.root}/facts/{ds.fact_table}/{version}".rstrip("/")
 
     def last_version(self, ds: Dataset) -> str | None:
         """The newest completely written version in the lake."""
-        root = f"{self.root}/facts/{ds.fact_table}"
-        for name in sorted(folder_names(self.spark, root), reverse=True):
-            if "_SUCCESS" in folder_names(self.spark, f"{root}/{name}"):
-                return f"{root}/{name}"
+        for version in sorted(folder_names(self.spark, self.folder(ds)), reverse=True):
+            if "_SUCCESS" in folder_names(self.spark, f"{self.folder(ds, version)}/blocks"):
+                return version
         return None
 
+    def blocks(self, ds: Dataset, version: str) -> dict[int, str]:
+        """The version that wrote each block of `version`."""
+        rows = self.spark.read.schema(BLOCKS_SCHEMA).parquet(f"{self.folder(ds, version)}/blocks").collect()
+        return {r["block"]: r["version"] for r in rows}
+
     def create(self, seed: dict[str, DataFrame] | None = None) -> None:
         """Create both fact tables when absent. If the lake holds a fact that the
-        catalog doesn't know, as in a new session, the table is put on its newest complete
-        version. Otherwise a new table starts from its seed rows (the fact
+        catalog doesn't know, as in a new session, its newest complete version is
+        shown. Otherwise a new table starts from its seed rows (the fact
         as loaded so far) when given, else empty. An existing table is left untouched."""
         for ds in (BERTHING, CARGO):
             if self.spark.catalog.tableExists(f"{self.db}.{ds.fact_table}"):
                 continue
-            location = self.last_version(ds)
-            if location is not None:
-                lake.create_fact_table(self.spark, ds, location, self.db)
+            version = self.last_version(ds)
+            if version is not None:
+                self.show(ds, version, self.blocks(ds, version))
                 continue
-            location = self.version_path(ds)
             rows = seed.get(ds.name) if seed else None
             if rows is None:
                 rows = self.spark.createDataFrame([], ", ".join(
                     f"`{n}` {t}" for n, t in zip(ds.names, as_fact_types(ds))))
-            as_fact(rows, ds).write.mode("errorifexists").parquet(location)
-            lake.create_fact_table(self.spark, ds, location, self.db)
+            self.publish(ds, as_fact(rows, ds))
 
     def table(self, ds: Dataset) -> DataFrame:
-        return lake.fact_table(self.spark, ds, self.db)
-
-    def publish(self, ds: Dataset, rows: DataFrame) -> None:
-        lake.publish_fact(self.spark, ds, rows, self.version_path(ds), self.db)
+        return self.spark.table(f"{self.db}.{ds.fact_table}")
+
+    def show(self, ds: Dataset, version: str, blocks: dict[int, str]) -> None:
+        lake.show_version(self.spark, ds, self.db, version, {
+            block: f"{self.folder(ds, by)}/rows/block={block}" for block, by in blocks.items()}, self.folder(ds, version))
+
+    def publish(self, ds: Dataset, rows: DataFrame, replaced: list[int] | None = None) -> None:
+        """Write `rows` as the new content of the blocks `replaced`, or of the whole
+        fact, and show them. A stop before the end leaves files that nothing reads."""
+        version = f"v{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"  # sorts by time
+        written = lake.write_blocks(rows, ds, f"{self.folder(ds, version)}/rows", self.block_keys)
+        blocks = {} if replaced is None else self.blocks(ds, lake.shown_version(self.spark, ds, self.db))
+        blocks = {block: by for block, by in blocks.items() if block not in replaced} | {block: version for block in written}
+        (self.spark.createDataFrame(list(blocks.items()), BLOCKS_SCHEMA).coalesce(1)
+         .write.parquet(f"{self.folder(ds, version)}/blocks"))
+        self.show(ds, version, blocks)
+
+    def upsert(self, ds: Dataset, rows: DataFrame) -> None:
+        """Put `rows` (a stored table with unique keys) in the place of the fact rows with
+        their keys. Blocks without any of these keys are neither read nor written."""
+        block = lake.key_block(ds, self.block_keys)
+        touched = [r[0] for r in rows.select(block).distinct().collect()]  # at most 2^32 / block_keys numbers
+        current = self.spark.table(lake.version_table(ds, self.db, lake.shown_version(self.spark, ds, self.db)))
+        kept = without_keys(current.where(F.col("block").isin(touched)).drop("block"), rows.select(ds.key), ds.key, rows.count())
+        self.publish(ds, rows.unionByName(kept), touched)
+
+
+def load_years(store: FactStore, ds: Dataset, rows: DataFrame) -> list[YearOutcome]:
+    """Judge every batch year of the silver `rows` and put those that pass into the fact.
+    Cargo is checked against the berthings of the store, so these load first."""
+    parents = known_berthings(store.table(BERTHING), None) if ds is CARGO else None
+    passed, outcomes = judge_years(rows, ds, parents)
+    if any(o.applied for o in outcomes):
+        store.upsert(ds, winning_rows(passed, ds))
+    return outcomes
 
 
 def as_fact_types(ds: Dataset) -> list[str]:
@@ -251,14 +277,7 @@ def load_landed(store: FactStore, text: dict[str, DataFrame]) -> list[YearOutcom
         if ds.name not in text:
             continue
         years = years_to_silver(text[ds.name], ds, store.root)
-        rows = lake.read_silver(store.spark, store.root, ds).where(F.col("batch_year").isin(years))
-        if ds is BERTHING:
-            fact, judged = load_berthing_years(store.table(ds), rows)
-        else:
-            fact, judged = load_cargo_years(store.table(ds), rows, store.table(BERTHING))
-        if any(o.applied for o in judged):
-            store.publish(ds, fact)
-        outcomes += judged
+        outcomes += load_years(store, ds, lake.read_silver(store.spark, store.root, ds).where(F.col("batch_year").isin(years)))
     record_outcomes(store, outcomes)
     return outcomes
 

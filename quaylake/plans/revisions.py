@@ -10,11 +10,12 @@ from ..functions.convert import cast_double, cast_int
 from ..operators.constraints import known_berthings
 from ..operators.normalize import bind_fields
 from ..operators.port_stats import CARGO_TONNAGE_BY_PORT_MONTH_SQL, PORT, cargo_tonnage_by_port_month_df
+from ..operators.upsert import as_fact
 from ..session import stored
 from ..sources import lake, tables
 from ..specs import BERTHING, CARGO, Dataset
-from .loads import (BERTHING_YEAR_LOAD_SQL, CARGO_YEAR_LOAD_SQL, FactStore, YearOutcome, apply_years, judge_years,
-                    load_delivered_years, record_outcomes)
+from .loads import (BERTHING_YEAR_LOAD_SQL, CARGO_YEAR_LOAD_SQL, FactStore, YearOutcome, judge_years, load_delivered_years,
+                    record_outcomes, winning_rows)
 
 
 # ------------------------------------------------------------------- tonnage
@@ -86,10 +87,9 @@ def cargo_weight_backfill(spark: SparkSession, folder: str) -> DataFrame:
     store, outcomes = load_delivered_years(spark, folder, "weights")
     loaded = [o.batch_year for o in outcomes if o.dataset == CARGO.name and o.applied]
     restored = stored(comma_weights(tables.cargo_lines(spark, folder), loaded), "weights")
-    weight = F.coalesce(F.col("vl_peso_carga_bruta"), F.col("restored"))
-    fact = store.table(CARGO).join(
-        restored.select(CARGO.key, F.col("vl_peso_carga_bruta").alias("restored")), CARGO.key, "left")
-    store.publish(CARGO, fact.withColumn("vl_peso_carga_bruta", weight))
+    corrected = (store.table(CARGO).where(F.col("vl_peso_carga_bruta").isNull()).drop("vl_peso_carga_bruta")
+                 .join(restored.select(CARGO.key, "vl_peso_carga_bruta"), CARGO.key))
+    store.upsert(CARGO, stored(as_fact(corrected, CARGO), "restored"))
     return restored
 
 
@@ -111,6 +111,6 @@ def load_redelivery(store: FactStore, rows: DataFrame, ds: Dataset, years: list[
     newest = (passed.join(held, ds.key, "left")
               .where(F.col("held").isNull() | (F.col("held") < F.col("batch_year"))).drop("held"))
     if any(o.applied for o in outcomes):
-        store.publish(ds, apply_years(store.table(ds), newest, ds))
+        store.upsert(ds, winning_rows(newest, ds))
     record_outcomes(store, outcomes)
     return outcomes

@@ -4,14 +4,16 @@ the fact tables in the session catalog.
 Layout under a lake root:
   bronze/{dataset}/batch_year={Y}/member=.../part-*.txt
   silver/{dataset}/batch_year={Y}/part-*.parquet
-  facts/{table}/v-{version}/part-*.parquet   (the catalog table points at one version)
+  facts/{table}/{version}/rows/block=.../part-*.parquet   (the blocks that the version changed)
+  facts/{table}/{version}/blocks/part-*.parquet           (the version that holds each block)
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import folder_names
 from ..specs import Dataset, fact_ddl, silver_ddl
 
 
@@ -56,29 +58,41 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def create_fact_table(spark: SparkSession, ds: Dataset, location: str, db: str) -> bool:
-    """CREATE TABLE IF NOT EXISTS for the fact of `ds` in database `db`,
-    stored as Parquet at `location`; an existing table and its rows are left
-    untouched. Returns True when the table was created by this call."""
-    existed = spark.catalog.tableExists(f"{db}.{ds.fact_table}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{ds.fact_table} ({fact_ddl(ds)}) "
-              f"USING parquet LOCATION '{location}'")
-    return not existed
-
-
 def create_database(spark: SparkSession, db: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
 
 
-def fact_table(spark: SparkSession, ds: Dataset, db: str) -> DataFrame:
-    return spark.table(f"{db}.{ds.fact_table}")
+def write_blocks(rows: DataFrame, ds: Dataset, location: str, block_keys: int) -> list[int]:
+    """Write fact rows to a new folder with a subfolder for each block of `block_keys`
+    neighbouring keys; returns the blocks with rows. Keys are unique, so a block, which
+    one task writes as one file, has at most `block_keys` rows."""
+    (rows.select(*ds.names, key_block(ds, block_keys).alias("block")).repartition("block")
+     .write.mode("errorifexists").partitionBy("block").parquet(location))
+    names = folder_names(rows.sparkSession, location)
+    return [int(name.split("=")[1]) for name in names if name.startswith("block=")]
+
+
+def key_block(ds: Dataset, block_keys: int) -> Column:
+    return F.floor(F.col(ds.key) / block_keys).cast("int")
+
+
+def show_version(spark: SparkSession, ds: Dataset, db: str, version: str, folders: dict[int, str], root: str) -> None:
+    """Register a version of the fact, whose blocks lie in `folders`, as a catalog table
+    of its own and then let the fact's view read it. Replacing the view is the one change that
+    readers see: all blocks are the old ones before it and the new ones after it."""
+    table = version_table(ds, db, version)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({fact_ddl(ds)}, block INT) USING parquet "
+              f"PARTITIONED BY (block) LOCATION '{root}'")
+    if folders:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(
+            f"PARTITION (block={block}) LOCATION '{folder}'" for block, folder in sorted(folders.items())))
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.{ds.fact_table} COMMENT '{version}' AS SELECT {', '.join(ds.names)} FROM {table}")
+
+
+def version_table(ds: Dataset, db: str, version: str) -> str:
+    return f"{db}.{ds.fact_table}_{version}"
 
 
-def publish_fact(spark: SparkSession, ds: Dataset, rows: DataFrame, location: str, db: str) -> None:
-    """Write a complete new version of the fact to a new folder, then repoint
-    the catalog table at it in one metadata statement. Readers see the old
-    version until the new one is complete; a stop during the write leaves an
-    unreferenced folder and the old version in place."""
-    rows.select(*ds.names).write.mode("errorifexists").parquet(location)
-    spark.sql(f"ALTER TABLE {db}.{ds.fact_table} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(f"{db}.{ds.fact_table}")
+def shown_version(spark: SparkSession, ds: Dataset, db: str) -> str:
+    """The version that the fact's view reads."""
+    return spark.catalog.getTable(f"{db}.{ds.fact_table}").description

@@ -43,7 +43,7 @@ def test_an_older_year_arriving_last_keeps_newer_rows(spark):
     store.create({CARGO.name: stored})
     lake.write_silver(cargo(spark, [(2022, 2, 22), (2022, 5, 22)]), store.root, CARGO, [2022])
     passed = lake.read_silver(spark, store.root, CARGO)
-    store.publish(CARGO, loads.apply_years(store.table(CARGO), passed, CARGO))
+    store.upsert(CARGO, loads.winning_rows(passed, CARGO))
     for _ in range(2):
         revisions.load_redelivery(store, cargo(spark, [(2021, 2, 21), (2021, 3, 21), (2021, 6, 21)]), CARGO, [2021], [2022])
         got = {r["id_carga"]: r["teu"] for r in store.table(CARGO).collect()}
@@ -70,7 +70,7 @@ def test_chosen_years_from_a_folder_in_a_lasting_lake(spark, tmp_path):
     load(2023)
     # As in a new session, the catalog forgets the tables but the lake keeps them.
     store = loads.open_store(spark, root)
-    spark.sql(f"DROP TABLE {store.db}.{BERTHING.fact_table}")
+    spark.sql(f"DROP VIEW {store.db}.{BERTHING.fact_table}")
     for _ in range(2):
         load(2024)
         got = {r["id_atracacao"]: r["cd_tup"] for r in store.table(BERTHING).collect()}
