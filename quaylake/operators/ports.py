@@ -13,6 +13,7 @@ from ..functions.timeparts import hours_between
 from ..session import stored
 from ..sources import tables
 from ..specs import BERTHING
+from .joins import lookup_join
 from .normalize import bind_fields, stored_headers, typed, typed_sql
 from .port_stats import PORT, cargo_per_berthing_totals
 
@@ -147,3 +148,39 @@ WHERE b.ano IN (SELECT batch_year FROM y)
   AND b.id_atracacao NOT IN (SELECT id_atracacao FROM d)
 GROUP BY ALL
 """
+
+
+# ----------------------------------------------------------- port directory
+
+def port_code_directory_df(cargo: DataFrame, berthings: DataFrame) -> DataFrame:
+    """The port behind each port code of the cargo flows.
+
+    Loaded cargo shows the code of the port where it was handled as its origin, unloaded
+    cargo as its destination; the berthing tells the port. A code belongs to the port with
+    most of its rows, on ties to the first by code point. Cargo is counted per
+    berthing and code first, so a busy port or code is combined in every task."""
+    code = F.when(F.col("sentido") == "Embarcados", F.col("origem")).when(F.col("sentido") == "Desembarcados", F.col("destino"))
+    handled = (cargo.select("id_atracacao", code.alias("code")).where("id_atracacao is not null and code is not null")
+               .groupBy("id_atracacao", "code").agg(F.count(F.lit(1)).alias("n")))
+    names = port_dimension_df(berthings).select("porto", F.explode("spellings").alias(PORT))
+    per_name = (handled.join(berthings.select("id_atracacao", PORT), "id_atracacao")
+                .groupBy("code", PORT).agg(F.sum("n").alias("n")))
+    return (lookup_join(per_name, names.transform(lambda df: stored(df, "spellings")), PORT)
+            .groupBy("code", "porto").agg(F.sum("n").alias("n"))
+            .groupBy("code").agg(F.min(F.struct((-F.col("n")).alias("less"), "porto")).alias("most"), F.sum("n").alias("n_rows"))
+            .select("code", "most.porto", "n_rows", (-F.col("most.less") / F.col("n_rows")).alias("share")))
+
+
+def port_code_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """The port behind each port code of the cargo flows, with the share of rows that agree."""
+    return port_code_directory_df(tables.cargo_fact(spark, folder), tables.berthing_fact(spark, folder))
+
+
+PORT_CODE_DIRECTORY_SQL = f"""
+WITH names AS (SELECT porto, unnest(spellings) AS porto_atracacao FROM ({PORT_DIMENSION_SQL})),
+c AS (SELECT id_atracacao, CASE sentido WHEN 'Embarcados' THEN origem WHEN 'Desembarcados' THEN destino END AS code FROM cargo_fact),
+n AS (SELECT code, porto, count(*) AS n FROM c JOIN berthing_fact USING (id_atracacao) JOIN names USING (porto_atracacao)
+      WHERE code IS NOT NULL GROUP BY ALL)
+SELECT code, porto, CAST(sum(n) OVER (PARTITION BY code) AS BIGINT) AS n_rows, n / sum(n) OVER (PARTITION BY code) AS share
+FROM n QUALIFY row_number() OVER (PARTITION BY code ORDER BY n DESC, porto) = 1
+"""

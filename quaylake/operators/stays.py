@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timeparts import hours_between
+from ..functions.timeparts import hours_between, seconds_between
+from ..session import stored
 from ..sources import tables
 from .prefix import running_total
 
@@ -149,3 +150,67 @@ SELECT a.id_berco, a.id AS id_a, b.id AS id_b,
 FROM s a JOIN s b ON a.id_berco = b.id_berco AND a.id < b.id
 WHERE greatest(a.st, b.st) < least(a.en, b.en)
 """
+
+
+def _micros(time: str) -> F.Column:
+    """Microseconds since 1970 as a decimal, of which any number can be added up."""
+    since = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time))
+    return F.round(since * 1_000_000).cast("decimal(20,0)")
+
+
+def berth_congestion_wait_df(berthing: DataFrame) -> DataFrame:
+    """Per port, how much of the waiting [data_chegada, data_atracacao) passed while another
+    vessel was at the same berth. Time covered by several stays counts once.
+
+    Every berth gets a clock that runs only while it is occupied, read at the start and
+    end of each wait; so no wait meets the stays one by one. The clock is two running totals:
+    the vessels at the berth, and the ends minus the starts of its occupied times."""
+    at_berth = berthing.where(F.col("id_berco").isNotNull())
+    waits = stored(at_berth.where(F.col(START) > F.col("data_chegada"))
+                   .select("id_berco", "porto_atracacao", _micros("data_chegada").alias("begin"), _micros(START).alias("end")), "waits")
+    s = stays(at_berth, "id_berco")
+    points = [s.select("id_berco", _micros("start").alias("t"), F.lit(1).alias("d")),
+              s.select("id_berco", _micros("end").alias("t"), F.lit(-1).alias("d")),
+              *[waits.select("id_berco", F.col(c).alias("t"), F.lit(0).alias("d")) for c in ("begin", "end")]]
+    changes = points[0]
+    for more in points[1:]:
+        changes = changes.unionByName(more)
+    there = running_total(changes.groupBy("id_berco", "t").agg(F.sum("d").alias("d")), "id_berco", "t", "d", "open")
+    before, none = F.col("open") - F.col("d"), F.lit(0).cast("decimal(20,0)")
+    edge = F.when((before == 0) & (F.col("open") > 0), -F.col("t")).when((before > 0) & (F.col("open") == 0), F.col("t")).otherwise(none)
+    clock = stored(running_total(there.withColumn("edge", edge), "id_berco", "t", "edge", "closed")
+                   .select("id_berco", "t", (F.col("closed") + F.when(F.col("open") > 0, F.col("t")).otherwise(none)).alias("clock")), "clock")
+    read = waits
+    for c in ("begin", "end"):
+        read = read.join(clock.select("id_berco", F.col("t").alias(c), F.col("clock").alias(f"{c}_clock")), ["id_berco", c])
+    blocked = F.col("end_clock") - F.col("begin_clock")
+
+    def hours(micros: F.Column) -> F.Column:
+        return F.sum(micros).cast("double") / 3_600_000_000
+
+    return (read.groupBy("porto_atracacao")
+            .agg(F.count(F.lit(1)).alias("n_waits"), F.count(F.when(blocked > 0, 1)).alias("n_blocked"),
+                 hours(F.col("end") - F.col("begin")).alias("waiting_hours"), hours(blocked).alias("blocked_hours"))
+            .withColumn("blocked_share", F.col("blocked_hours") / F.col("waiting_hours")))
+
+
+def berth_congestion_wait(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the vessels' waiting at each port was spent while their berth was occupied."""
+    return berth_congestion_wait_df(tables.berthing_fact(spark, folder))
+
+
+BERTH_CONGESTION_WAIT_SQL = """
+WITH s AS (SELECT id_berco, data_atracacao AS st, data_desatracacao AS en FROM berthing_fact
+           WHERE id_berco IS NOT NULL AND data_desatracacao > data_atracacao),
+f AS (SELECT *, coalesce(st > max(en) OVER (PARTITION BY id_berco ORDER BY st, en
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS fresh FROM s),
+g AS (SELECT *, count(*) FILTER (fresh) OVER (PARTITION BY id_berco ORDER BY st, en ROWS UNBOUNDED PRECEDING) AS part FROM f),
+busy AS (SELECT id_berco, min(st) AS st, max(en) AS en FROM g GROUP BY id_berco, part),
+w AS (SELECT id_atracacao, id_berco, porto_atracacao, data_chegada AS st, data_atracacao AS en FROM berthing_fact
+      WHERE id_berco IS NOT NULL AND data_atracacao > data_chegada),
+b AS (SELECT w.id_atracacao, sum(epoch_us(least(w.en, busy.en)) - epoch_us(greatest(w.st, busy.st))) / 3.6e9 AS hours
+      FROM w JOIN busy ON w.id_berco = busy.id_berco AND w.st < busy.en AND busy.st < w.en GROUP BY ALL)
+SELECT porto_atracacao, count(*) AS n_waits, count(hours) AS n_blocked, sum(epoch_us(en) - epoch_us(st)) / 3.6e9 AS waiting_hours,
+       coalesce(sum(hours), 0) AS blocked_hours, coalesce(sum(hours), 0) / (sum(epoch_us(en) - epoch_us(st)) / 3.6e9) AS blocked_share
+FROM w LEFT JOIN b USING (id_atracacao) GROUP BY ALL
+"""

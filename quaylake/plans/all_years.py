@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..session import checkpointed, stored
 from ..sources import archives, lake, tables
 from ..specs import BERTHING, CARGO, Dataset
-from .loads import FactStore, YearOutcome, load_years, new_store, open_store, years_to_silver
+from .loads import FactStore, YearOutcome, load_years, new_store, open_store, record_outcomes, years_to_silver
 
 REPORT_SCHEMA = "dataset string, batch_year int, stage string, status string, n_rows bigint, error string"
 
@@ -68,6 +68,7 @@ def load_all_years(spark: SparkSession, inputs: RunInputs, fact_store: FactStore
     for ds, lines in ((BERTHING, inputs.berthing_lines), (CARGO, inputs.cargo_lines)):
         years_to_silver(year_text(lines, bronze, ds), ds, root)
     outcomes = [o for ds in (BERTHING, CARGO) for o in load_years(fact_store, ds, lake.read_silver(spark, root, ds))]
+    record_outcomes(fact_store, outcomes)
     return {"landing": landing, "outcomes": outcomes}
 
 

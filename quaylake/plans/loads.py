@@ -31,7 +31,7 @@ from ..operators.normalize import CARGO_NORMALIZE_SQL, bind_fields, stored_heade
 from ..operators.upsert import as_fact, fact_cols_sql
 from ..session import checkpointed, folder_names, run_dir, stored
 from ..sources import archives, lake, tables
-from ..specs import BERTHING, CARGO, Dataset, fact_type
+from ..specs import BERTHING, CARGO, Dataset, fact_ddl, fact_type
 
 # Neighbouring keys of a fact that are stored, and written again, together.
 BLOCK_KEYS = 1 << 20
@@ -212,13 +212,20 @@ class FactStore:
          .write.parquet(f"{self.folder(ds, version)}/blocks"))
         self.show(ds, version, blocks)
 
-    def upsert(self, ds: Dataset, rows: DataFrame) -> None:
+    def first_rows(self, ds: Dataset) -> DataFrame:
+        """The fact that the lake started from, before any load."""
+        first = min(v for v in folder_names(self.spark, self.folder(ds)) if "_SUCCESS" in folder_names(self.spark, f"{self.folder(ds, v)}/blocks"))
+        return self.spark.read.schema(fact_ddl(ds)).parquet(f"{self.folder(ds, first)}/rows").drop("block")
+
+    def upsert(self, ds: Dataset, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Put `rows` (a stored table with unique keys) in the place of the fact rows with
-        their keys. Blocks without any of these keys are neither read nor written."""
+        their keys, or with the stored `keys`, which may be more: these rows go.
+        Blocks without any of the keys are neither read nor written."""
+        keys = rows.select(ds.key) if keys is None else keys
         block = lake.key_block(ds, self.block_keys)
-        touched = [r[0] for r in rows.select(block).distinct().collect()]  # at most 2^32 / block_keys numbers
+        touched = [r[0] for r in keys.select(block).distinct().collect()]  # at most 2^32 / block_keys numbers
         current = self.spark.table(lake.version_table(ds, self.db, lake.shown_version(self.spark, ds, self.db)))
-        kept = without_keys(current.where(F.col("block").isin(touched)).drop("block"), rows.select(ds.key), ds.key, rows.count())
+        kept = without_keys(current.where(F.col("block").isin(touched)).drop("block"), keys, ds.key, keys.count())
         self.publish(ds, rows.unionByName(kept), touched)
 
 
@@ -268,6 +275,13 @@ def record_outcomes(store: FactStore, outcomes: list[YearOutcome]) -> None:
      .write.mode("append").parquet(f"{store.root}/year_outcomes"))
 
 
+def loaded_years(store: FactStore, ds: Dataset) -> list[int]:
+    """The years whose last recorded outcome is that they were applied."""
+    last = (store.spark.read.parquet(f"{store.root}/year_outcomes").where(F.col("dataset") == ds.name)
+            .groupBy("batch_year").agg(F.max_by("applied", "recorded_at").alias("applied")))
+    return sorted(r["batch_year"] for r in last.where("applied").collect())
+
+
 def load_landed(store: FactStore, text: dict[str, DataFrame]) -> list[YearOutcome]:
     """Take landed text (lines by dataset name) to silver and the facts, berthings
     first. Only years present in the text are loaded; a year that fails

@@ -3,18 +3,18 @@ their text, and corrected deliveries of years that failed before."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.convert import cast_double, cast_int
-from ..operators.constraints import known_berthings
-from ..operators.normalize import bind_fields
+from ..operators.constraints import known_berthings, landed_rows, quarantine_reasons
+from ..operators.normalize import bind_fields, convert_sql, typed, typed_sql
 from ..operators.port_stats import CARGO_TONNAGE_BY_PORT_MONTH_SQL, PORT, cargo_tonnage_by_port_month_df
 from ..operators.upsert import as_fact
 from ..session import stored
 from ..sources import lake, tables
 from ..specs import BERTHING, CARGO, Dataset
-from .loads import (BERTHING_YEAR_LOAD_SQL, CARGO_YEAR_LOAD_SQL, FactStore, YearOutcome, judge_years, load_delivered_years,
+from .loads import (BERTHING_YEAR_LOAD_SQL, CARGO_YEAR_LOAD_SQL, FactStore, YearOutcome, judge_years, load_delivered_years, loaded_years,
                     record_outcomes, winning_rows)
 
 
@@ -67,6 +67,11 @@ FROM old o FULL JOIN new n ON o.porto_atracacao IS NOT DISTINCT FROM n.porto_atr
 
 # ------------------------------------------------------------------- weights
 
+def comma_weight(raw: Column) -> Column:
+    """The weight in a text with one decimal comma and no dot after it, else NULL."""
+    return F.when(raw.rlike(r"^[^,]*,[^,.]*\z"), cast_double(raw, ","))
+
+
 def comma_weights(lines: DataFrame, years: list[int]) -> DataFrame:
     """Cargo of the loaded `years` whose weight has a decimal comma: id_carga,
     batch_year and raw text of the line that gave the fact its row, and the weight.
@@ -76,8 +81,7 @@ def comma_weights(lines: DataFrame, years: list[int]) -> DataFrame:
     source = (raw.select(cast_int(F.col(CARGO.key)).cast("bigint").alias(CARGO.key), "batch_year",
                          F.col("vl_peso_carga_bruta").alias("raw"))
               .groupBy(CARGO.key).agg(F.max(F.struct("batch_year", "raw")).alias("last")).select(CARGO.key, "last.*"))
-    return (source.where(F.col("raw").rlike(r"^[^,]*,[^,.]*\z"))
-            .withColumn("vl_peso_carga_bruta", cast_double(F.col("raw"), ","))
+    return (source.withColumn("vl_peso_carga_bruta", comma_weight(F.col("raw")))
             .where(F.col("vl_peso_carga_bruta").isNotNull()))
 
 
@@ -93,6 +97,54 @@ def cargo_weight_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return restored
 
 
+def fates(rows: DataFrame, parents: DataFrame) -> DataFrame:
+    """batch_year, fate and weight of every delivered cargo row in `rows` (typed columns,
+    batch_year, line_no and the weight's text as `raw`).
+
+    A row that breaks a check is `rejected`; one whose key a later year loaded is `replaced`;
+    one whose weight was lost for its decimal comma is `weight_lost`; others are `stored`.
+    Loaded keys are unique within a year, so the window sees a row per year at most."""
+    judged = quarantine_reasons(rows, CARGO, parents).select(
+        CARGO.key, "batch_year", (F.size("reasons") > 0).alias("bad"), F.col("vl_peso_carga_bruta").alias("read"),
+        comma_weight(F.col("raw")).alias("restored")).withColumn("weight", F.coalesce("read", "restored"))
+    newest = F.max("batch_year").over(Window.partitionBy(CARGO.key))
+    fate = (F.when(newest > F.col("batch_year"), "replaced")
+            .when(F.col("read").isNull() & F.col("restored").isNotNull(), "weight_lost").otherwise("stored"))
+    return (judged.where("not bad").select("batch_year", fate.alias("fate"), "weight")
+            .unionByName(judged.where("bad").select("batch_year", F.lit("rejected").alias("fate"), "weight")))
+
+
+def cargo_weight_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every tonne that each cargo year delivered, once each year is loaded without
+    the rows that break a check: rows and weight per year and fate."""
+    berthings = quarantine_reasons(landed_rows(tables.berthing_lines(spark, folder), BERTHING), BERTHING)
+    parents = known_berthings(tables.berthing_fact(spark, folder), berthings.where(F.size("reasons") == 0))
+    bound = bind_fields(tables.cargo_lines(spark, folder), CARGO).withColumn("raw", F.col("vl_peso_carga_bruta"))
+    rows = stored(typed(bound, CARGO, keep=("batch_year", "line_no", "raw")), "delivered")
+    return fates(rows, parents).groupBy("batch_year", "fate").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("weight").alias("total_weight"))
+
+
+def _broken_sql(ds: Dataset) -> str:
+    too_long = " OR ".join(f"length(rtrim({c.name}, ' ')) > {c.max_length}" for c in ds.text_columns)
+    return f"({ds.key} IS NULL OR count(*) OVER (PARTITION BY batch_year, {ds.key}) > 1 OR coalesce({too_long}, false))"
+
+
+CARGO_WEIGHT_RECONCILIATION_SQL = f"""
+WITH b AS (SELECT id_atracacao, {_broken_sql(BERTHING)} AS bad FROM ({typed_sql(BERTHING, 'berthing_lines')})),
+p AS (SELECT id_atracacao FROM berthing_fact UNION SELECT id_atracacao FROM b WHERE NOT bad),
+t AS (SELECT *, {_broken_sql(CARGO)} OR (id_atracacao IS NOT NULL AND id_atracacao NOT IN (SELECT id_atracacao FROM p)) AS bad,
+             CASE WHEN regexp_matches(raw, '^[^,]*,[^,.]*$')
+                  THEN {convert_sql('double', "replace(replace(raw, '.', ''), ',', '.')")} END AS restored
+      FROM ({typed_sql(CARGO, 'cargo_lines', keep='batch_year, vl_peso_carga_bruta AS raw')})),
+n AS (SELECT id_carga, max(batch_year) AS newest FROM t WHERE NOT bad GROUP BY ALL)
+SELECT batch_year, CASE WHEN bad THEN 'rejected' WHEN newest > batch_year THEN 'replaced'
+                        WHEN vl_peso_carga_bruta IS NULL AND restored IS NOT NULL THEN 'weight_lost' ELSE 'stored' END AS fate,
+       count(*) AS n_rows, sum(coalesce(vl_peso_carga_bruta, restored)) AS total_weight
+FROM t LEFT JOIN n USING (id_carga) GROUP BY ALL
+"""
+
+
 # -------------------------------------------------------------- redeliveries
 
 def load_redelivery(store: FactStore, rows: DataFrame, ds: Dataset, years: list[int],
@@ -114,3 +166,23 @@ def load_redelivery(store: FactStore, rows: DataFrame, ds: Dataset, years: list[
         store.upsert(ds, winning_rows(newest, ds))
     record_outcomes(store, outcomes)
     return outcomes
+
+
+def undo_cargo_year(store: FactStore, year: int) -> None:
+    """Take a loaded cargo year back out of the fact, as if it had never been delivered.
+
+    Its keys get the row of the highest other loaded year that holds them, else that of the
+    fact the lake started from; a key found in neither goes. All it needs is in the lake: the
+    years' silver, their outcomes and the first fact. A year that isn't loaded changes
+    nothing, so neither does a second undo. Weights that were restored for such keys after
+    their load have to be restored again."""
+    loaded = loaded_years(store, CARGO)
+    if year not in loaded:
+        return
+    silver = lake.read_silver(store.spark, store.root, CARGO)
+    keys = stored(silver.where(F.col("batch_year") == year).select(F.col(CARGO.key).cast("bigint").alias(CARGO.key)), "undone")
+    others = silver.where(F.col("batch_year").isin([y for y in loaded if y != year]))
+    newest = winning_rows(others.join(keys, CARGO.key, "left_semi"), CARGO)
+    first = store.first_rows(CARGO).join(keys, CARGO.key, "left_semi").join(newest.select(CARGO.key), CARGO.key, "left_anti")
+    store.upsert(CARGO, stored(newest.unionByName(first), "restored"), keys)
+    record_outcomes(store, [YearOutcome(CARGO.name, year, 0, 0)])

@@ -10,6 +10,7 @@ CASES = [
     (ports.port_dimension, ports.PORT_DIMENSION_SQL),
     (ports.port_handling_rate, ports.PORT_HANDLING_RATE_SQL),
     (ports.withdrawn_berthings, ports.WITHDRAWN_BERTHINGS_SQL),
+    (ports.port_code_directory, ports.PORT_CODE_DIRECTORY_SQL),
 ]
 
 

@@ -91,3 +91,32 @@ def test_chosen_years_from_a_folder_in_a_lasting_lake(spark, tmp_path):
             ("atracacao", 2024): {"fetch": ("ok", 1), "silver": ("ok", 2), "check": ("ok", 0), "apply": ("ok", 2)}}
     assert rows == {(*key, stage): value for key, stages in want.items() for stage, value in stages.items()}
     assert spark.read.parquet(f"{root}/load_report").count() == 3 * 8 + 2 * 16
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_delivered_tonne_has_a_fate(spark, data_root, folder):
+    f = f"{data_root}/{folder}"
+    assert_same(revisions.cargo_weight_reconciliation(spark, f), duck(f), revisions.CARGO_WEIGHT_RECONCILIATION_SQL)
+
+
+def test_undo_of_a_year_in_the_middle(spark):
+    store = loads.new_store(spark, "undo")
+    store.create({CARGO.name: cargo(spark, [(0, 1, 100), (0, 2, 100), (0, 3, 100)]).drop("batch_year")})
+
+    def content():
+        return {r["id_carga"]: r["teu"] for r in store.table(CARGO).collect()}
+
+    def load(year, keys, loaded):
+        revisions.load_redelivery(store, cargo(spark, [(year, k, year) for k in keys]), CARGO, [year], loaded)
+
+    load(2021, [2, 5], [])
+    load(2023, [3, 6], [2021])
+    without = content()
+    load(2022, [1, 2, 3, 5, 7], [2021, 2023])
+    complete = content()
+    assert complete == {1: 2022, 2: 2022, 3: 2023, 5: 2022, 6: 2023, 7: 2022}
+    for _ in range(2):
+        revisions.undo_cargo_year(store, 2022)
+        assert content() == without
+    load(2022, [1, 2, 3, 5, 7], [2021, 2023])
+    assert content() == complete

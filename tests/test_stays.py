@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from quaylake.operators import stays
 
@@ -10,6 +11,7 @@ CASES = [
     (stays.berth_occupancy_daily, stays.BERTH_OCCUPANCY_DAILY_SQL),
     (stays.concurrent_berthings_peak, stays.CONCURRENT_BERTHINGS_PEAK_SQL),
     (stays.berth_overlap_conflicts, stays.BERTH_OVERLAP_CONFLICTS_SQL),
+    (stays.berth_congestion_wait, stays.BERTH_CONGESTION_WAIT_SQL),
 ]
 
 
@@ -62,3 +64,16 @@ def test_overlaps_of_very_long_stays(spark):
 
 def test_no_stay_has_no_overlaps(spark):
     assert stays.berth_overlap_conflicts_df(_fact(spark, [])).isEmpty()
+
+
+def test_waits_for_an_occupied_berth(spark):
+    """Two overlapping stays block hours 2 to 8; a wait from 0 to 10 is blocked for six of its ten hours."""
+    def at(hour):
+        return dt.datetime(2024, 1, 1) + dt.timedelta(hours=hour)
+
+    rows = [("B", "P", None, at(2), at(6)), ("B", "P", None, at(4), at(8)), ("B", "P", at(0), at(10), None),
+            ("B", None, at(8), at(9), None), ("C", "P", at(0), at(5), at(7)), (None, "P", at(0), at(5), at(7)), ("B", "P", at(5), at(5), None)]
+    df = spark.createDataFrame(rows, "id_berco string, porto_atracacao string, data_chegada timestamp_ntz, "
+                                     "data_atracacao timestamp_ntz, data_desatracacao timestamp_ntz")
+    got = stays.berth_congestion_wait_df(df.withColumn("id_atracacao", F.monotonically_increasing_id())).collect()
+    assert sorted(map(tuple, got), key=str) == [("P", 2, 1, 15.0, 6.0, 0.4), (None, 1, 0, 1.0, 0.0, 0.0)]
