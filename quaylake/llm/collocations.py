@@ -25,7 +25,7 @@ from .prefix_sums import prefix_sums
 
 MOST_WORDS, LEAST_COUNT, MOST_PHRASES = 5, 100, 2_000
 # Words of a slice of text, and of slices once they are merged.
-SLICE_WORDS, MERGED_WORDS = 1_000_000, 1_000_000
+SLICE_WORDS, MERGED_WORDS = 500_000, 500_000
 # Side of a tile, pairs from which on a tile is counted densely, and pairs of a stored row.
 TILE, DENSE_PAIRS, ROW_PAIRS = 1_024, 65_536, 65_536
 # Most bytes of a table of phrases that is sent to every task.
