@@ -1,17 +1,21 @@
 """Phrases whose words occur together more often than by chance.
 
-Words are numbered by frequency. Neighbouring numbers make pairs, which a task
-counts in tiles of the square of all pairs: tiles with many pairs in a dense table
-addressed directly, the others as sorted coordinates. Frequent pairs are numbered
-by frequency in turn, and neighbouring pairs that overlap in a word make phrases
-of three words, and so on: a phrase can only be frequent if both its parts are.
+Texts are read once and kept as slices: rows with a number for each word in order. A
+slice lists its distinct words with their counts, dealt over parts by their hash. One
+task adds up a part over all slices, numbers what is frequent there and answers each slice
+with the numbers of its own frequent words. Neighbouring numbers make pairs, which go the
+same way; neighbouring frequent pairs overlap in a word and make phrases of three words,
+and so on: a phrase can only be frequent if both its parts are.
 
-Texts are read once. After that each slice of text is a row of numbers, and only
-the distinct words or pairs of a slice are counted up and looked up across slices."""
+Lists and answers are packed numbers, a few bytes for each distinct phrase of a slice, and
+neither grows faster than the text. No table is sent whole to every task."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +25,14 @@ from pyspark.sql import functions as F
 from ..operators.joins import lookup_join
 from ..session import Workspace
 from ..sources.tables import read_table
-from .prefix_sums import prefix_sums
 
 MOST_WORDS, LEAST_COUNT, MOST_PHRASES = 5, 100, 2_000
-# Words of a slice of text, and of slices once they are merged.
-SLICE_WORDS, MERGED_WORDS = 500_000, 500_000
-# Side of a tile, pairs from which on a tile is counted densely, and pairs of a stored row.
+# Words of a slice of text, and words of all the text whose phrases one task merges.
+SLICE_WORDS, MERGED_WORDS = 1_000_000, 2_000_000
+# Bytes of a word with its space, for an estimate of the number of words.
+WORD_BYTES = 6
+# Side of a tile, pairs from which on a tile is counted densely, and frequent phrases of a stored row.
 TILE, DENSE_PAIRS, ROW_PAIRS = 1_024, 65_536, 65_536
-# Most bytes of a table of phrases that is sent to every task.
-BROADCAST_BYTES = 32 << 20
 # Small letters; tabs separate words like spaces, and a line feed stands for all that ends a piece.
 _FOLDED = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else 10 if c in b".,;:!?\n\x0b\x0c\r" else c for c in range(256))
 
@@ -37,44 +40,71 @@ _FOLDED = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else 10 if c in b".,;:
 class Numbers(dict):
     """Numbers for words in order of appearance; a line feed is -1, an empty word -2."""
 
-    def __init__(self):
+    def __init__(self, fresh: Iterator[int]):
         super().__init__({b"\n": -1, b"": -2})
+        self.fresh = fresh
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self) - 2
+        self[word] = number = next(self.fresh)
         return number
 
 
-def text_slices(docs: DataFrame) -> DataFrame:
-    """slice_id, lang, at (a number for each word in order, -1 between pieces), and the
-    slice's distinct words with their counts; `base` is the number of the first."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_slices: dict[str, tuple[Numbers, list[np.ndarray]]] = {}
-        n_words = 0
-
-        def closed(lang: str, numbers: Numbers, parts: list[np.ndarray]) -> pa.RecordBatch:
-            at = np.concatenate(parts)
-            counts = np.bincount(at[at >= 0], minlength=len(numbers) - 2)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([lang]), pa.array([at.tobytes()]),
-                 pa.array([[w.decode("utf-8", "replace") for w in list(numbers)[2:]]], pa.list_(pa.string())),
-                 pa.array([counts], pa.list_(pa.int64()))], ["lang", "at", "word", "n"])
+def packed(x: np.ndarray) -> bytes:
+    """Numbers from 0 up: the lowest byte of each, then the next ones, which compress well."""
+    width = (int(x.max(initial=0)).bit_length() + 7) // 8 or 1
+    return bytes([width]) + x.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    x = np.zeros(((len(data) - 1) // data[0], 8), np.uint8)
+    x[:, :data[0]] = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1).T
+    return x.view("<i8").ravel()
+
+
+def text_slices(docs: DataFrame, parts: int) -> DataFrame:
+    """slice_id, at (a number for each word in order, -1 between pieces; all one more,
+    packed) and cells: the distinct words of each language and part, with their counts. The
+    numbers of a cell's words start at `first`."""
+    cell = "part int, lang string, first long, word binary, n binary, total long"
+
+    def closed(numbers: dict[str, Numbers], held: list[np.ndarray]) -> pa.RecordBatch:
+        at = np.concatenate(held)
+        counts = np.bincount(at + 1)[1:]
+        new, cells, first = np.empty(len(counts) + 1, np.int64), [], 0
+        new[-1] = -1
+        for lang, known in numbers.items():
+            by_part = defaultdict(list)
+            for word in list(known)[2:]:
+                by_part[crc32(word) % parts].append(word)
+            for part, words in by_part.items():
+                old = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+                new[old] = np.arange(first, first + len(words))
+                cells.append({"part": part, "lang": lang, "first": first, "word": b"\n".join(words),
+                              "n": packed(counts[old]), "total": int(counts[old].sum())})
+                first += len(words)
+        return pa.RecordBatch.from_pylist([{"at": packed(new[at] + 1), "cells": cells}], pa.schema([
+            ("at", pa.binary()), ("cells", pa.list_(pa.struct([
+                ("part", pa.int32()), ("lang", pa.string()), ("first", pa.int64()), ("word", pa.binary()), ("n", pa.binary()), ("total", pa.int64())])))]))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fresh, numbers, held, n_words = count(), {}, [], 0
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                numbers, parts = open_slices.setdefault(lang, (Numbers(), []))
+                if lang not in numbers:
+                    numbers[lang] = Numbers(fresh)
                 words = (text.as_py() or "").encode().translate(_FOLDED).replace(b"\n", b" \n ").split(b" ")
-                at = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
-                parts += [at[at != -2], np.array([-1], np.int32)]
+                at = np.fromiter(map(numbers[lang].__getitem__, words), np.int32, len(words))
+                held += [at[at != -2], np.array([-1], np.int32)]
                 n_words += len(words)
                 if n_words >= SLICE_WORDS:
-                    yield from (closed(lang, *held) for lang, held in open_slices.items())
-                    open_slices, n_words = {}, 0
-        yield from (closed(lang, *held) for lang, held in open_slices.items())
+                    yield closed(numbers, held)
+                    fresh, numbers, held, n_words = count(), {}, [], 0
+        if held:
+            yield closed(numbers, held)
 
     return (docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-            .mapInArrow(run, "lang string, at binary, word array<string>, n array<long>")
-            .select(F.monotonically_increasing_id().alias("slice_id"), F.lit(0).alias("base"), "*"))
+            .mapInArrow(run, f"at binary, cells array<struct<{cell}>>")
+            .select(F.monotonically_increasing_id().alias("slice_id"), "*"))
 
 
 def numbered_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,43 +130,93 @@ def numbered_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return number, np.concatenate([*first, at[place]])
 
 
-def paired(slices: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The slices one word up, those with the same `merged` as one: `at` numbers the
-    pairs of frequent neighbours, and a, b and n tell each pair's parts and count. The
-    pairs of a slice fill several rows, the first of which has `at`.
-
-    `slices` has merged, slice_id and at; `frequent` has into (a value of merged),
-    slice_of, old (a number in the slice) and id (the number by frequency)."""
-    schema = pa.schema([("slice_id", pa.int64()), ("base", pa.int32()), ("at", pa.binary()), *((x, pa.list_(pa.int64())) for x in ("a", "b", "n"))])
+def paired(slices: DataFrame, answers: DataFrame, parts: int) -> DataFrame:
+    """The slices one word up: `at` numbers the pairs of frequent neighbours, and `cells`
+    has the distinct pairs (a and b) of each part with their counts."""
+    cell = [("part", pa.int32()), ("first", pa.int64()), ("a", pa.binary()), ("b", pa.binary()), ("n", pa.binary())]
+    schema = pa.schema([("slice_id", pa.int64()), ("at", pa.binary()), ("cells", pa.list_(pa.struct(cell)))])
 
     def run(own: pa.Table, found: pa.Table) -> pa.Table:
-        ids, known = np.unique(found["id"].to_numpy(), return_inverse=True)
-        of, old = found["slice_of"].to_numpy(), found["old"].to_numpy()
-        parts = []
-        for slice_id, at in zip(own["slice_id"].to_pylist(), own["at"]):
-            at, mine = np.frombuffer(at.as_py(), np.int32), of == slice_id
-            here = np.full(max(at.max(initial=0), old.max(initial=0)) + 2, -1, np.int32)  # the last is for -1
-            here[old[mine]] = known[mine]
-            parts += [here[at], np.array([-1], np.int32)]
-        if not parts:
+        if not own.num_rows or not found.num_rows:
             return schema.empty_table()
-        by_rank = np.concatenate(parts)
-        here = np.flatnonzero((by_rank[:-1] >= 0) & (by_rank[1:] >= 0))
+        at = unpacked(own["at"][0].as_py())
+        ids = np.full(at.max(initial=0) + 1, -1, np.int64)
+        for old, new in zip(found["old"], found["new"]):
+            ids[np.cumsum(unpacked(old.as_py())) + 1] = unpacked(new.as_py())
+        at = ids[at]
+        here = np.flatnonzero((at[:-1] >= 0) & (at[1:] >= 0))
         if not len(here):
             return schema.empty_table()
-        a, b = by_rank[here], by_rank[here + 1]
-        number, first = numbered_pairs(a, b)
-        new = np.full(len(by_rank), -1, np.int32)
-        new[here] = number
-        new = new[(new >= 0) | (np.roll(new, 1) >= 0)]  # one -1 is enough between phrases
-        base = range(0, len(first), ROW_PAIRS)
-        return pa.table({"slice_id": [own["slice_id"][0].as_py()] * len(base), "base": base,
-                         "at": [new.tobytes(), *[None] * (len(base) - 1)],
-                         **{name: [x[i:i + ROW_PAIRS] for i in base]
-                            for name, x in (("a", ids[a[first]]), ("b", ids[b[first]]), ("n", np.bincount(number)))}}, schema)
-
-    return (slices.groupBy("merged").cogroup(frequent.groupBy("into"))
-            .applyInArrow(run, "slice_id long, base int, at binary, a array<long>, b array<long>, n array<long>"))
+        a, b = at[here], at[here + 1]
+        number, place = numbered_pairs(a, b)
+        n, a, b = np.bincount(number), a[place], b[place]
+        order = np.argsort(a << 32 | b)
+        part = (a + b) % parts
+        order = order[np.argsort(part[order], kind="stable")]
+        new = np.empty(len(order), np.int64)
+        new[order] = np.arange(len(order))
+        pairs = np.full(len(at), -1, np.int64)
+        pairs[here] = new[number]
+        pairs = pairs[(pairs >= 0) | (np.roll(pairs, 1) >= 0)]  # one -1 is enough between phrases
+        n, a, b, part = n[order], a[order], b[order], part[order]
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        cells = [{"part": int(part[i]), "first": int(i), "a": packed(np.diff(a[i:j], prepend=0)), "b": packed(b[i:j]), "n": packed(n[i:j])}
+                 for i, j in zip(starts, [*starts[1:], len(part)])]
+        return pa.Table.from_pylist([{"slice_id": own["slice_id"][0].as_py(), "at": packed(pairs + 1), "cells": cells}], schema)
+
+    return (slices.select("slice_id", "at").groupBy("slice_id").cogroup(answers.groupBy("slice_id"))
+            .applyInArrow(run, "slice_id long, at binary, cells array<struct<part int, first long, a binary, b binary, n binary>>"))
+
+
+def counted(slices: DataFrame, parts: int, least: int) -> DataFrame:
+    """The counts of every part added up over all slices. Rows with a slice_id answer that
+    slice: which of its numbers (`old`) are frequent, and their numbers in all the text (`new`).
+    The others list the frequent words (lang, word) or pairs (a, b) with id and count.
+
+    The most frequent ones of each part get the lowest numbers."""
+    of_words = "word" in slices.schema["cells"].dataType.elementType.names
+    lists = {"id": pa.int64(), "count": pa.int64()} | (
+        {"lang": pa.string(), "word": pa.string()} if of_words else {"a": pa.int64(), "b": pa.int64()})
+    schema = pa.schema([("slice_id", pa.int64()), ("old", pa.binary()), ("new", pa.binary()), *((x, pa.list_(t)) for x, t in lists.items())])
+
+    def run(cells: pa.Table) -> pa.Table:
+        n = [unpacked(x.as_py()) for x in cells["n"]]
+        if of_words:
+            langs = cells["lang"].unique().to_pylist()
+            words = []
+            for lang, some in zip(cells["lang"].to_pylist(), cells["word"]):
+                mark = b"%d " % langs.index(lang)
+                words += (mark + some.as_py().replace(b"\n", b"\n" + mark)).split(b"\n")
+            coded = pa.array(words, pa.binary()).dictionary_encode()
+            code, known = coded.indices.to_numpy(), coded.dictionary
+        else:
+            known, code = np.unique(np.concatenate([np.cumsum(unpacked(a.as_py())) << 32 | unpacked(b.as_py())
+                                                    for a, b in zip(cells["a"], cells["b"])]), return_inverse=True)
+        total = np.bincount(code, np.concatenate(n)).astype(np.int64)
+        often = np.flatnonzero(total >= least)
+        often = often[np.argsort(-total[often], kind="stable")]
+        ids = np.full(len(total), -1, np.int64)
+        ids[often] = np.arange(len(often)) * parts + cells["part"][0].as_py()
+        rows, start = [], 0
+        for slice_id, first, size in zip(cells["slice_id"].to_pylist(), cells["first"].to_pylist(), map(len, n)):
+            own = ids[code[start:start + size]]
+            old, start = np.flatnonzero(own >= 0), start + size
+            if len(old):
+                rows.append({"slice_id": slice_id, "old": packed(np.diff(old + first, prepend=0)), "new": packed(own[old])})
+        for i in range(0, len(often), ROW_PAIRS):
+            some = often[i:i + ROW_PAIRS]
+            row = {"id": ids[some], "count": total[some]}
+            if of_words:
+                marked = [x.split(b" ", 1) for x in known.take(pa.array(some)).to_pylist()]
+                row |= {"lang": [langs[int(m)] for m, _ in marked], "word": [w.decode() for _, w in marked]}
+            else:
+                row |= {"a": known[some] >> 32, "b": known[some] & 0xFFFFFFFF}
+            rows.append(row)
+        return pa.Table.from_pylist(rows, schema)
+
+    return (slices.select("slice_id", F.explode("cells").alias("cell")).select("slice_id", "cell.*").groupBy("part")
+            .applyInArrow(run, "slice_id long, old binary, new binary, " + ", ".join(
+                f"{x} array<{'string' if t == pa.string() else 'long'}>" for x, t in lists.items())))
 
 
 def frequent_phrases(docs: DataFrame, most_words: int, least: int, space: Workspace) -> tuple[list[DataFrame], DataFrame]:
@@ -146,53 +226,40 @@ def frequent_phrases(docs: DataFrame, most_words: int, least: int, space: Worksp
     Columns: id, lang, phrase, count, and the counts of its beginnings (`lefts`, from
     one word up) and of what follows each of them (`rights`); a and b, the phrases
     without the last and without the first word."""
-    slices = space.store(text_slices(docs), "slices-1")
-    totals = space.store(slices.groupBy("lang").agg(F.sum(F.aggregate("n", F.lit(0).cast("long"), lambda x, n: x + n))
-                                                    .alias("total")), "totals")
-    # Slices of a language are merged at random once words have their numbers: larger ones repeat more pairs.
-    slices = lookup_join(slices, totals, "lang", salt_source="slice_id").withColumn("merged", F.concat_ws(
-        " ", F.pmod(F.xxhash64("slice_id"), F.ceil(F.col("total") / MERGED_WORDS)), "lang"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // (WORD_BYTES * MERGED_WORDS) + 1
+    slices = space.store(text_slices(docs, parts), "slices-1")
+    totals = space.store(slices.select(F.explode("cells").alias("cell")).groupBy("cell.lang")
+                         .agg(F.sum("cell.total").alias("total")), "totals")
     found = []
     for words in range(1, most_words + 1):
-        key, entry, of_slice = (["lang", "word"], ["word", "n"], ["merged", "slice_id", "base", "lang"]) if words == 1 else (
-            ["a", "b"], ["a", "b", "n"], ["merged", "slice_id", "base"])
-        held = (slices.select(*of_slice, F.posexplode(F.arrays_zip(*entry)).alias("old", "entry"))
-                .select(*of_slice, "old", "entry.*"))
-        counts = space.store(held.groupBy(*key).agg(F.sum("n").alias("count")).where(F.col("count") >= least)
-                             .withColumn("down", -F.col("count")), f"counts-{words}")
-        ranked = space.store(prefix_sums(counts, ["down", *key], "count", Workspace(docs.sparkSession, f"ranks-{words}"))
-                             .select(F.col("nth").alias("id"), *key, "count"), f"ranked-{words}")
+        answers = space.store(counted(slices, parts, least), f"answers-{words}")
+        entry = ["id", "count", *(["lang", "word"] if words == 1 else ["a", "b"])]
+        often = (answers.where("slice_id is null").select(F.explode(F.arrays_zip(*entry)).alias("entry"))
+                 .select("entry.*"))
         if words == 1:
             none = F.array().cast("array<long>")
-            own = ranked.select("id", "lang", F.col("word").alias("phrase"), "count", none.alias("lefts"), none.alias("rights"))
+            own = often.select("id", "lang", F.col("word").alias("phrase"), "count", none.alias("lefts"), none.alias("rights"))
         else:
-            own = longer(ranked, found[-1])
+            own = longer(often, found[-1])
         found.append(space.store(own, f"phrases-{words}"))
         if words < most_words:
-            numbers = held.join(if_small(ranked.drop("count")), key).select(
-                F.col("merged").alias("into"), F.col("slice_id").alias("slice_of"), (F.col("base") + F.col("old")).alias("old"), "id")
-            slices = space.store(paired(slices.where("at is not null").select("merged", "slice_id", "at"), numbers), f"slices-{words + 1}")
-            slices = slices.withColumn("merged", F.col("slice_id").cast("string"))
+            slices = space.store(paired(slices, answers.where("slice_id is not null").select("slice_id", "old", "new"), parts),
+                                 f"slices-{words + 1}")
         space.drop(f"slices-{words}")
+        space.drop(f"answers-{words}")
     return found, totals
 
 
-def if_small(phrases: DataFrame) -> DataFrame:
-    """`phrases` marked to be sent to every task if they take at most BROADCAST_BYTES;
-    else the join shuffles both sides, where each slice has a phrase once."""
-    text = F.octet_length("word") if "word" in phrases.columns else F.lit(0)
-    size = phrases.agg(F.sum(text + 40)).first()[0] or 0
-    return F.broadcast(phrases) if size <= BROADCAST_BYTES else phrases
-
-
 def longer(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """Phrases from `pairs` (id, a, b, count) of the phrases `parts`, which are one word shorter."""
-    n = parts.count()
+    """Phrases from `pairs` (id, a, b, count) of the phrases `parts`, which are one word shorter.
+
+    A phrase is part of at most as many frequent ones as there are frequent words."""
     left = parts.select(F.col("id").alias("a"), "lang", F.col("phrase").alias("begin"),
                         F.array_append("lefts", F.col("count")).alias("lefts"))
     right = parts.select(F.col("id").alias("b"), F.substring_index("phrase", " ", -1).alias("end"),
                          F.array_prepend("rights", F.col("count")).alias("rights"))
-    return (lookup_join(lookup_join(pairs, left, "a", small_rows=n, salt_source="b"), right, "b", small_rows=n, salt_source="a")
+    return (pairs.join(left, "a").join(right, "b")
             .select("id", "lang", F.concat_ws(" ", "begin", "end").alias("phrase"), "count", "lefts", "rights", "a", "b"))
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from quaylake.llm import collocations
+from quaylake.operators import joins
 
 
 def plain(rows, most_words, least, most):
@@ -50,6 +51,22 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, slice_words, dense):
     assert sorted(map(tuple, got.collect())) == plain(rows, 5, 15, 60)
 
 
+def test_parts_of_phrases_are_not_repeated(spark, monkeypatch):
+    """However many phrases there are, none is copied to meet its longer ones."""
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    parts = spark.createDataFrame([(0, "en", "bill of", 9, [20], [12]), (1, "en", "of lading", 8, [12], [8])],
+                                  "id long, lang string, phrase string, count long, lefts array<long>, rights array<long>")
+    pairs = spark.createDataFrame([(5, 0, 1, 7)], "id long, a long, b long, count long")
+    out = collocations.longer(pairs, parts)
+    assert [tuple(r) for r in out.collect()] == [(5, "en", "bill of lading", 7, [20, 9], [8, 8], 0, 1)]
+    assert "Generate" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [255, 0, 256], [2**40, 7]])
+def test_packed_numbers(numbers):
+    assert collocations.unpacked(collocations.packed(np.array(numbers, np.int64))).tolist() == numbers
+
+
 def test_no_frequent_phrase(spark):
     docs = spark.createDataFrame([("en", "a b c")], "lang string, text string")
     assert collocations.collocations(docs).isEmpty() and collocations.collocations(docs.limit(0)).isEmpty()
