@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..session import stored
 from ..sources import tables
 from ..specs import BERTHING, CARGO, Dataset, fact_type
-from .joins import lookup_join, stored_small, without_keys
+from .joins import join_group_totals, without_keys
 from .normalize import normalize, typed_sql
 
 
@@ -36,24 +36,28 @@ def batch_has_bad_keys(source: DataFrame, key: str) -> bool:
                 .where(F.col(key).isNull() | (F.col("count") > 1)).isEmpty())
 
 
-def _matched_keys(target: DataFrame, source: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """Distinct source keys present in the target, stored, with their count.
-    Working on distinct keys keeps a key repeated many times in a bad batch
-    from landing in one task."""
-    keys = source.select(key).where(F.col(key).isNotNull()).distinct().join(target.select(key), key, "left_semi")
-    return stored_small(keys)
+def _key_sizes(source: DataFrame, key: str) -> DataFrame:
+    """Every key of the source but NULL, with its number of rows."""
+    return source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+
+
+def _rows_with(source: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Source rows with one of `keys` (from `_key_sizes`); a key repeated many times in
+    a bad batch doesn't land in one task, and other keys are sent nowhere but to their rows."""
+    return join_group_totals(source, stored(keys, "batch-keys"), [key], "__rows").select(*source.columns)
 
 
 def matched_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Source rows whose key exists in the target (the update branch)."""
-    keys, n = _matched_keys(target, source, key)
-    return lookup_join(source, keys, key, how="left_semi", small_rows=n)
+    """Source rows whose key exists in the target (the update branch). `source` is read
+    more than once, so it should be a stored table."""
+    return _rows_with(source, _key_sizes(source, key).join(target.select(key), key, "left_semi"), key)
 
 
 def unmatched_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Source rows whose key is NULL or absent from the target (the insert branch)."""
-    keys, n = _matched_keys(target, source, key)
-    return lookup_join(source, keys, key, how="left_anti", small_rows=n)
+    """Source rows whose key is NULL or absent from the target (the insert branch).
+    `source` is read more than once, so it should be a stored table."""
+    new = _rows_with(source, _key_sizes(source, key).join(target.select(key), key, "left_anti"), key)
+    return new.unionByName(source.where(F.col(key).isNull()))
 
 
 def upsert(target: DataFrame, source: DataFrame, ds: Dataset) -> DataFrame:

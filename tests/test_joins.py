@@ -23,6 +23,12 @@ def test_salted_fallback_equals_broadcast(sides, how):
     assert salted == direct and len(direct) > 0
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_repeated_small_side_is_not_broadcast(sides, how):
+    plan = joins.lookup_join(*sides, "k", how=how, small_rows=10**9, salt_source="row")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_running_total_equals_window(spark):
     rows = [(g, t, (t * 7 + len(g)) % 5 - 2) for g in ("hot", "b", "c") for t in range(0, 300 if g == "hot" else 20)]
     df = spark.createDataFrame(rows, "g string, t int, d long")
