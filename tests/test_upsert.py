@@ -1,6 +1,8 @@
 import pytest
 
+from quaylake.operators import joins
 from quaylake.operators import upsert as up
+from quaylake.session import stored
 
 from .compare import assert_same, duck
 
@@ -19,3 +21,16 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, job, sql):
     f = f"{data_root}/{folder}"
     assert_same(job(spark, f), duck(f), sql)
+
+
+@pytest.mark.parametrize("branch", [up.matched_rows, up.unmatched_rows])
+def test_many_keys_are_not_repeated(spark, monkeypatch, branch):
+    """Key 1 is on most rows of the batch, and there are more keys than may be broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 5)
+    monkeypatch.setattr(joins, "HOT_GROUPS", 10)
+    source = stored(spark.range(200).selectExpr("CASE WHEN id < 120 THEN 1 WHEN id < 190 THEN id END AS k", "id AS v"), "rows")
+    target = spark.range(150).selectExpr("id AS k")
+    out = branch(target, source, "k")
+    matched = branch is up.matched_rows
+    assert sorted(r["v"] for r in out.collect()) == (list(range(150)) if matched else list(range(150, 200)))
+    assert "Generate" not in out._jdf.queryExecution().executedPlan().toString()
