@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from quaylake.functions import convert
 from quaylake.operators import conversions as cv
 
 from .compare import assert_same, duck
@@ -43,3 +45,11 @@ def test_decimal_comma_and_odd_numbers(spark):
     assert [r["dc"] for r in got] == [1234.56, 12.5, 100.0, 125.0, None]
     import datetime as dt
     assert [r["t"] for r in got] == [dt.datetime(2022, 3, 5, 8, 9, 10), None, None, None, None]
+
+
+def test_times_are_matched_once(spark):
+    """A pattern for every part of a time took most of the conversion of landed text."""
+    one = spark.createDataFrame([("24/06/2021 19:48:59",)], "t string").select(convert.parse_timestamp(F.col("t")).alias("t"))
+    assert str(one.first()["t"]) == "2021-06-24 19:48:59"
+    plan = one._jdf.queryExecution().analyzed().toString()
+    assert "regexp_extract" not in plan and plan.count("RLIKE") == 1
