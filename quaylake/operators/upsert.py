@@ -41,22 +41,28 @@ def _key_sizes(source: DataFrame, key: str) -> DataFrame:
     return source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
 
 
+def _keys_of(target: DataFrame, key: str) -> DataFrame:
+    """The target's keys, for a shuffle join: a column of numbers is small in its files,
+    so Spark would broadcast millions of them, which take many times that in memory."""
+    return target.select(key).hint("merge")
+
+
 def _rows_with(source: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Source rows with one of `keys` (from `_key_sizes`); a key repeated many times in
     a bad batch doesn't land in one task, and other keys are sent nowhere but to their rows."""
-    return join_group_totals(source, stored(keys, "batch-keys"), [key], "__rows").select(*source.columns)
+    return join_group_totals(source, stored(keys, "batch-keys"), [key], "__rows", shuffled=True).select(*source.columns)
 
 
 def matched_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Source rows whose key exists in the target (the update branch). `source` is read
     more than once, so it should be a stored table."""
-    return _rows_with(source, _key_sizes(source, key).join(target.select(key), key, "left_semi"), key)
+    return _rows_with(source, _key_sizes(source, key).join(_keys_of(target, key), key, "left_semi"), key)
 
 
 def unmatched_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Source rows whose key is NULL or absent from the target (the insert branch).
     `source` is read more than once, so it should be a stored table."""
-    new = _rows_with(source, _key_sizes(source, key).join(target.select(key), key, "left_anti"), key)
+    new = _rows_with(source, _key_sizes(source, key).join(_keys_of(target, key), key, "left_anti"), key)
     return new.unionByName(source.where(F.col(key).isNull()))
 
 

@@ -34,3 +34,16 @@ def test_many_keys_are_not_repeated(spark, monkeypatch, branch):
     matched = branch is up.matched_rows
     assert sorted(r["v"] for r in out.collect()) == (list(range(150)) if matched else list(range(150, 200)))
     assert "Generate" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("branch", [up.matched_rows, up.unmatched_rows])
+def test_keys_are_not_broadcast(spark, monkeypatch, branch):
+    """Even tables that Spark takes for small: no broadcast but that of keys on many rows."""
+    written = []
+    monkeypatch.setattr(up, "stored", lambda df, label: written.append(df) or stored(df, label))
+    source = stored(spark.range(200).selectExpr("id AS k"), "rows")
+    out = branch(spark.range(150).selectExpr("id AS k"), source, "k")
+    keys, rows = (df._jdf.queryExecution().executedPlan().toString() for df in (*written, out))
+    assert "SortMergeJoin" in keys and "Broadcast" not in keys
+    assert "SortMergeJoin" in rows
+    assert sorted(r["k"] for r in out.collect()) == (list(range(150)) if branch is up.matched_rows else list(range(150, 200)))
