@@ -14,6 +14,8 @@ import numpy as np
 SLOTS = 1 << 16
 # Most scores (sequences times positions times labels) that are fitted at once.
 FITTED_SCORES = 4_000_000
+# Words whose features are held at once while words are scored.
+SCORED_WORDS = 4_000
 
 
 def word_features(word: str, lexicon: dict[str, int]) -> list[int]:
@@ -36,11 +38,12 @@ def feature_table(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray
 
 def word_scores(words: list[str], weights: np.ndarray, lexicon: dict[str, int]) -> np.ndarray:
     """Scaled sum of feature weights per label for each word."""
-    if not words:
-        return np.zeros((0, weights.shape[1]), weights.dtype)
-    feature, n = feature_table(words, lexicon)
-    sums = np.add.reduceat(weights[feature], np.cumsum(n) - n, axis=0)
-    return (sums / np.sqrt(n)[:, None]).astype(weights.dtype)
+    scores = np.zeros((len(words), weights.shape[1]), weights.dtype)
+    for i in range(0, len(words), SCORED_WORDS):
+        feature, n = feature_table(words[i:i + SCORED_WORDS], lexicon)
+        sums = np.add.reduceat(weights[feature], np.cumsum(n) - n, axis=0)
+        scores[i:i + SCORED_WORDS] = sums / np.sqrt(n)[:, None]
+    return scores
 
 
 def marginals(scores: np.ndarray, real: np.ndarray, trans: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:

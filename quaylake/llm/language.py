@@ -14,6 +14,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,9 @@ MOST_DOCS, LANGUAGE_DOCS = 2_500, 50
 # Word sequences taken of each document, and words of a sequence.
 DOC_SEQUENCES, SEQUENCE_WORDS = 2, 32
 # Words per language in the lexicon. Scores (words times languages) that a task
-# remembers, and that it works out at once.
-LEXICON_WORDS, CACHED_SCORES, BATCH_SCORES = 300, 4_000_000, 800_000
+# remembers, and that it works out at once; words that it remembers, which take more
+# memory than their scores if there are few languages.
+LEXICON_WORDS, CACHED_SCORES, BATCH_SCORES, CACHED_WORDS = 300, 4_000_000, 800_000, 150_000
 # A word, or a piece of a longer run of characters: some scripts put no spaces between words.
 WORD = re.compile(r"\S{1,20}")
 
@@ -103,7 +105,7 @@ class WordLabels:
         self.model, self.at, self.scores = model, {}, np.zeros((0, len(model.languages)), np.float32)
 
     def ids(self, words: list[list[str]]) -> np.ndarray:
-        if self.scores.size > CACHED_SCORES:
+        if self.scores.size > CACHED_SCORES or len(self.at) > CACHED_WORDS:
             self.at, self.scores = {}, self.scores[:0]
         new = list(set().union(*words).difference(self.at))
         self.at.update(zip(new, range(len(self.at), len(self.at) + len(new))))
@@ -136,14 +138,14 @@ def labelled(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
     without a model. Repeated rows are judged alike, and an empty table stays empty.
     All columns of `docs` stay as they are; it must have a column `text` (a field of
     a struct will do), and none called lang_pred or score."""
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tagger = WordLabels(model) if model else None
         most = BATCH_SCORES // len(model.languages) if model else 0
         for texts in batches:
             label, score = np.full(len(texts), "und", object), np.zeros(len(texts))
             held, size, first = [], 0, 0
             for i, text in enumerate(texts):
-                held.append(words_of(text or ""))
+                held.append(words_of(text.as_py() or ""))
                 size += len(held[-1])
                 if tagger and (size > most or i == len(texts) - 1):
                     share = tagger.shares(held)
@@ -151,9 +153,9 @@ def labelled(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
                     label[first:i + 1][some] = np.array(model.languages, object)[share.argmax(1)][some]
                     score[first:i + 1] = np.minimum(share.max(1), 1.0)
                     held, size, first = [], 0, i + 1
-            yield pd.DataFrame({"lang_pred": label, "score": score})
+            yield pa.StructArray.from_arrays([pa.array(label, pa.string()), pa.array(score)], ["lang_pred", "score"])
 
-    tag = F.pandas_udf(run, "lang_pred string, score double")
+    tag = F.arrow_udf(run, "lang_pred string, score double")
     return docs.withColumn("tagged", tag(text)).select(*docs.columns, "tagged.lang_pred", "tagged.score")
 
 

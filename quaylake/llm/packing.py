@@ -9,7 +9,7 @@ that holds its contents."""
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,12 @@ from .text import utf8_bytes
 CAPACITIES = (2_048, 4_096, 8_192, 16_384)
 # Tokens packed together in one task; copies of a document that may be.
 LOT_TOKENS, MOST_COPIES = 16 << 20, 1_000
+# Tokens of the sequences that a task hands on at once.
+HANDED_TOKENS = 1 << 20
 # The tokens after a document and after a sequence, which no UTF-8 text holds.
 END, PADDING = 0xFF, 0xFE
+SEQUENCE = pa.schema([("sequence", pa.int64()), ("capacity", pa.int32()), ("tokens", pa.binary()), ("n_tokens", pa.int32()),
+                      ("doc_ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64())), ("offsets", pa.list_(pa.int32()))])
 
 
 def training_cost(capacity: int) -> float:
@@ -115,6 +119,36 @@ def separate_copies(docs: DataFrame, space: Workspace, most: int = MOST_COPIES)
     return few.select("doc_id", "text", F.lit(0).cast("long").alias("copy")).unionByName(copies)
 
 
+def lot_sequences(batches: Iterator[pa.RecordBatch], capacities: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    """The sequences of one lot of pieces (lot, doc_id, copy, start, print, tokens), a
+    few at a time, so a task holds the texts of its lot once."""
+    own = pa.Table.from_batches(batches)
+    row = pc.sort_indices(own, sort_keys=[(c, "ascending") for c in ("doc_id", "copy", "start", "print")]).to_numpy()
+    length = pc.binary_length(own["tokens"]).to_numpy()[row]
+    sequence, offset, capacity = pack(length, capacities)
+    order = np.lexsort((offset, sequence))
+    row, length, offset = row[order], length[order], offset[order]
+    bounds = np.r_[0, np.cumsum(np.bincount(sequence))]
+    sizes = capacity[order][bounds[:-1]]
+    # Texts are copied only into the few sequences that are handed on next.
+    written = np.cumsum(sizes) // HANDED_TOKENS
+    for part in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(written)) + 1):
+        first, last = bounds[part[0]], bounds[part[-1] + 1]
+        ends, counts = np.r_[0, np.cumsum(sizes[part])], np.diff(bounds[part[0]:part[-1] + 2])
+        tokens = np.full(ends[-1], PADDING, np.uint8)
+        places = np.repeat(ends[:-1], counts) + offset[first:last]
+        for i, place, n in zip(row[first:last].tolist(), places.tolist(), length[first:last].tolist()):
+            tokens[place:place + n] = np.frombuffer(own["tokens"][i].as_buffer(), np.uint8)
+        starts = pa.array(np.r_[0, np.cumsum(counts)], pa.int32())
+        pieces = own.select(["doc_id", "start"]).take(row[first:last]).combine_chunks()
+        yield pa.record_batch([
+            pa.array(own["lot"][0].as_py() * 2**32 + part), pa.array(sizes[part], pa.int32()),
+            pa.BinaryArray.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(tokens)]),
+            pa.array(np.add.reduceat(length[first:last], np.cumsum(counts) - counts), pa.int32()),
+            *[pa.ListArray.from_arrays(starts, pieces[c].combine_chunks().cast(pa.int64())) for c in ("doc_id", "start")],
+            pa.ListArray.from_arrays(starts, pa.array(offset[first:last], pa.int32()))], schema=SEQUENCE)
+
+
 def training_sequences(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, lot_tokens: int = LOT_TOKENS) -> DataFrame:
     """The texts of `docs` (doc_id, text) as training sequences.
 
@@ -133,30 +167,9 @@ def training_sequences(docs: DataFrame, capacities: Sequence[int] = CAPACITIES,
     total = docs.agg(F.sum(utf8_bytes(F.col("text")) + 1)).first()[0] or 0
     lot = F.pmod(F.xxhash64("doc_id", "copy", "start", "print"), F.lit(-(-total // lot_tokens) or 1))
     pieces = text_pieces(separate_copies(docs, Workspace(docs.sparkSession, "packing")), capacities[-1])
-    schema = pa.schema([("sequence", pa.int64()), ("capacity", pa.int32()), ("tokens", pa.binary()), ("n_tokens", pa.int32()),
-                        ("doc_ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64())), ("offsets", pa.list_(pa.int32()))])
-
-    def run(own: pa.Table) -> pa.Table:
-        own = own.sort_by([(c, "ascending") for c in ("doc_id", "copy", "start", "print")])
-        length = pc.binary_length(own["tokens"]).to_numpy()
-        sequence, offset, capacity = pack(length, capacities)
-        order = np.lexsort((offset, sequence))
-        sizes = capacity[order][np.unique(sequence[order], return_index=True)[1]]
-        ends = np.cumsum(sizes)
-        tokens = np.full(ends[-1], PADDING, np.uint8)
-        at = (ends - sizes)[sequence] + offset
-        for place, n, piece in zip(at.tolist(), length.tolist(), own["tokens"]):
-            tokens[place:place + n] = np.frombuffer(piece.as_buffer(), np.uint8)
-        bounds = pa.array(np.r_[0, np.cumsum(np.bincount(sequence))], pa.int32())
-
-        def lists(values: pa.Array, kind: pa.DataType) -> pa.Array:
-            return pa.ListArray.from_arrays(bounds, values.take(order).cast(kind))
-
-        return pa.table([
-            pa.array(own["lot"][0].as_py() * 2**32 + np.arange(len(sizes))), pa.array(sizes, pa.int32()),
-            pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(np.r_[0, ends].astype(np.int32)), pa.py_buffer(tokens)]),
-            pa.array(np.bincount(sequence, length), pa.int32()), lists(own["doc_id"].combine_chunks(), pa.int64()),
-            lists(own["start"].combine_chunks(), pa.int64()), lists(pa.array(offset), pa.int32())], schema=schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return lot_sequences(batches, capacities)
 
     return (pieces.withColumn("print", F.xxhash64("tokens")).withColumn("lot", lot).groupBy("lot").applyInArrow(
         run, "sequence long, capacity int, tokens binary, n_tokens int, doc_ids array<long>, starts array<long>, offsets array<int>"))

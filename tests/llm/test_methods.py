@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quaylake.llm import chat, fuse_filter, hnsw, language, packing, toxicity, warc
+from quaylake.llm import chat, crf, fuse_filter, hnsw, language, packing, toxicity, warc
 from quaylake.llm.trie_join import linked
 
 
@@ -96,3 +96,11 @@ def test_sequences_to_learn_from_lie_all_over_a_text():
     chosen = [language.some_of(parts, f"text {n}") for n in range(200)]
     assert all(len(c) == 2 for c in chosen) and {w for c in chosen for ws in c for w in ws} == set("0123456789")
     assert language.some_of(parts[:1], "text") == parts[:1] and language.some_of([], "") == []
+
+
+def test_few_languages_do_not_make_a_task_remember_more_words():
+    model = language.LanguageModel(["en", "fr"], np.ones((crf.SLOTS, 2), np.float32), np.zeros((2, 2)), {})
+    labels = language.WordLabels(model)
+    for start in range(0, 400_000, 50_000):
+        labels.shares([[f"w{i}" for i in range(start, start + 50_000)]])
+    assert len(labels.at) == len(labels.scores) <= 200_000

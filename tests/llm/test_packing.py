@@ -1,8 +1,10 @@
 """Training sequences read back to the documents that went in."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from quaylake.llm import packing
 
@@ -32,3 +34,20 @@ def test_every_document_is_read_back_for_every_split(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert packing.training_sequences(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
+
+
+def test_a_lot_is_packed_without_a_second_copy_of_its_texts():
+    n, size = 4_000, 4_000
+    numbers = pa.array(np.arange(n))
+    lot = pa.record_batch({"lot": pa.array([3] * n), "doc_id": numbers, "copy": pa.array([0] * n), "start": pa.array([0] * n),
+                           "print": numbers, "tokens": pa.array([bytes([i % 200]) * size for i in range(n)])})
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    seen, most = [], 0
+    for part in packing.lot_sequences(iter([lot]), packing.CAPACITIES):
+        most = max(most, pa.total_allocated_bytes() - arrow)
+        seen += [(r["sequence"], i) for r in part.select(["sequence", "doc_ids"]).to_pylist() for i in r["doc_ids"]]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(i for _, i in seen) == list(range(n)) and sorted(seen)[0][0] == 3 * 2**32
+    assert peak + most < n * size / 2
