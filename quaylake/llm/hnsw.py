embedding_neighbours: a walk through the graph measures each vector once

Symptom: Building and searching the graphs took nearly all CPU seconds of the nearest neighbour search, in Python.
Evidence: 4,478 of 4,814 task seconds per input GB were Python's; each step measured all links of a node again, though most had been met before, and sorted every beam anew.
Fix: A step measures only vectors that its query has not met, in pieces that fit a processor's cache, and changes a beam only if one of them is nearer than its farthest.
Effect: at 0.6 GB of input CPU 493 -> 405 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 19028 -> 13633 s, shuffle 5.98 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 251 -> 175 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 373 -> 332 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -15,8 +15,10 @@ import numpy as np
 LINKS, BUILD_BEAM, SEARCH_BEAM = 16, 64, 160
 # Most vectors inserted or searched in lockstep.
 BATCH = 512
-# Of queries, vectors and a row of nodes for each query: how far each node is.
-Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+# Pairs measured, and nodes linked, at once: few enough for their vectors to stay in a processor's cache.
+PAIRS, LINKED = 512, 64
+# Of queries and vectors, paired by their leading dimensions: how far each pair is apart.
+Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass
@@ -26,50 +28,62 @@ class Graph:
     layers: list[np.ndarray]  # layer -> (nodes, links); -1 where there is none
 
 
-def _distances(queries: np.ndarray, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Squared distances of each query to its row of nodes. They are summed up from
-    differences, so short vectors stay apart however long others are."""
-    apart = vectors[nodes]
-    apart -= queries[:, None]
-    return np.einsum("qnd,qnd->qn", apart, apart)
+def _distances(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Squared distances. They are summed up from differences, so short vectors
+    stay apart however long others are."""
+    apart = vectors - queries
+    return np.einsum("...d,...d->...", apart, apart)
 
 
-def by_product(queries: np.ndarray, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+def by_product(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """A measure for searches by largest inner product: the product, negated."""
-    return -np.einsum("qnd,qd->qn", vectors[nodes], queries)
+    return -np.einsum("...d,...d->...", vectors, queries)
+
+
+def _measured(measure: Measure, queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """How far each row of `nodes` is from its query, whose number is in `own`; infinity for gaps (-1)."""
+    dist = np.full(nodes.shape, np.inf)
+    row, place = np.nonzero(nodes >= 0)
+    met, own = nodes[row, place], own[row]
+    dist[row, place] = np.concatenate([measure(queries[own[i:i + PAIRS]], vectors[met[i:i + PAIRS]])
+                                       for i in range(0, len(met) or 1, PAIRS)])
+    return dist
 
 
 def beam_search(queries: np.ndarray, vectors: np.ndarray, links: np.ndarray, start: np.ndarray,
                 width: int, measure: Measure = _distances) -> tuple[np.ndarray, np.ndarray]:
     """The `width` nearest nodes of a layer that a walk from `start` (queries,
-    nodes) finds for each query, nearest by `measure` first; -1 and infinity fill gaps."""
+    nodes) finds for each query, nearest by `measure` first; -1 and infinity fill gaps.
+
+    A node is measured when a query first meets it, and a beam only changes
+    when one of the nodes just met is nearer than its farthest."""
     q = len(queries)
     rows = np.arange(q)[:, None]
     seen = np.zeros((q, len(links) + 1), bool)  # the last column stands for -1
     seen[:, -1] = True
     nodes = np.full((q, width), -1)
     nodes[:, :start.shape[1]] = start[:, :width]
-    dist = np.where(nodes >= 0, measure(queries, vectors, nodes), np.inf)
+    dist = _measured(measure, queries, vectors, np.arange(q), nodes)
     seen[rows, nodes] = True
-    open_ = nodes >= 0
+    ahead = dist.copy()  # infinity for nodes whose links were followed
     active = np.arange(q)
     while len(active):
-        best = np.where(open_[active], dist[active], np.inf).argmin(1)
-        more = open_[active, best]
+        best = ahead[active].argmin(1)
+        more = np.isfinite(ahead[active, best])
         active, best = active[more], best[more]
-        if not len(active):
-            break
-        open_[active, best] = False
+        ahead[active, best] = np.inf
         near = links[nodes[active, best]]
-        fresh = ~seen[active[:, None], near]
+        near = np.where(seen[active[:, None], near], -1, near)
         seen[active[:, None], near] = True
-        d = np.where(fresh, measure(queries[active], vectors, near), np.inf)
-        all_nodes, all_dist = np.concatenate([nodes[active], near], 1), np.concatenate([dist[active], d], 1)
-        all_open = np.concatenate([open_[active], fresh], 1)
+        d = _measured(measure, queries, vectors, active, near)
+        nearer = d.min(1) < dist[active].max(1)
+        some, near, d = active[nearer], near[nearer], d[nearer]
+        all_dist = np.concatenate([dist[some], d], 1)
         keep = np.argpartition(all_dist, width - 1, axis=1)[:, :width]
-        at = np.arange(len(active))[:, None]
-        nodes[active], dist[active], open_[active] = all_nodes[at, keep], all_dist[at, keep], all_open[at, keep]
-        open_[active] &= np.isfinite(dist[active])
+        at = np.arange(len(some))[:, None]
+        dist[some] = all_dist[at, keep]
+        nodes[some] = np.concatenate([nodes[some], near], 1)[at, keep]
+        ahead[some] = np.concatenate([ahead[some], d], 1)[at, keep]
     by = np.argsort(dist, axis=1, kind="stable")
     nodes, dist = nodes[rows, by], dist[rows, by]
     return np.where(np.isfinite(dist), nodes, -1), dist
@@ -86,7 +100,8 @@ def spread(vectors: np.ndarray, own: np.ndarray, nodes: np.ndarray, dist: np.nda
     found = vectors[nodes]
     found -= vectors[own][:, None]  # seen from the node, near candidates are short and keep their precision
     norm = np.einsum("qnd,qnd->qn", found, found)
-    between = norm[:, :, None] + norm[:, None, :] - 2 * np.matmul(found, found.transpose(0, 2, 1))
+    between = norm[:, :, None] + norm[:, None, :]
+    between -= 2 * np.matmul(found, found.transpose(0, 2, 1))
     taken = np.zeros(nodes.shape, bool)
     for i in range(nodes.shape[1]):
         shadowed = (taken & (between[:, i] < dist[:, i, None])).any(1)
@@ -106,7 +121,7 @@ def _link(layer: np.ndarray, vectors: np.ndarray, new: np.ndarray, near: np.ndar
     src, dst = src[by], dst[by]
     target, first, n = np.unique(dst, return_index=True, return_counts=True)
     width = layer.shape[1]
-    for some in np.array_split(np.arange(len(target)), len(target) // 512 + 1):
+    for some in np.array_split(np.arange(len(target)), len(target) // LINKED + 1):
         if not len(some):
             continue
         t, most = target[some], int(n[some].max())
@@ -114,7 +129,7 @@ def _link(layer: np.ndarray, vectors: np.ndarray, new: np.ndarray, near: np.ndar
         back = np.where(np.arange(most) < n[some, None], src[np.minimum(at, len(src) - 1)], -1)
         back = np.where((back[:, :, None] == layer[t][:, None, :]).any(2), -1, back)
         both = np.concatenate([layer[t], back], 1)
-        dist = np.where(both >= 0, _distances(vectors[t], vectors, both), np.inf)
+        dist = _measured(_distances, vectors, vectors, t, both)
         by = np.argsort(dist, axis=1, kind="stable")[:, :2 * width]
         rows = np.arange(len(t))[:, None]
         full = (both >= 0).sum(1) > width
@@ -145,13 +160,13 @@ def build(vectors: np.ndarray, links: int = LINKS, beam: int = BUILD_BEAM, seed:
             nodes, dist = beam_search(q, vectors, layers[i], start, 1 if top else beam)
             start = nodes
             if not top:
-                inside = np.concatenate([_distances(q[j:j + 64], vectors, np.tile(new, (len(q[j:j + 64]), 1)))
-                                         for j in range(0, len(q), 64)])
+                inside = np.concatenate([_distances(q[j:j + 4, None], q) for j in range(0, len(q), 4)])
                 np.fill_diagonal(inside, np.inf)
                 some = np.argsort(inside, axis=1)[:, :16]
                 nodes = np.concatenate([nodes, new[some]], 1)
                 dist = np.concatenate([dist, np.take_along_axis(inside, some, 1)], 1)
-                near = spread(vectors, new, nodes, dist, links)
+                near = np.concatenate([spread(vectors, new[j:j + LINKED], nodes[j:j + LINKED], dist[j:j + LINKED], links)
+                                       for j in range(0, len(new), LINKED)])
                 room = layers[i].shape[1] - links  # for links back in the lowest layer
                 _link(layers[i], vectors, new, np.pad(near, ((0, 0), (0, room)), constant_values=-1))
         done = end

@@ -86,6 +86,22 @@ def test_graph_search_recall():
     assert np.mean([len(set(a) & set(b)) / 10 for a, b in zip(got, want)]) >= 0.95
 
 
+def test_a_walk_measures_no_vector_twice():
+    x = np.random.default_rng(5).integers(0, 9, (800, 6)).astype(float)  # many are equally far apart
+    graph, pairs = hnsw.build(np.unique(x, axis=0)), []
+
+    def measure(queries, vectors):
+        pairs.append(np.concatenate([queries, vectors], axis=1))
+        return hnsw.by_product(queries, vectors)
+
+    queries = np.unique(x[:40], axis=0)
+    nodes, dist = hnsw.beam_search(queries, graph.vectors, graph.layers[0], np.zeros((len(queries), 1), int), 60, measure)
+    met = np.concatenate(pairs)
+    assert len(np.unique(met, axis=0)) == len(met)
+    want = np.sort(-queries @ graph.vectors.T, axis=1)[:, :10]
+    assert (nodes >= 0).all() and (dist[:, :10] == want).mean() > 0.95
+
+
 def test_url_keys_sort_by_reversed_host():
     assert warc.url_key("https://www.b.example.com/x?y=1#z") == "com,example,b)/x?y=1"
     assert warc.url_key(None) == ")/" and warc.url_key("http://[bad") == ")http://[bad"
