@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,24 +31,14 @@ MOST_WORDS, LEAST_COUNT, MOST_PHRASES = 5, 100, 2_000
 SLICE_WORDS, MERGED_WORDS = 1_000_000, 2_000_000
 # Bytes of a word with its space, for an estimate of the number of words.
 WORD_BYTES = 6
+# Bytes from which on a word counts as several, so that a slice of long words takes no more memory.
+LONG_WORD = 16
 # Side of a tile, pairs from which on a tile is counted densely, and frequent phrases of a stored row.
 TILE, DENSE_PAIRS, ROW_PAIRS = 1_024, 65_536, 65_536
 # Small letters; tabs separate words like spaces, and a line feed stands for all that ends a piece.
 _FOLDED = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else 10 if c in b".,;:!?\n\x0b\x0c\r" else c for c in range(256))
 
 
-class Numbers(dict):
-    """Numbers for words in order of appearance; a line feed is -1, an empty word -2."""
-
-    def __init__(self, fresh: Iterator[int]):
-        super().__init__({b"\n": -1, b"": -2})
-        self.fresh = fresh
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = next(self.fresh)
-        return number
-
-
 def packed(x: np.ndarray) -> bytes:
     """Numbers from 0 up: the lowest byte of each, then the next ones, which compress well."""
     width = (int(x.max(initial=0)).bit_length() + 7) // 8 or 1
@@ -67,40 +57,41 @@ def text_slices(docs: DataFrame, parts: int) -> DataFrame:
     numbers of a cell's words start at `first`."""
     cell = "part int, lang string, first long, word binary, n binary, total long"
 
-    def closed(numbers: dict[str, Numbers], held: list[np.ndarray]) -> pa.RecordBatch:
-        at = np.concatenate(held)
-        counts = np.bincount(at + 1)[1:]
-        new, cells, first = np.empty(len(counts) + 1, np.int64), [], 0
-        new[-1] = -1
-        for lang, known in numbers.items():
-            by_part = defaultdict(list)
-            for word in list(known)[2:]:
-                by_part[crc32(word) % parts].append(word)
-            for part, words in by_part.items():
-                old = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-                new[old] = np.arange(first, first + len(words))
-                cells.append({"part": part, "lang": lang, "first": first, "word": b"\n".join(words),
-                              "n": packed(counts[old]), "total": int(counts[old].sum())})
-                first += len(words)
-        return pa.RecordBatch.from_pylist([{"at": packed(new[at] + 1), "cells": cells}], pa.schema([
+    def closed(texts: dict[str, list[bytes]]) -> pa.RecordBatch:
+        held, cells, first = [], [], 0
+        for lang, own in texts.items():
+            text = pa.array([b" \n ".join([*own, b""])], pa.large_binary())
+            coded = pc.split_pattern(text, pattern=b" ").flatten().dictionary_encode()
+            code, words = coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False)
+            n = np.bincount(code)
+            part = np.fromiter(map(crc32, words), np.int64, len(words)) % parts
+            part[(words == b"") | (words == b"\n")] = -1
+            order = np.argsort(part, kind="stable")
+            order = order[part[order] >= 0]
+            new = np.full(len(words), -1, np.int32)
+            new[order] = np.arange(first, first + len(order))
+            held.append(new[code[(words != b"")[code]]])
+            starts = np.flatnonzero(np.diff(part[order], prepend=-1))
+            for some in np.split(order, starts[1:]) if len(order) else []:
+                cells.append({"part": int(part[some[0]]), "lang": lang, "first": first, "word": b"\n".join(words[some]),
+                              "n": packed(n[some]), "total": int(n[some].sum())})
+                first += len(some)
+        return pa.RecordBatch.from_pylist([{"at": packed(np.concatenate(held) + 1), "cells": cells}], pa.schema([
             ("at", pa.binary()), ("cells", pa.list_(pa.struct([
                 ("part", pa.int32()), ("lang", pa.string()), ("first", pa.int64()), ("word", pa.binary()), ("n", pa.binary()), ("total", pa.int64())])))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fresh, numbers, held, n_words = count(), {}, [], 0
+        texts, n_words = defaultdict(list), 0
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                if lang not in numbers:
-                    numbers[lang] = Numbers(fresh)
-                words = (text.as_py() or "").encode().translate(_FOLDED).replace(b"\n", b" \n ").split(b" ")
-                at = np.fromiter(map(numbers[lang].__getitem__, words), np.int32, len(words))
-                held += [at[at != -2], np.array([-1], np.int32)]
-                n_words += len(words)
+                folded = (text.as_py() or "").encode().translate(_FOLDED).replace(b"\n", b" \n ")
+                texts[lang].append(folded)
+                n_words += max(folded.count(b" ") + 1, len(folded) // LONG_WORD)
                 if n_words >= SLICE_WORDS:
-                    yield closed(numbers, held)
-                    fresh, numbers, held, n_words = count(), {}, [], 0
-        if held:
-            yield closed(numbers, held)
+                    yield closed(texts)
+                    texts, n_words = defaultdict(list), 0
+        if texts:
+            yield closed(texts)
 
     return (docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
             .mapInArrow(run, f"at binary, cells array<struct<{cell}>>")

@@ -70,3 +70,11 @@ def test_packed_numbers(numbers):
 def test_no_frequent_phrase(spark):
     docs = spark.createDataFrame([("en", "a b c")], "lang string, text string")
     assert collocations.collocations(docs).isEmpty() and collocations.collocations(docs.limit(0)).isEmpty()
+
+
+def test_long_words_fill_a_slice_too(spark, monkeypatch):
+    """Words written without spaces between them must not gather in one task."""
+    monkeypatch.setattr(collocations, "SLICE_WORDS", 1_000)
+    docs = spark.createDataFrame([("zh", "港口" * 1_000), ("zh", None), ("zh", "")] * 12, "lang string, text string").coalesce(1)
+    slices = collocations.text_slices(docs, 3).selectExpr("get(cells, 0).total as total").collect()
+    assert len(slices) > 3 and sum(r["total"] or 0 for r in slices) == 12
